@@ -19,7 +19,7 @@ MICROS_PER_HOUR = 3_600_000_000
 
 def parse_date(col: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to date by a pattern; text of another shape, or an impossible date, gives null."""
-    return F.try_to_date(_c(col), F.lit(fmt))
+    return F.try_to_date(_c(col), fmt)
 
 
 def parse_timestamp(col: ColumnOrName, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:

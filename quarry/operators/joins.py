@@ -40,7 +40,10 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int =
     Counting uses partial aggregation, so a key holding a third of the data costs one small
     pre-aggregated row per map task, not a hot reducer.
     """
-    counts = (df.where(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False))
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    counts = (df.where(not_null)
               .groupBy(*keys).count().where(F.col("count") >= min_rows))
     return counts.orderBy(F.col("count").desc()).limit(max_keys).drop("count")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from quarry.functions.columns import extract_group, map_codes
 from quarry.functions.dates import as_timestamp_literal
@@ -39,9 +39,11 @@ LOCATION_CODE_PATTERN = r"DIV-(\w+)_\d+"
 
 DEFAULT_RUN_TIME = "2025-05-01 00:00:00"
 
-FEED_SCHEMA = StructType.fromDDL(
-    "employee_id bigint, name string, salary bigint, designation string, city string, dept_id bigint, "
-    "loc_code string, hire_date date, feed_time timestamp")
+FEED_SCHEMA = StructType([
+    StructField("employee_id", LongType()), StructField("name", StringType()), StructField("salary", LongType()),
+    StructField("designation", StringType()), StructField("city", StringType()), StructField("dept_id", LongType()),
+    StructField("loc_code", StringType()), StructField("hire_date", DateType()),
+    StructField("feed_time", TimestampType())])
 """Declared shape of the employee feed; ``employee_id``, ``name`` and ``feed_time`` are required."""
 
 
