@@ -3,7 +3,8 @@
 Unpartitioned windows run on a single task in Spark.  ``global_position`` and ``global_ranks`` give
 the same numbers as ``row_number``/``rank``/``dense_rank`` over the whole table while keeping the
 work spread out: the rows are range-partitioned on the sort key, numbered inside each partition, and
-shifted by the row counts of the preceding partitions (one small row per partition).
+shifted by the row counts of the preceding partitions (one small row per partition).  These two
+functions run a job when called (they checkpoint the numbered rows).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import fits
+from quarry.workspace import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -26,9 +28,14 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The numbered rows are checkpointed (reliably, to the checkpoint folder) before they are read twice:
+    # a range exchange samples its input anew each time it is planned, and two exchanges with different
+    # boundaries would disagree on which partition holds a row.
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)))
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
