@@ -459,3 +459,20 @@ def publish_employee_messages(spark: SparkSession, data_dir: str, sink_format: s
         return spark.read.parquet(options["path"])
     publish(msgs, sink_format, options or {})
     return msgs
+
+
+def salary_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee version (ordered by start), the previous version's salary and the change against it."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("employee_id").orderBy(F.col("start_date").asc(), F.col("end_date").asc())
+    h = history(spark, data_dir)
+    prev = F.lag("salary", 1).over(w)
+    return h.select("employee_id", "start_date", "salary", prev.alias("previous_salary"),
+                    (F.col("salary") - prev).alias("salary_change"))
+
+
+SALARY_VERSION_CHANGES_SQL = """
+SELECT employee_id, start_date, salary, LAG(salary) OVER w AS previous_salary, salary - LAG(salary) OVER w AS salary_change
+FROM employee_history WINDOW w AS (PARTITION BY employee_id ORDER BY start_date, end_date)
+"""

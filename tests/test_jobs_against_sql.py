@@ -33,6 +33,7 @@ CASES = [
     (E.location_code_city, E.LOCATION_CODE_CITY_SQL),
     (E.long_tenure_employees, E.LONG_TENURE_SQL),
     (E.rank_employees_by_salary, E.RANK_EMPLOYEES_SQL),
+    (E.salary_version_changes, E.SALARY_VERSION_CHANGES_SQL),
     (E.top_paid_workers, E.TOP_PAID_WORKERS_SQL),
     (E.top_paid_per_department, E.TOP_PAID_PER_DEPT_SQL),
     (E.new_keys_employees, E.NEW_KEYS_SQL),
