@@ -61,7 +61,9 @@ def salted_join(skewed: DataFrame, other: DataFrame, skewed_keys: Sequence[str],
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     if hot is None:
-        hot = hot_keys(skewed, skewed_keys, min_hot_rows, max_hot_keys)
+        # At most ``max_hot_keys`` key values: computed once, then used as a literal table on both sides.
+        found = hot_keys(skewed, skewed_keys, min_hot_rows, max_hot_keys)
+        hot = skewed.sparkSession.createDataFrame(found.collect(), found.schema)
     hot_l = hot.toDF(*[f"_hk{i}" for i in range(len(skewed_keys))]).withColumn("_hot", F.lit(True))
     l_cond = [F.col(k) == F.col(f"_hk{i}") for i, k in enumerate(skewed_keys)]
     r_cond = [F.col(k) == F.col(f"_hk{i}") for i, k in enumerate(other_keys)]
