@@ -43,6 +43,14 @@ def count_by_value(df: DataFrame, keys: Sequence[str], column: str, values: Sequ
     return df.groupBy(*keys).agg(*[F.count_if(F.col(column) == F.lit(v)).alias(v) for v in values])
 
 
+def pivot(df: DataFrame, keys: Sequence[str], column: str, values: Sequence[object], agg: Column) -> DataFrame:
+    """Rows to columns: one output column per listed value of ``column``, holding ``agg`` over its rows.
+
+    Listing the values avoids the extra job Spark would run to discover them.
+    """
+    return df.groupBy(*keys).pivot(column, list(values)).agg(agg)
+
+
 def attach_group_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
                        max_broadcast_groups: int = 1_000_000) -> DataFrame:
     """Add per-group aggregates to every row; null keys form their own group.

@@ -70,6 +70,44 @@ def create_table(spark: SparkSession, name: str, schema_ddl: str, location: str
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({schema_ddl}) USING parquet{loc}")
 
 
+def insert_values(spark: SparkSession, name: str, rows: Sequence[Sequence[object]]) -> None:
+    """Positional insert of literal rows (strings, numbers, None, dates and datetimes as typed literals)."""
+    import datetime as dt
+
+    def lit(v: object) -> str:
+        if v is None:
+            return "NULL"
+        if isinstance(v, bool):
+            return "TRUE" if v else "FALSE"
+        if isinstance(v, (int, float)):
+            return repr(v)
+        if isinstance(v, dt.datetime):
+            return f"TIMESTAMP '{v.isoformat(sep=' ')}'"
+        if isinstance(v, dt.date):
+            return f"DATE '{v.isoformat()}'"
+        text = str(v).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{text}'"
+
+    values = ", ".join("(" + ", ".join(lit(v) for v in r) + ")" for r in rows)
+    spark.sql(f"INSERT INTO {quote_name(name)} VALUES {values}")
+
+
+def query_table(spark: SparkSession, name_or_sql: str, args: dict[str, object] | None = None) -> DataFrame:
+    """A catalog table by name, or the result of a parameterised SQL query (``:name`` markers)."""
+    if " " not in name_or_sql.strip():
+        return spark.table(name_or_sql)
+    return spark.sql(name_or_sql, args=args or {})
+
+
+def write_external(df: DataFrame, fmt: str, options: dict[str, str], table: str | None = None,
+                   mode: str = "append") -> None:
+    """Append to or overwrite a table of an external system reached through a Spark data source."""
+    w = df.write.format(fmt).options(**options)
+    if table is not None:
+        w = w.option("dbtable", table)
+    w.mode(mode).save()
+
+
 def copy_table(spark: SparkSession, source: str, target: str) -> None:
     """Replace the rows of ``target`` with those of ``source`` (both must differ)."""
     spark.sql(f"INSERT OVERWRITE TABLE {quote_name(target)} SELECT * FROM {quote_name(source)}")
