@@ -1,4 +1,4 @@
-"""Helpers for comparing results as bags of rows, with DuckDB running reference SQL."""
+"""Helpers for comparing results as bags of rows, with DuckDB running SQL that states the expected result."""
 
 from __future__ import annotations
 

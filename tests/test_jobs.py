@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: checked against brute-force versions, round trips and stated laws."""
+"""Jobs without SQL stating their result: checked against brute-force versions, round trips and stated laws."""
 
 import glob
 import os

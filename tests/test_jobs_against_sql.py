@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same bag of rows as DuckDB running that SQL, on the
+"""Every job that has SQL stating its result returns the same bag of rows as DuckDB running that SQL, on the
 regular tables and on the small tables full of nulls, repeats and repeated keys."""
 
 import pytest
