@@ -476,3 +476,70 @@ SALARY_VERSION_CHANGES_SQL = """
 SELECT employee_id, start_date, salary, LAG(salary) OVER w AS previous_salary, salary - LAG(salary) OVER w AS salary_change
 FROM employee_history WINDOW w AS (PARTITION BY employee_id ORDER BY start_date, end_date)
 """
+
+
+_LATEST_FEED_CTE = """
+s AS (SELECT employee_id, name, salary, designation, city FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY employee_id ORDER BY feed_time DESC, salary DESC NULLS LAST,
+               name DESC NULLS LAST, designation DESC NULLS LAST, city DESC NULLS LAST) AS rn
+        FROM employee_feed WHERE employee_id IS NOT NULL) WHERE rn = 1)"""
+
+_SAME_BUSINESS = ("{a}.employee_id IS NOT DISTINCT FROM {b}.employee_id AND {a}.name IS NOT DISTINCT FROM {b}.name "
+                  "AND {a}.salary IS NOT DISTINCT FROM {b}.salary AND {a}.designation IS NOT DISTINCT FROM "
+                  "{b}.designation AND {a}.city IS NOT DISTINCT FROM {b}.city")
+
+SCD1_MERGE_SQL = f"""
+WITH t AS (SELECT employee_id, name, salary, designation, city FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY employee_id ORDER BY start_date DESC, end_date DESC) AS rn
+        FROM employee_history WHERE active_status = 'Y') WHERE rn = 1),
+{_LATEST_FEED_CTE}
+SELECT * FROM s UNION ALL SELECT * FROM t WHERE employee_id NOT IN (SELECT employee_id FROM s)
+"""
+
+SCD2_MERGE_SQL = f"""
+WITH {_LATEST_FEED_CTE.strip()},
+fresh AS (SELECT s.*, 'Y' AS active_status, TIMESTAMPTZ '{DEFAULT_RUN_TIME}+00' AS start_date,
+                 TIMESTAMPTZ '9999-12-31 00:00:00+00' AS end_date
+          FROM s WHERE NOT EXISTS (SELECT 1 FROM employee_history h WHERE {_SAME_BUSINESS.format(a='h', b='s')})),
+allv AS (SELECT employee_id, name, salary, designation, city, active_status, start_date, end_date FROM employee_history
+         UNION ALL SELECT * FROM fresh),
+r AS (SELECT *, ROW_NUMBER() OVER w AS rn, LAG(start_date) OVER w AS newer FROM allv
+      WINDOW w AS (PARTITION BY employee_id ORDER BY start_date DESC, active_status DESC, end_date DESC))
+SELECT employee_id, name, salary, designation, city, CASE WHEN rn = 1 THEN active_status ELSE 'N' END AS active_status,
+       start_date, CASE WHEN rn = 1 THEN end_date ELSE newer END AS end_date
+FROM r WHERE rn <= 2
+"""
+
+SCD2_FULL_HISTORY_SQL = f"""
+WITH {_LATEST_FEED_CTE.strip()},
+cur AS (SELECT employee_id, name, salary, designation, city FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY employee_id ORDER BY start_date DESC, end_date DESC) AS rn
+        FROM employee_history WHERE active_status = 'Y') WHERE rn = 1),
+fresh AS (SELECT s.*, 'Y' AS active_status, TIMESTAMPTZ '{DEFAULT_RUN_TIME}+00' AS start_date,
+                 TIMESTAMPTZ '9999-12-31 00:00:00+00' AS end_date
+          FROM s WHERE NOT EXISTS (SELECT 1 FROM cur WHERE {_SAME_BUSINESS.format(a='cur', b='s')})),
+allv AS (SELECT employee_id, name, salary, designation, city, active_status, start_date, end_date FROM employee_history
+         UNION ALL SELECT * FROM fresh),
+r AS (SELECT *, LEAD(start_date) OVER (PARTITION BY employee_id ORDER BY start_date, active_status, end_date) AS nxt
+      FROM allv)
+SELECT employee_id, name, salary, designation, city, CASE WHEN nxt IS NULL THEN 'Y' ELSE 'N' END AS active_status,
+       start_date, COALESCE(nxt, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS end_date
+FROM r
+"""
+
+MASKED_SALARY_VIEW_SQL = "SELECT employee_id, name, '***-**-****' AS salary_shown FROM employee_history"
+
+TABLE_BACKUP_RESTORE_SQL = "SELECT * FROM employee_history"
+
+APPEND_EVOLVING_SQL = """
+SELECT *, CAST(NULL AS TIMESTAMPTZ) AS feed_time FROM employee_history
+UNION ALL
+SELECT employee_id, name, salary, designation, city, dept_id, loc_code, hire_date, NULL, NULL, NULL, feed_time
+FROM employee_feed
+"""
+
+PUBLISH_MESSAGES_SQL = """
+SELECT CAST(NULL AS BLOB) AS key,
+       encode(COALESCE(CAST(employee_id AS VARCHAR), '') || ',' || COALESCE(name, '') || ',' || COALESCE(city, '')) AS value
+FROM employee_feed
+"""

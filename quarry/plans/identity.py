@@ -109,3 +109,29 @@ def birth_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     day = parse_date("birth_date", "dd-MM-yyyy")
     return people(spark, data_dir).select("record_id", day.alias("birth_day"),
                                           combine_date_time(day, "birth_time").alias("birth_ts"))
+
+
+VALIDATE_SQL = r"""
+SELECT record_id, id_number, tax_code,
+       regexp_full_match(id_number, '[0-9]{12}\n?') AS id_valid,
+       regexp_full_match(tax_code, '[A-Z]{5}[0-9]{4}[A-Z]\n?') AS tax_valid
+FROM identity_records
+"""
+
+MEDALLION_GOLD_SQL = f"SELECT id_valid, tax_valid, COUNT(*) AS n FROM ({VALIDATE_SQL}) GROUP BY id_valid, tax_valid"
+
+BIRTH_TIMESTAMP_SQL = r"""
+WITH d AS (SELECT record_id, birth_time,
+                  CASE WHEN regexp_full_match(birth_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+                       THEN CAST(try_strptime(birth_date, '%d-%m-%Y') AS DATE) END AS birth_day
+           FROM identity_records),
+t AS (SELECT *, regexp_full_match(birth_time, '(0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)') AS ok FROM d)
+SELECT record_id, birth_day,
+       CASE WHEN ok AND birth_day IS NOT NULL THEN
+         CAST(birth_day AS TIMESTAMP) AT TIME ZONE 'UTC'
+         + to_seconds((CAST(substr(birth_time, 1, 2) AS INTEGER) % 12
+                       + CASE WHEN substr(birth_time, 10, 2) = 'PM' THEN 12 ELSE 0 END) * 3600
+                      + CAST(substr(birth_time, 4, 2) AS INTEGER) * 60 + CAST(substr(birth_time, 7, 2) AS INTEGER))
+       END AS birth_ts
+FROM t
+"""

@@ -65,3 +65,49 @@ def project_theme_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_project_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read project documents kept as JSON lines (schema inferred, malformed lines dropped), then flatten."""
     return flatten(read_json_lines(spark, path, mode="DROPMALFORMED"))
+
+
+_SCALAR_SQL = ("id, project_name AS projectname, countryname, countrycode, boardapprovaldate, closingdate, impagency, "
+               "lendinginstr, lendprojectcost, idacommamt, totalamt, projectstatusdisplay, "
+               "project_abstract.cdata AS projectabstractcdata, sector1.name AS sector1name, "
+               "sector2.name AS sector2name, sector3.name AS sector3name, sector4.name AS sector4name, "
+               "theme1.name AS theme1name")
+
+_FLAT_SQL = """
+SELECT {scalars}, ms.name AS majorsectorpercentname, ms.percent AS majorsectorpercentpercent,
+       doc.doctypedesc AS projectdocsdoctypedesc, doc.doctype AS projectdocsdoctype, doc.docurl AS projectdocsdocurl,
+       doc.docdate AS projectdocsdocdate, theme AS mjtheme
+FROM (SELECT *, unnest({a}) AS ms FROM project_docs) p1,
+     LATERAL (SELECT unnest({b}) AS doc) p2,
+     LATERAL (SELECT unnest({c}) AS theme) p3
+"""
+
+FLATTEN_SQL = _FLAT_SQL.format(scalars=_SCALAR_SQL, a="majorsector_percent", b="p1.projectdocs", c="p1.mjtheme")
+
+
+def _outer(col: str) -> str:
+    return f"CASE WHEN len({col}) > 0 THEN {col} ELSE [NULL] END"
+
+
+FLATTEN_OUTER_SQL = _FLAT_SQL.format(scalars=_SCALAR_SQL, a=_outer("majorsector_percent"),
+                                     b=_outer("p1.projectdocs"), c=_outer("p1.mjtheme"))
+
+SECTOR_DOC_ROWS_SQL = """
+SELECT id, project_name, countryname, countrycode, boardapprovaldate, closingdate, impagency, lendinginstr,
+       lendprojectcost, idacommamt, project_abstract.cdata AS project_abstract, sector1.name AS sector1,
+       sector2.name AS sector2, sector3.name AS sector3, sector4.name AS sector4, theme1.name AS theme1, totalamt,
+       projectstatusdisplay, ms.name AS majorsector_name, ms.percent AS majorsector_percent,
+       doc.doctypedesc AS doc_type_desc, doc.doctype AS doc_type, doc.docurl AS doc_url, doc.docdate AS doc_date
+FROM (SELECT *, unnest(majorsector_percent) AS ms FROM project_docs) p1, LATERAL (SELECT unnest(p1.projectdocs) AS doc) p2
+"""
+
+FIRST_ITEMS_SQL = """
+SELECT id, sector1.name AS sector1_name, projectdocs[1].docurl AS first_doc_url, mjtheme[1] AS first_theme,
+       CAST(len(projectdocs) AS INTEGER) AS doc_count
+FROM project_docs
+"""
+
+THEME_COUNTS_SQL = """
+WITH t AS (SELECT id, unnest(mjtheme) AS theme FROM project_docs)
+SELECT theme, COUNT(DISTINCT id) AS projects, COUNT(*) AS mentions FROM t WHERE theme IS NOT NULL GROUP BY theme
+"""

@@ -193,3 +193,23 @@ def compact_files(spark: SparkSession, source_dir: str, files: int = 4) -> DataF
     target = f"{run.root}/compacted"
     compact(spark.read.parquet(source_dir), target, files)
     return spark.read.parquet(target)
+
+
+FIRST_PURCHASE_EVENTS_SQL = """
+SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY event_time, product_id NULLS FIRST, event_type NULLS FIRST,
+       price NULLS FIRST, user_session NULLS FIRST, category_id NULLS FIRST, quantity NULLS FIRST, brand NULLS FIRST,
+       category_code NULLS FIRST, user_id) AS INTEGER) AS pos
+FROM purchase_events
+ORDER BY pos LIMIT 100
+"""
+
+LATEST_EVENTS_SQL = """
+SELECT * FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY event_time DESC, product_id DESC NULLS FIRST,
+         event_type DESC NULLS FIRST, price DESC NULLS FIRST, user_session DESC NULLS FIRST,
+         category_id DESC NULLS FIRST, quantity DESC NULLS FIRST, brand DESC NULLS FIRST,
+         category_code DESC NULLS FIRST) AS INTEGER) AS pos
+  FROM purchase_events) WHERE pos <= 3
+"""
+
+SAME_EVENTS_SQL = "SELECT * FROM purchase_events"

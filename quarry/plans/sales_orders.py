@@ -145,3 +145,15 @@ SELECT DISTINCT sales_order_id, order_date, COALESCE(customer_id, 0) AS customer
        modified_date
 FROM sales_order_feed
 """
+
+
+RUN_LOAD_BATCH_SQL = """
+WITH m AS (SELECT MAX(modified_date) AS m FROM sales_order_feed WHERE modified_date > TIMESTAMPTZ '2025-02-15 00:00:00+00')
+SELECT batch_id, source_tbl_name, bronze_tbl_name, silver_tbl_name, data_load_strategy,
+       CASE WHEN batch_id = 2 AND (SELECT m FROM m) IS NOT NULL THEN
+              CASE WHEN microsecond((SELECT m FROM m)) % 1000000 = 0
+                   THEN strftime((SELECT m FROM m) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
+                   ELSE strftime((SELECT m FROM m) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') END
+            ELSE watermark_column END AS watermark_column
+FROM load_control
+"""

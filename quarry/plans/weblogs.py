@@ -64,3 +64,33 @@ def weblog_top_clients(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     counts = (parsed_logs(spark, data_dir).where(F.col("ip") != "")
               .groupBy("ip").agg(F.count(F.lit(1)).alias("requests")))
     return top_with_ties(counts, "requests", k).select("ip", "requests", "rnk")
+
+
+PARSED_LOGS_CTE = r"""
+WITH m AS (SELECT DISTINCT * FROM weblog_msgs),
+l AS (SELECT decode(value) AS line, "timestamp" AS ts FROM m),
+g AS (SELECT ts, line,
+        regexp_extract(line, '^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+) "([^"]*)" "([^"]*)"',
+                       ['ip','client_identd','user_id','datetime_str','method','endpoint','protocol','status_text',
+                        'size_text','referrer','user_agent']) AS p FROM l),
+parsed AS (
+  SELECT p.ip, p.client_identd, p.user_id, p.datetime_str, p.method, p.endpoint, p.protocol, p.referrer,
+         p.user_agent, ts AS "timestamp",
+         try_strptime(p.datetime_str, '%d/%b/%Y:%H:%M:%S %z') AS event_time,
+         TRY_CAST(p.status_text AS INTEGER) AS status,
+         CASE WHEN regexp_full_match(p.size_text, '[+-]?[0-9]+') THEN TRY_CAST(p.size_text AS INTEGER) END AS content_size
+  FROM g)
+"""
+
+WEBLOG_INGEST_SQL = PARSED_LOGS_CTE + "SELECT * FROM parsed"
+
+WEBLOG_STATUS_BY_HOUR_SQL = PARSED_LOGS_CTE + """
+SELECT date_trunc('hour', event_time) AS hour, status, COUNT(*) AS requests, SUM(content_size) AS bytes
+FROM parsed WHERE event_time IS NOT NULL AND status IS NOT NULL GROUP BY 1, 2
+"""
+
+WEBLOG_TOP_CLIENTS_SQL = PARSED_LOGS_CTE + """
+, c AS (SELECT ip, COUNT(*) AS requests FROM parsed WHERE ip <> '' GROUP BY ip),
+r AS (SELECT ip, requests, CAST(RANK() OVER (ORDER BY requests DESC) AS INTEGER) AS rnk FROM c)
+SELECT ip, requests, rnk FROM r WHERE rnk <= 10
+"""

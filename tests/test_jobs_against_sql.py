@@ -5,6 +5,9 @@ import pytest
 
 from quarry.plans import employees as E
 from quarry.plans import identity as I
+from quarry.plans import messages as M
+from quarry.plans import projects as PR
+from quarry.plans import weblogs as W
 from quarry.plans import prices as P
 from quarry.plans import purchases as U
 from quarry.plans import sales_orders as S
@@ -57,6 +60,30 @@ CASES = [
     (P.price_day_change, P.PRICE_DAY_CHANGE_SQL),
     (P.price_change_since_start, P.PRICE_SINCE_START_SQL),
     (P.previous_close, P.PREVIOUS_CLOSE_SQL),
+    (E.scd1_merge_employees, E.SCD1_MERGE_SQL),
+    (E.scd2_merge_employees, E.SCD2_MERGE_SQL),
+    (E.scd2_full_history_employees, E.SCD2_FULL_HISTORY_SQL),
+    (E.masked_salary_view, E.MASKED_SALARY_VIEW_SQL),
+    (E.table_backup_restore, E.TABLE_BACKUP_RESTORE_SQL),
+    (E.append_evolving_schema, E.APPEND_EVOLVING_SQL),
+    (E.publish_employee_messages, E.PUBLISH_MESSAGES_SQL),
+    (W.weblog_stream_ingest, W.WEBLOG_INGEST_SQL),
+    (W.weblog_status_by_hour, W.WEBLOG_STATUS_BY_HOUR_SQL),
+    (W.weblog_top_clients, W.WEBLOG_TOP_CLIENTS_SQL),
+    (M.person_stream_ingest, M.PERSON_STREAM_SQL),
+    (M.person_stream_route_city, M.PERSON_ROUTE_CITY_SQL),
+    (PR.flatten_project_docs, PR.FLATTEN_SQL),
+    (PR.flatten_project_docs_outer, PR.FLATTEN_OUTER_SQL),
+    (PR.project_sector_doc_rows, PR.SECTOR_DOC_ROWS_SQL),
+    (PR.project_first_items, PR.FIRST_ITEMS_SQL),
+    (PR.project_theme_counts, PR.THEME_COUNTS_SQL),
+    (I.validate_identity_formats, I.VALIDATE_SQL),
+    (I.medallion_quality_identity, I.MEDALLION_GOLD_SQL),
+    (I.birth_timestamp, I.BIRTH_TIMESTAMP_SQL),
+    (U.first_purchase_events, U.FIRST_PURCHASE_EVENTS_SQL),
+    (U.latest_events_per_user, U.LATEST_EVENTS_SQL),
+    (U.cluster_by_two_columns, U.SAME_EVENTS_SQL),
+    (S.run_load_batch, S.RUN_LOAD_BATCH_SQL),
 ]
 
 
