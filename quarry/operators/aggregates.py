@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import fits
+from quarry.workspace import checkpoint_root
 
 MONEY = "decimal(38,10)"
 """Exact type for money sums: doubles are cast to it before adding, so the sum does not depend on order."""
@@ -55,11 +56,13 @@ def attach_group_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column
                        max_broadcast_groups: int = 1_000_000) -> DataFrame:
     """Add per-group aggregates to every row; null keys form their own group.
 
-    The statistics are computed with a partially aggregated ``groupBy`` and joined back null-safely.
-    The join replicates the statistics when the group count is proven small, so a hot group is never
-    shuffled to one task; otherwise a shuffle join runs (adaptive execution splits skewed partitions).
+    The statistics are computed once with a partially aggregated ``groupBy`` and checkpointed, then joined
+    back null-safely.  The join replicates the statistics when the group count is proven small, so a hot
+    group is never shuffled to one task; otherwise a shuffle join runs (adaptive execution splits skewed
+    partitions).
     """
-    stats = df.groupBy(*keys).agg(*aggs)
+    checkpoint_root(df.sparkSession)
+    stats = df.groupBy(*keys).agg(*aggs).checkpoint(eager=True)
     renamed = stats.select(*[F.col(k).alias(f"_g_{k}") for k in keys],
                            *[c for c in stats.columns if c not in keys])
     cond = None

@@ -44,23 +44,35 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", path: str | No
     w.saveAsTable(name)
 
 
-def rewrite_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> str:
-    """Replace a table's rows with ``df`` (which may read the table itself); returns the new location.
-
-    The new state goes to ``{root}/{name}/v-<id>``; the table is created there or repointed to it (and
-    re-registered when the new state has another schema).
-    """
+def write_version(name: str, df: DataFrame, root: str) -> str:
+    """Write a new state of a table to its own folder ``{root}/{name}/v-<id>``; returns the folder."""
     path = f"{root.rstrip('/')}/{name.replace('.', '/')}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make ``name`` read the folder ``path``: repoint it, or (re-)register it when new or reshaped.
+
+    Tables made here are external, so dropping a definition leaves every data folder in place.
+    """
     if table_exists(spark, name) and spark.table(name).schema == spark.read.parquet(path).schema:
         spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
-        return path
+        return
     if table_exists(spark, name):
-        # The schema changed: re-register the table over the new folder.  Tables made here are external,
-        # so dropping the definition leaves every data folder in place.
         spark.sql(f"DROP TABLE {quote_name(name)}")
     spark.sql(f"CREATE TABLE {quote_name(name)} USING parquet LOCATION '{path}'")
+
+
+def rewrite_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> str:
+    """Replace a table's rows with ``df`` (which may read the table itself); returns the new location.
+
+    The new state goes to ``{root}/{name}/v-<id>``; the table is created there or repointed to it (and
+    re-registered when the new state has another schema).
+    """
+    path = write_version(name, df, root)
+    point_table(spark, name, path)
     return path
 
 
