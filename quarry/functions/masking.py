@@ -37,15 +37,15 @@ def mask_email(col: ColumnOrName, keep: int = 2, star: str = "*") -> Column:
     return F.when(c.contains("@") & (n > keep), masked).otherwise(c)
 
 
-ID_NUMBER_PATTERN = r"^[0-9]{12}$"
-"""National ID: exactly twelve digits."""
+ID_NUMBER_PATTERN = r"^[0-9]{12}\n?\z"
+"""National ID: exactly twelve digits (one trailing line feed tolerated, as an end-of-line anchor would)."""
 
-TAX_CODE_PATTERN = r"^[A-Z]{5}[0-9]{4}[A-Z]$"
-"""Tax code: five capitals, four digits, one capital."""
+TAX_CODE_PATTERN = r"^[A-Z]{5}[0-9]{4}[A-Z]\n?\z"
+"""Tax code: five capitals, four digits, one capital (one trailing line feed tolerated)."""
 
 
 def matches_format(col: ColumnOrName, pattern: str) -> Column:
-    """Regular-expression check with Java semantics (``$`` also accepts one final line break); null gives null."""
+    """Regular-expression check (Java syntax, searched anywhere unless anchored); null gives null."""
     return _c(col).rlike(pattern)
 
 

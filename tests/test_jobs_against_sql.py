@@ -72,6 +72,10 @@ CASES = [
     (W.weblog_top_clients, W.WEBLOG_TOP_CLIENTS_SQL),
     (M.person_stream_ingest, M.PERSON_STREAM_SQL),
     (M.person_stream_route_city, M.PERSON_ROUTE_CITY_SQL),
+    (M.envelope_stream_fan_out, M.ENVELOPE_FACT_SQL),
+    (M.envelope_user_dim, M.ENVELOPE_USER_DIM_SQL),
+    (M.envelope_location_dim, M.ENVELOPE_LOCATION_DIM_SQL),
+    (M.envelope_login_dim, M.ENVELOPE_LOGIN_DIM_SQL),
     (PR.flatten_project_docs, PR.FLATTEN_SQL),
     (PR.flatten_project_docs_outer, PR.FLATTEN_OUTER_SQL),
     (PR.project_sector_doc_rows, PR.SECTOR_DOC_ROWS_SQL),
