@@ -208,3 +208,12 @@ def test_incremental_rerun_finds_empty_delta(spark, sf01):
 def test_birth_timestamp_odd(spark, odd):
     out = I.birth_timestamp(spark, odd).collect()
     assert all((r.birth_ts is None) or (r.birth_day is not None) for r in out)
+
+
+def test_full_load_of_source_without_change_column(spark, sf01):
+    run, control = S.load_run(spark, sf01, "full_feed")
+    before = spark_bag(spark.table(control))
+    silver = run_batch(spark, control, 6, "2025-05-02 00:00:00", run.name, run.root)
+    feed = spark.read.parquet(f"{sf01}/employee_feed.parquet")
+    assert spark.table(silver).count() == feed.dropDuplicates().count()
+    assert spark_bag(spark.table(control)) == before

@@ -110,6 +110,7 @@ def test_top_with_ties(spark):
 
 def test_marks(spark):
     assert parse_mark("2025-03-01 12:30:00.25") == dt.datetime(2025, 3, 1, 12, 30, 0, 250000, tzinfo=dt.timezone.utc)
+    assert parse_mark("2025-03-01 12:30:00.123456789").microsecond == 123456
     for bad in (None, "None", "2025-02-30 00:00:00", "2025-03-01T12:30:00", " 2025-03-01 12:30:00"):
         with pytest.raises(LoadConfigError):
             parse_mark(bad)
