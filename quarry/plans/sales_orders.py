@@ -157,3 +157,30 @@ SELECT batch_id, source_tbl_name, bronze_tbl_name, silver_tbl_name, data_load_st
             ELSE watermark_column END AS watermark_column
 FROM load_control
 """
+
+
+def customer_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: orders and total order value over the newest version of each order (exact sum,
+    rounded to cents); a null customer is its own group.  The newest version per order is picked with
+    a keyed group limit, and the per-customer sum aggregates partially, so a customer holding a large
+    share of the orders is never gathered on one task."""
+    from quarry.operators.aggregates import exact_sum
+    from quarry.operators.changes import latest_per_key
+    from quarry.operators.loads import LoadSpec, newest_first
+
+    spec = LoadSpec()
+    newest = latest_per_key(orders(spark, data_dir).dropDuplicates(), list(spec.key),
+                            newest_first(spec.changed, spec.tiebreak))
+    return newest.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.round(exact_sum("order_value"), 2).cast("double").alias("total_value"))
+
+
+CUSTOMER_ORDER_VALUE_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY sales_order_id ORDER BY modified_date DESC NULLS LAST,
+             order_value DESC NULLS LAST, customer_id DESC NULLS LAST, tax_amt DESC NULLS LAST,
+             freight DESC NULLS LAST) AS rn
+           FROM (SELECT DISTINCT * FROM sales_order_feed))
+SELECT customer_id, COUNT(*) AS orders, CAST(ROUND(SUM(CAST(order_value AS DECIMAL(38,10))), 2) AS DOUBLE) AS total_value
+FROM r WHERE rn = 1 GROUP BY customer_id
+"""

@@ -94,3 +94,24 @@ WEBLOG_TOP_CLIENTS_SQL = PARSED_LOGS_CTE + """
 r AS (SELECT ip, requests, CAST(RANK() OVER (ORDER BY requests DESC) AS INTEGER) AS rnk FROM c)
 SELECT ip, requests, rnk FROM r WHERE rnk <= 10
 """
+
+
+def late_log_lines_by_day(spark: SparkSession, data_dir: str, lateness_hours: int = 1) -> DataFrame:
+    """Per UTC day of event time: parsed lines, lines that reached the broker more than ``lateness_hours``
+    after their own time, and the largest delay in seconds (for sizing how late data may arrive)."""
+    from quarry.functions.dates import utc_date
+
+    p = parsed_logs(spark, data_dir).where(F.col("event_time").isNotNull())
+    delay = F.unix_micros("timestamp") - F.unix_micros("event_time")
+    late = delay > F.lit(lateness_hours * 3_600_000_000)
+    return (p.groupBy(utc_date("event_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"),
+                 F.floor(F.max(delay) / 1_000_000).alias("max_delay_sec")))
+
+
+LATE_LOG_LINES_SQL = PARSED_LOGS_CTE + """
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE epoch_us("timestamp") - epoch_us(event_time) > 3600000000) AS late_lines,
+       CAST(floor(MAX(epoch_us("timestamp") - epoch_us(event_time)) / 1000000) AS BIGINT) AS max_delay_sec
+FROM parsed WHERE event_time IS NOT NULL GROUP BY 1
+"""

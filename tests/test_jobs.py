@@ -1,7 +1,5 @@
 """Jobs without SQL stating their result: checked against brute-force versions, round trips and stated laws."""
 
-import glob
-import os
 
 import pytest
 from pyspark.sql import functions as F

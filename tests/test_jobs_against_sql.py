@@ -70,6 +70,8 @@ CASES = [
     (W.weblog_stream_ingest, W.WEBLOG_INGEST_SQL),
     (W.weblog_status_by_hour, W.WEBLOG_STATUS_BY_HOUR_SQL),
     (W.weblog_top_clients, W.WEBLOG_TOP_CLIENTS_SQL),
+    (W.late_log_lines_by_day, W.LATE_LOG_LINES_SQL),
+    (S.customer_order_value, S.CUSTOMER_ORDER_VALUE_SQL),
     (M.person_stream_ingest, M.PERSON_STREAM_SQL),
     (M.person_stream_route_city, M.PERSON_ROUTE_CITY_SQL),
     (M.envelope_stream_fan_out, M.ENVELOPE_FACT_SQL),
