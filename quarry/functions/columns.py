@@ -142,13 +142,3 @@ def weight_offer(weight: ColumnOrName) -> Column:
     return (F.when(w.isNull(), F.lit(None))
             .when((w > 10) & (w <= 60), F.lit("10% discount"))
             .otherwise(F.lit("50% of insurance")))
-
-
-def null_safe_equal(left: DataFrame | None, right: DataFrame | None, columns: Sequence[str],
-                    lprefix: str = "", rprefix: str = "") -> Column:
-    """Conjunction of null-safe equalities ``l.c <=> r.c`` over ``columns``."""
-    conds = [F.col(f"{lprefix}{c}").eqNullSafe(F.col(f"{rprefix}{c}")) for c in columns]
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out

@@ -19,6 +19,7 @@ OPEN_END = "9999-12-31 00:00:00"
 
 
 def open_end() -> Column:
+    """The open end of a validity interval as a timestamp."""
     return F.to_timestamp(F.lit(OPEN_END))
 
 

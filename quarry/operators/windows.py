@@ -99,6 +99,7 @@ def reduce_daily(df: DataFrame, keys: Sequence[str], day: str, value: str) -> Da
 
 
 def series_window(keys: Sequence[str], day: str) -> Window:
+    """Window over one series ordered by day."""
     return Window.partitionBy(*keys).orderBy(F.col(day).asc())
 
 

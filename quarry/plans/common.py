@@ -36,6 +36,7 @@ class Run:
 
 
 def new_run(spark: SparkSession, label: str) -> Run:
+    """Start a run: a fresh folder under the checkpoint folder and a fresh catalog database."""
     root = new_run_dir(spark, label)
     db = f"{label}_{uuid.uuid4().hex[:10]}"
     ensure_database(spark, db, f"{root}/catalog")

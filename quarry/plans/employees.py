@@ -48,14 +48,17 @@ FEED_SCHEMA = StructType([
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee dimension (SCD type 2 versions)."""
     return read_table(spark, data_dir, "employee_history")
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming employee rows."""
     return read_table(spark, data_dir, "employee_feed")
 
 
 def departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The department table."""
     return read_table(spark, data_dir, "departments")
 
 
@@ -116,6 +119,7 @@ FROM employee_history WHERE active_status = 'Y'
 # ---- joins ---------------------------------------------------------------------------------------
 
 def join_employee_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active employees with their department name; only employees whose department exists."""
     e, d = _emp(spark, data_dir), departments(spark, data_dir)
     return e.join(d, "dept_id", "inner").select("employee_id", "name", "dept_id", "dept_name")
 
@@ -124,6 +128,7 @@ JOIN_INNER_SQL = ACTIVE_CTE + "SELECT a.employee_id, a.name, a.dept_id, d.dept_n
 
 
 def join_employee_department_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All active employees, with the department name where one exists."""
     e, d = _emp(spark, data_dir), departments(spark, data_dir)
     return e.join(d, "dept_id", "left").select("employee_id", "name", "dept_id", "dept_name")
 
@@ -132,6 +137,7 @@ JOIN_LEFT_SQL = ACTIVE_CTE + "SELECT a.employee_id, a.name, a.dept_id, d.dept_na
 
 
 def join_employee_department_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full outer join keeping both key columns, to see orphans on either side."""
     e = _emp(spark, data_dir).withColumnRenamed("dept_id", "emp_dept_id")
     d = departments(spark, data_dir)
     return (e.join(d, e["emp_dept_id"] == d["dept_id"], "full")
@@ -143,6 +149,7 @@ JOIN_FULL_SQL = ACTIVE_CTE + ("SELECT a.employee_id, a.name, a.dept_id AS emp_de
 
 
 def join_employee_department_full_using(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full outer join with a single merged department key."""
     e, d = _emp(spark, data_dir), departments(spark, data_dir)
     return e.join(d, "dept_id", "full").select("dept_id", "employee_id", "name", "dept_name")
 
@@ -152,6 +159,7 @@ JOIN_FULL_USING_SQL = ACTIVE_CTE + ("SELECT COALESCE(a.dept_id, d.dept_id) AS de
 
 
 def employees_with_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active employees whose department exists, each once (semi join)."""
     e, d = _emp(spark, data_dir), departments(spark, data_dir)
     return e.join(d, "dept_id", "left_semi").select("employee_id", "name", "dept_id")
 
@@ -160,6 +168,7 @@ SEMI_SQL = ACTIVE_CTE + "SELECT employee_id, name, dept_id FROM a WHERE dept_id
 
 
 def employees_without_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active employees whose department is missing or unknown (anti join)."""
     e, d = _emp(spark, data_dir), departments(spark, data_dir)
     return e.join(d, "dept_id", "left_anti").select("employee_id", "name", "dept_id")
 

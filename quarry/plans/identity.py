@@ -13,6 +13,7 @@ from quarry.sources.catalog import rewrite_table, temp_view
 
 
 def people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identity records."""
     return read_table(spark, data_dir, "identity_records")
 
 

@@ -14,6 +14,7 @@ SCALARS = ("id", "project_name", "countryname", "countrycode", "boardapprovaldat
 
 
 def projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested project documents."""
     return read_table(spark, data_dir, "project_docs")
 
 

@@ -22,6 +22,7 @@ TIE_COLUMNS = ("product_id", "event_type", "price", "user_session", "category_id
 
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop events."""
     return read_table(spark, data_dir, "purchase_events")
 
 

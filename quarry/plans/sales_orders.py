@@ -21,6 +21,7 @@ DEFAULT_RUN_TIME = "2025-05-02 00:00:00"
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales-order change feed."""
     return read_table(spark, data_dir, "sales_order_feed")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def quote_name(name: str) -> str:
+    """Back-quote each part of a dotted table name."""
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
@@ -25,10 +26,12 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows the table."""
     return spark.catalog.tableExists(name)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
+    """The folder a table reads."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"]
 
@@ -131,6 +134,7 @@ def copy_table(spark: SparkSession, source: str, target: str) -> None:
 
 
 def temp_view(df: DataFrame, name: str) -> None:
+    """Expose a DataFrame to SQL in this session."""
     df.createOrReplaceTempView(name)
 
 
