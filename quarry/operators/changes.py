@@ -55,11 +55,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def scd1_merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def scd1_merge(target: DataFrame, source: DataFrame, keys: Sequence[str],
+               max_broadcast_keys: int = 5_000_000) -> DataFrame:
     """Upsert without history: source rows replace target rows of the same key, new keys are inserted,
     target-only keys stay.  ``source`` must hold at most one row per key (see ``latest_per_key``).
-    Applying the same source twice gives the same result."""
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    Applying the same source twice gives the same result.
+
+    When the source is proven to hold at most ``max_broadcast_keys`` rows (an incremental delta usually
+    does), its keys are broadcast, so the large target is only scanned and filtered, never shuffled.
+    """
+    from quarry.operators.joins import fits
+
+    source_keys = source.select(*keys)
+    if fits(source_keys, max_broadcast_keys):
+        source_keys = F.broadcast(source_keys)
+    kept = target.join(source_keys, list(keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
