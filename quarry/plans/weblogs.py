@@ -86,7 +86,7 @@ parsed AS (
 WEBLOG_INGEST_SQL = PARSED_LOGS_CTE + "SELECT * FROM parsed"
 
 WEBLOG_STATUS_BY_HOUR_SQL = PARSED_LOGS_CTE + """
-SELECT date_trunc('hour', event_time) AS hour, status, COUNT(*) AS requests, SUM(content_size) AS bytes
+SELECT date_trunc('hour', event_time) AS hour, status, COUNT(*) AS requests, CAST(SUM(content_size) AS BIGINT) AS bytes
 FROM parsed WHERE event_time IS NOT NULL AND status IS NOT NULL GROUP BY 1, 2
 """
 
