@@ -19,8 +19,10 @@ OPEN_END = "9999-12-31 00:00:00"
 
 
 def open_end() -> Column:
-    """The open end of a validity interval as a timestamp."""
-    return F.to_timestamp(F.lit(OPEN_END))
+    """The open end of a validity interval as a timestamp (UTC, whatever the session time zone)."""
+    from quarry.functions.dates import as_timestamp_literal
+
+    return as_timestamp_literal(OPEN_END)
 
 
 def _and(conds: list[Column]) -> Column:
