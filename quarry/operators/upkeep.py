@@ -62,9 +62,19 @@ def rows_per_partition(df: DataFrame) -> DataFrame:
 
 
 def _bucket(col: Column, bounds: list[float]) -> Column:
-    """Index of the quantile bucket a value falls in (number of boundaries at or below it)."""
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= col))
+    """Index of the quantile bucket a value falls in (the number of boundaries at or below it).
+
+    Written as a balanced tree of comparisons (a binary search over the sorted boundaries), so each row
+    costs log2(len(bounds)) generated comparisons.
+    """
+    def search(lo: int, hi: int) -> Column:
+        # bounds[lo:hi] are undecided; every boundary before lo is <= col
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(col < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return search(0, len(bounds))
 
 
 def interleave_bits(a: Column, b: Column, bits: int) -> Column:
@@ -76,23 +86,27 @@ def interleave_bits(a: Column, b: Column, bits: int) -> Column:
     return out
 
 
-def zorder(df: DataFrame, columns: Sequence[str], bits: int = 8, rel_error: float = 0.001) -> Column:
-    """Z-order key over two columns: each column is mapped to one of ``2**bits`` quantile buckets, then the
-    bucket numbers are bit-interleaved.  Quantile boundaries come from ``approxQuantile`` (a bounded
-    list of ``2**bits`` values per column), so skewed value ranges still spread evenly."""
+def zorder_buckets(df: DataFrame, columns: Sequence[str], bits: int = 8, rel_error: float = 0.005) -> DataFrame:
+    """Add ``_za`` and ``_zb``: the quantile bucket (0 .. 2**bits) of each of two columns.
+
+    Boundaries come from ``approxQuantile`` (one pass; a bounded list of ``2**bits`` values per column
+    reaches the driver), so skewed value ranges still spread evenly; nulls go to bucket 0.
+    """
     if len(columns) != 2:
-        raise ValueError("zorder takes exactly two columns")
+        raise ValueError("Z-ordering takes exactly two columns")
     probs = [i / (2 ** bits) for i in range(1, 2 ** bits)]
     bounds = df.approxQuantile(list(columns), probs, rel_error)
-    a = F.coalesce(_bucket(F.col(columns[0]), sorted(set(bounds[0]))), F.lit(0))
-    b = F.coalesce(_bucket(F.col(columns[1]), sorted(set(bounds[1]))), F.lit(0))
-    return interleave_bits(a, b, bits + 1)
+    return (df.withColumn("_za", F.coalesce(_bucket(F.col(columns[0]), sorted(set(bounds[0]))), F.lit(0)))
+              .withColumn("_zb", F.coalesce(_bucket(F.col(columns[1]), sorted(set(bounds[1]))), F.lit(0))))
 
 
 def zorder_write(df: DataFrame, columns: Sequence[str], target: str, files: int, bits: int = 8) -> None:
-    """Write ``files`` files clustered on two columns: range-partition on the Z-order key, sort inside."""
-    key = zorder(df, columns, bits)
-    (df.withColumn("_z", key).repartitionByRange(files, "_z").sortWithinPartitions("_z").drop("_z")
+    """Write ``files`` files clustered on two columns: each column is mapped to its quantile bucket, the
+    two bucket numbers are bit-interleaved into a Z-order key, and the rows are range-partitioned on the
+    key and sorted inside each file."""
+    keyed = zorder_buckets(df, columns, bits)
+    keyed = keyed.withColumn("_z", interleave_bits(F.col("_za"), F.col("_zb"), bits + 1)).drop("_za", "_zb")
+    (keyed.repartitionByRange(files, "_z").sortWithinPartitions("_z").drop("_z")
      .write.mode("errorifexists").parquet(target))
 
 
