@@ -49,3 +49,26 @@ def test_top_n_uses_group_limit(spark, sf01):
 
 def test_first_rows_is_distributed_top_k(spark, sf01):
     assert "TakeOrderedAndProject" in formatted(U.first_purchase_events(spark, sf01))
+
+
+def test_top_with_ties_ranks_a_bounded_list(spark, sf01):
+    from quarry.operators.aggregates import top_with_ties
+
+    df = spark.read.parquet(f"{sf01}/purchase_events.parquet")
+    p = formatted(top_with_ties(df.groupBy("user_id").count(), "count", 5))
+    assert "TakeOrderedAndProject" in p and "BroadcastHashJoin" in p
+
+
+def test_shared_projection_is_read_from_cache(spark, sf01):
+    from quarry.operators.upkeep import reuse_cached
+
+    df = spark.read.parquet(f"{sf01}/purchase_events.parquet").select("brand", "price")
+    plans = {}
+
+    def capture(d):
+        plans["p"] = formatted(d.groupBy("brand").count())
+        return d.groupBy("brand").count()
+
+    reuse_cached(df, {"q": capture})
+    assert "InMemoryTableScan" in plans["p"]
+    assert not df.is_cached
