@@ -32,21 +32,45 @@ def _and(conds: list[Column]) -> Column:
     return out
 
 
-def new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows whose key is absent from the target (a null key matches nothing, so it is kept)."""
+def new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str],
+             max_broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Source rows whose key is absent from the target (a null key matches nothing, so it is kept).
+
+    When the source is proven small, its keys are broadcast and the target is only scanned for them
+    (no shuffle of the target); otherwise the target's distinct keys are anti-joined by a shuffle.
+    """
+    from quarry.operators.joins import fits
+
+    if fits(source, max_broadcast_rows):
+        wanted = F.broadcast(source.select(*keys).distinct())
+        hits = target.select(*keys).join(wanted, list(keys), "inner").distinct()
+        return source.join(hits, list(keys), "left_anti")
     return source.join(target.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def changed_rows(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
+def changed_rows(source: DataFrame, target: DataFrame, columns: Sequence[str],
+                 max_broadcast_rows: int = 5_000_000) -> DataFrame:
     """Source rows whose values in ``columns`` equal those of no target row (null equals null).
 
-    Both sides carry a 64-bit fingerprint of the compared columns as the join key, so the anti join is
-    a hash/sort join on one long; the columns are then compared null-safely, so two rows that merely
-    share a fingerprint are still told apart.
+    Both sides carry a 64-bit fingerprint of the compared columns as the join key, and the columns are
+    then compared null-safely, so two rows that merely share a fingerprint are still told apart.  When
+    the source is proven small (an incoming feed usually is), its distinct value tuples are broadcast
+    and the target is only scanned for matches; otherwise the target's distinct tuples are anti-joined
+    by a shuffle on the fingerprint.
     """
+    from quarry.operators.joins import fits
+
+    s = source.withColumn("_fp", row_hash64(*columns))
+    if fits(source, max_broadcast_rows):
+        wanted = s.select("_fp", *[F.col(c).alias(f"_s_{c}") for c in columns]).distinct()
+        t = target.select(row_hash64(*columns).alias("_fp"), *columns)
+        cond = (t["_fp"] == wanted["_fp"]) & _and([t[c].eqNullSafe(wanted[f"_s_{c}"]) for c in columns])
+        hits = (t.join(F.broadcast(wanted), cond, "inner")
+                .select(wanted["_fp"], *[wanted[f"_s_{c}"] for c in columns]).distinct())
+        back = (s["_fp"] == hits["_fp"]) & _and([s[c].eqNullSafe(hits[f"_s_{c}"]) for c in columns])
+        return s.join(hits, back, "left_anti").drop("_fp")
     t = (target.select(*columns).distinct()
          .select(row_hash64(*columns).alias("_fp"), *[F.col(c).alias(f"_t_{c}") for c in columns]))
-    s = source.withColumn("_fp", row_hash64(*columns))
     cond = (s["_fp"] == t["_fp"]) & _and([s[c].eqNullSafe(t[f"_t_{c}"]) for c in columns])
     return s.join(t, cond, "left_anti").drop("_fp")
 

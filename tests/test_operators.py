@@ -69,6 +69,11 @@ def test_change_detection(spark):
     a = spark.createDataFrame([("a", None)], "x string, y string")
     b = spark.createDataFrame([(None, "a")], "x string, y string")
     assert changed_rows(a, b, ["x", "y"]).count() == 1
+    assert changed_rows(a, b, ["x", "y"], max_broadcast_rows=0).count() == 1
+    for limit in (0, 100):
+        assert spark_bag(new_keys(s, t, ["employee_id"], limit)) == spark_bag(new_keys(s, t, ["employee_id"]))
+        assert (spark_bag(changed_rows(s, t, ["employee_id", *BUS], limit))
+                == spark_bag(changed_rows(s, t, ["employee_id", *BUS])))
 
 
 def test_scd1_idempotent(spark):
