@@ -121,3 +121,26 @@ def test_marks(spark):
             parse_mark(bad)
     df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 1, 2, 3),), (dt.datetime(2025, 1, 1, 1, 2, 3, 250000),)], "t timestamp")
     assert [r[0] for r in df.select(mark_text(F.col("t"))).collect()] == ["2025-01-01 01:02:03", "2025-01-01 01:02:03.250000"]
+
+
+def test_salting_spreads_the_hot_key_over_tasks(spark, sf01):
+    ev = spark.read.parquet(f"{sf01}/purchase_events.parquet").select("user_id", "price")
+    people = spark.read.parquet(f"{sf01}/identity_records.parquet").select("record_id", "age")
+    hot = ev.groupBy("user_id").count().orderBy(F.col("count").desc()).first().user_id
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.coalescePartitions.enabled")}
+    # small test data: keep the join a shuffle join with all its partitions, as it is at scale
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        def tasks(df):
+            return (df.where(F.col("user_id") == hot).select(F.spark_partition_id().alias("p"))
+                    .distinct().count())
+
+        plain = ev.join(people, ev.user_id == people.record_id)
+        salted = salted_join(ev, people, ["user_id"], ["record_id"], buckets=8, min_hot_rows=100)
+        assert tasks(plain) == 1
+        assert tasks(salted) > 1
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
