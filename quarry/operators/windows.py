@@ -27,13 +27,15 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos",
     Rows equal in every ordering column are interchangeable and may take their positions in any order.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes the range partitions (it only merges adjacent
+    # ones, which keeps them in order); give ``partitions`` to fix the count instead.
+    ranged = (df.repartitionByRange(*order) if partitions is None else df.repartitionByRange(partitions, *order))
+    ranged = (ranged.sortWithinPartitions(*order)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)))
     # The numbered rows are checkpointed (reliably, to the checkpoint folder) before they are read twice:
     # a range exchange samples its input anew each time it is planned, and two exchanges with different
     # boundaries would disagree on which partition holds a row.
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)))
     checkpoint_root(spark)
     ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
