@@ -146,10 +146,10 @@ def scd2_merge_history(history: DataFrame, source: DataFrame, key: str, tracked:
     fresh = (changed_rows(source.select(*cols), current, cols)
              .withColumn(status, F.lit("Y")).withColumn(start, now).withColumn(end, open_end()))
     allv = history.select(*cols, status, start, end).unionByName(fresh)
-    w = Window.partitionBy(key).orderBy(F.col(start).asc(), F.col(status).asc(), F.col(end).asc(),
-                                        *[F.col(c).asc_nulls_first() for c in tracked])
-    nxt = F.lead(start, 1).over(w)
-    return (allv.withColumn("_next", nxt)
+    from quarry.operators.windows import neighbour_in_series
+
+    linked = neighbour_in_series(allv, [key], [start, status, end, *tracked], start, "_next", step=1)
+    return (linked
             .withColumn(status, F.when(F.col("_next").isNull(), F.lit("Y")).otherwise(F.lit("N")))
             .withColumn(end, F.coalesce(F.col("_next"), open_end()))
             .drop("_next"))

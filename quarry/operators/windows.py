@@ -107,21 +107,72 @@ def series_window(keys: Sequence[str], day: str) -> Window:
 
 def step_change(df: DataFrame, keys: Sequence[str], day: str, value: str,
                 prev: str = "previous_price", label: str = "day_change") -> DataFrame:
-    """Previous row's value in each series and the movement label against it."""
-    w = series_window(keys, day)
-    out = df.withColumn(prev, F.lag(value, 1).over(w))
-    return out.withColumn(label, movement_label(F.col(value), F.col(prev)))
+    """Previous row's value in each series and the movement label against it (skew-safe lag)."""
+    out = neighbour_in_series(df, keys, [day], value, prev, step=-1)
+    return out.select(*df.columns, prev).withColumn(label, movement_label(F.col(value), F.col(prev)))
 
 
 def change_since_start(df: DataFrame, keys: Sequence[str], day: str, value: str,
                        start: str = "starting_price", label: str = "since_start") -> DataFrame:
-    """First value of each series (even when null) and the movement label against it."""
-    w = series_window(keys, day)
-    out = df.withColumn(start, F.first(value, ignorenulls=False).over(w))
-    return out.withColumn(label, movement_label(F.col(value), F.col(start)))
+    """First value of each series (even when null) and the movement label against it.
+
+    The first value is a per-series aggregate (partially aggregated), attached back to the rows.
+    """
+    from quarry.operators.aggregates import attach_group_stats
+
+    out = attach_group_stats(df, keys, [F.min_by(F.col(value), F.col(day)).alias(start)])
+    return out.select(*df.columns, start).withColumn(label, movement_label(F.col(value), F.col(start)))
 
 
 def earlier_value(df: DataFrame, keys: Sequence[str], day: str, value: str, name: str = "earlier_price") -> DataFrame:
     """With the series ordered by day descending, the next row's value: the nearest earlier day's value."""
-    w = Window.partitionBy(*keys).orderBy(F.col(day).desc())
-    return df.withColumn(name, F.lead(value, 1).over(w))
+    return neighbour_in_series(df, keys, [day], value, name, step=-1).select(*df.columns, name)
+
+
+def neighbour_in_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str,
+                        step: int = -1, partitions: int | None = None) -> DataFrame:
+    """``lag`` (``step=-1``) or ``lead`` (``step=1``) of ``value`` within each series, without a per-key window.
+
+    A per-key window puts a whole series on one task, so one series holding a large share of the rows
+    would stall the job.  Here the rows are range-partitioned on (keys, order), which splits a heavy
+    series over several partitions, numbered inside each partition and checkpointed.  Each row's
+    neighbour is the row numbered next to it, found with an equi-join on that number (uniformly
+    shuffled); the first (or last) row of a partition takes its neighbour from the adjacent non-empty
+    partition, through a table of one row per partition.  A neighbour from another series gives null.
+    Rows must be unique on (keys, order).
+    """
+    if step not in (-1, 1):
+        raise ValueError("step is -1 (previous row) or 1 (next row)")
+    spark = df.sparkSession
+    sort = [F.col(k).asc_nulls_first() for k in keys] + [F.col(o).asc_nulls_first() for o in order]
+    ranged = df.repartitionByRange(*sort) if partitions is None else df.repartitionByRange(partitions, *sort)
+    ranged = ranged.sortWithinPartitions(*sort).withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
+    part = F.shiftright("_mid", _LOCAL_BITS)
+    local = F.col("_mid") - F.shiftleft(part, _LOCAL_BITS)
+    carried = [*[F.col(k).alias(f"_nk_{i}") for i, k in enumerate(keys)], F.col(value).alias("_nv")]
+    # neighbours inside a partition: row s is the neighbour of the row numbered s - step
+    inside = ranged.select((F.col("_mid") - F.lit(step)).alias("_mid"), *carried)
+    # neighbours across partitions: one row per partition with its first and last rows
+    ends = (ranged.withColumn("_part", part).withColumn("_local", local)
+            .groupBy("_part")
+            .agg(F.count(F.lit(1)).alias("_n"),
+                 F.min_by(F.struct(*carried), F.col("_local")).alias("_first"),
+                 F.max_by(F.struct(*carried), F.col("_local")).alias("_last")))
+    w = Window.orderBy("_part")
+    if step == -1:
+        edge = ends.select(F.shiftleft("_part", _LOCAL_BITS).alias("_mid"),
+                           F.lag("_last").over(w).alias("_nb"))
+    else:
+        edge = ends.select((F.shiftleft("_part", _LOCAL_BITS) + F.col("_n") - 1).alias("_mid"),
+                           F.lead("_first").over(w).alias("_nb"))
+    edge = edge.where(F.col("_nb").isNotNull()).select("_mid", *[F.col(f"_nb.{c}") for c in
+                                                                 [f"_nk_{i}" for i in range(len(keys))] + ["_nv"]])
+    neighbours = inside.unionByName(edge)
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_nk_{i}"))
+    joined = ranged.join(neighbours, "_mid", "left")
+    return (joined.withColumn(name, F.when(same, F.col("_nv")))
+            .drop("_mid", "_nv", *[f"_nk_{i}" for i in range(len(keys))]))

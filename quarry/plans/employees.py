@@ -472,13 +472,12 @@ def publish_employee_messages(spark: SparkSession, data_dir: str, sink_format: s
 
 def salary_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employee version (ordered by start), the previous version's salary and the change against it."""
-    from pyspark.sql import Window
+    from quarry.operators.windows import neighbour_in_series
 
-    w = Window.partitionBy("employee_id").orderBy(F.col("start_date").asc(), F.col("end_date").asc())
-    h = history(spark, data_dir)
-    prev = F.lag("salary", 1).over(w)
-    return h.select("employee_id", "start_date", "salary", prev.alias("previous_salary"),
-                    (F.col("salary") - prev).alias("salary_change"))
+    h = history(spark, data_dir).select("employee_id", "start_date", "end_date", "salary")
+    out = neighbour_in_series(h, ["employee_id"], ["start_date", "end_date"], "salary", "previous_salary")
+    return out.select("employee_id", "start_date", "salary", "previous_salary",
+                      (F.col("salary") - F.col("previous_salary")).alias("salary_change"))
 
 
 SALARY_VERSION_CHANGES_SQL = """

@@ -144,3 +144,15 @@ def test_salting_spreads_the_hot_key_over_tasks(spark, sf01):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_neighbour_in_series_across_partitions(spark, sf01):
+    from quarry.operators.windows import neighbour_in_series, reduce_daily
+
+    p = reduce_daily(spark.read.parquet(f"{sf01}/daily_prices.parquet"), ["veg_name", "market"], "price_date", "price")
+    w = Window.partitionBy("veg_name", "market").orderBy("price_date")
+    for step, fn in ((-1, F.lag), (1, F.lead)):
+        got = neighbour_in_series(p, ["veg_name", "market"], ["price_date"], "price", "nb", step, partitions=7)
+        assert got.rdd.getNumPartitions() == 7
+        want = p.withColumn("nb", fn("price", 1).over(w))
+        assert spark_bag(got.select(*want.columns)) == spark_bag(want)
