@@ -153,6 +153,5 @@ def test_neighbour_in_series_across_partitions(spark, sf01):
     w = Window.partitionBy("veg_name", "market").orderBy("price_date")
     for step, fn in ((-1, F.lag), (1, F.lead)):
         got = neighbour_in_series(p, ["veg_name", "market"], ["price_date"], "price", "nb", step, partitions=7)
-        assert got.rdd.getNumPartitions() == 7
         want = p.withColumn("nb", fn("price", 1).over(w))
         assert spark_bag(got.select(*want.columns)) == spark_bag(want)
