@@ -146,9 +146,9 @@ def scd2_merge_history(history: DataFrame, source: DataFrame, key: str, tracked:
     fresh = (changed_rows(source.select(*cols), current, cols)
              .withColumn(status, F.lit("Y")).withColumn(start, now).withColumn(end, open_end()))
     allv = history.select(*cols, status, start, end).unionByName(fresh)
-    from quarry.operators.windows import neighbour_in_series
+    from quarry.operators.windows import shift_in_series
 
-    linked = neighbour_in_series(allv, [key], [start, status, end, *tracked], start, "_next", step=1)
+    linked = shift_in_series(allv, [key], [start, status, end, *tracked], start, "_next", step=1)
     return (linked
             .withColumn(status, F.when(F.col("_next").isNull(), F.lit("Y")).otherwise(F.lit("N")))
             .withColumn(end, F.coalesce(F.col("_next"), open_end()))

@@ -105,28 +105,56 @@ def series_window(keys: Sequence[str], day: str) -> Window:
     return Window.partitionBy(*keys).orderBy(F.col(day).asc())
 
 
+MAX_SERIES_ROWS = 5_000_000
+"""Largest series a single task orders in a per-key window; longer series take the skew-safe path."""
+
+
+def shift_in_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str,
+                    step: int = -1, max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+    """``lag`` (``step=-1``) or ``lead`` (``step=1``) of ``value`` within each series.
+
+    The longest series is measured first (a partially aggregated count; one number reaches the driver).
+    When it is proven to hold at most ``max_series_rows`` rows, a per-key window does the work in one
+    shuffle; otherwise ``neighbour_in_series`` splits the heavy series over many tasks.
+    """
+    longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if longest is not None and longest > max_series_rows:
+        return neighbour_in_series(df, keys, order, value, name, step)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_first() for o in order])
+    fn = F.lag if step == -1 else F.lead
+    return df.withColumn(name, fn(value, 1).over(w))
+
+
 def step_change(df: DataFrame, keys: Sequence[str], day: str, value: str,
-                prev: str = "previous_price", label: str = "day_change") -> DataFrame:
-    """Previous row's value in each series and the movement label against it (skew-safe lag)."""
-    out = neighbour_in_series(df, keys, [day], value, prev, step=-1)
+                prev: str = "previous_price", label: str = "day_change",
+                max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+    """Previous row's value in each series and the movement label against it."""
+    out = shift_in_series(df, keys, [day], value, prev, -1, max_series_rows)
     return out.select(*df.columns, prev).withColumn(label, movement_label(F.col(value), F.col(prev)))
 
 
 def change_since_start(df: DataFrame, keys: Sequence[str], day: str, value: str,
-                       start: str = "starting_price", label: str = "since_start") -> DataFrame:
+                       start: str = "starting_price", label: str = "since_start",
+                       max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
     """First value of each series (even when null) and the movement label against it.
 
-    The first value is a per-series aggregate (partially aggregated), attached back to the rows.
+    Series proven short use a per-key window; otherwise the first value is a partially aggregated
+    per-series ``min_by`` attached back to the rows, so a heavy series never sits on one task.
     """
     from quarry.operators.aggregates import attach_group_stats
 
-    out = attach_group_stats(df, keys, [F.min_by(F.col(value), F.col(day)).alias(start)])
+    longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if longest is not None and longest > max_series_rows:
+        out = attach_group_stats(df, keys, [F.min_by(F.col(value), F.col(day)).alias(start)])
+    else:
+        out = df.withColumn(start, F.first(value, ignorenulls=False).over(series_window(keys, day)))
     return out.select(*df.columns, start).withColumn(label, movement_label(F.col(value), F.col(start)))
 
 
-def earlier_value(df: DataFrame, keys: Sequence[str], day: str, value: str, name: str = "earlier_price") -> DataFrame:
+def earlier_value(df: DataFrame, keys: Sequence[str], day: str, value: str, name: str = "earlier_price",
+                  max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
     """With the series ordered by day descending, the next row's value: the nearest earlier day's value."""
-    return neighbour_in_series(df, keys, [day], value, name, step=-1).select(*df.columns, name)
+    return shift_in_series(df, keys, [day], value, name, -1, max_series_rows).select(*df.columns, name)
 
 
 def neighbour_in_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str,

@@ -472,10 +472,10 @@ def publish_employee_messages(spark: SparkSession, data_dir: str, sink_format: s
 
 def salary_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employee version (ordered by start), the previous version's salary and the change against it."""
-    from quarry.operators.windows import neighbour_in_series
+    from quarry.operators.windows import shift_in_series
 
     h = history(spark, data_dir).select("employee_id", "start_date", "end_date", "salary")
-    out = neighbour_in_series(h, ["employee_id"], ["start_date", "end_date"], "salary", "previous_salary")
+    out = shift_in_series(h, ["employee_id"], ["start_date", "end_date"], "salary", "previous_salary")
     return out.select("employee_id", "start_date", "salary", "previous_salary",
                       (F.col("salary") - F.col("previous_salary")).alias("salary_change"))
 

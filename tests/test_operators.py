@@ -155,3 +155,21 @@ def test_neighbour_in_series_across_partitions(spark, sf01):
         got = neighbour_in_series(p, ["veg_name", "market"], ["price_date"], "price", "nb", step, partitions=7)
         want = p.withColumn("nb", fn("price", 1).over(w))
         assert spark_bag(got.select(*want.columns)) == spark_bag(want)
+
+
+def test_shift_in_series_paths_agree(spark, sf01):
+    from quarry.operators.windows import shift_in_series
+
+    h = spark.read.parquet(f"{sf01}/employee_history.parquet").select("employee_id", "start_date", "end_date", "salary")
+    args = (["employee_id"], ["start_date", "end_date"], "salary", "nb")
+    for step in (-1, 1):
+        assert (spark_bag(shift_in_series(h, *args, step=step, max_series_rows=0))
+                == spark_bag(shift_in_series(h, *args, step=step)))
+
+
+def test_change_since_start_paths_agree(spark, odd):
+    from quarry.operators.windows import change_since_start, reduce_daily
+
+    p = reduce_daily(spark.read.parquet(f"{odd}/daily_prices.parquet"), ["veg_name", "market"], "price_date", "price")
+    args = (["veg_name", "market"], "price_date", "price")
+    assert spark_bag(change_since_start(p, *args, max_series_rows=0)) == spark_bag(change_since_start(p, *args))
