@@ -28,8 +28,8 @@ def weblog_sink(root: str, after_outputs=None) -> tuple[MessageSink, str]:
     """The exactly-once sink writing parsed log lines under ``root``, and the table folder."""
     target = f"{root}/weblog_parsed"
     keep = (*MESSAGE_KEY, "ingest_day", "batch_id")
-    sink = MessageSink(f"{root}/weblog_ledger", lambda m: {target: parse_messages(m, keep)},
-                       after_outputs=after_outputs)
+    sink = MessageSink(f"{root}/weblog_ledger", lambda parsed: {target: parsed},
+                       after_outputs=after_outputs, prepare=lambda m: parse_messages(m, keep))
     return sink, target
 
 
