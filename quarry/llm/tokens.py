@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +29,11 @@ from quarry.workspace import new_run_dir, table_path
 
 SEGMENT_TOKENS = 1 << 20
 RANK_BYTES = 64
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+ENCODED_ROWS = 256
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "\u00aa\u00b5\u00ba")
+PLAIN = re.compile(f"[{LETTERS}]+")
+TAILS = ".,;:!?"
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 SEGMENT = """part int, nth int, n_tokens bigint, keys array<bigint>, lengths array<bigint>,
@@ -81,24 +86,45 @@ class TokenIds:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, and so encodes each word by itself.
+    """Encodes texts with a BPE tokenizer that drops white space and marks word ends, and so takes words one by one.
 
-    Every word goes through the tokenizer once and is then looked up.  Only at blanks and line feeds are texts
-    cut, where such a tokenizer cuts them too; other white space is left to it.
+    Every word goes through the tokenizer once and is then looked up.  Texts are cut only at blanks and line
+    feeds, where such a tokenizer cuts them too.  Words of Latin letters skip its normaliser and splitter, which
+    map each of these letters by itself, and a tail of punctuation is encoded apart from its word.
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer, self.words = Tokenizer.from_str(tokenizer), {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-            if new := list({w for w in words if w not in self.words}):
-                ids = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.words.update(zip(new, (np.array(e.ids, np.uint32).tobytes() for e in ids)))
-            yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32)
+        self.whole = Tokenizer.from_str(tokenizer)
+        parts = json.loads(tokenizer)
+        self.merges = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
+        suffix = parts["model"]["end_of_word_suffix"]
+        self.ends = np.array([self.whole.id_to_token(i).endswith(suffix) for i in range(self.whole.get_vocab_size())])
+        self.letters = str.maketrans({c: self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(c))[0][0]
+                                      for c in LETTERS})
+        self.words: dict[str, bytes] = {}
+
+    def _add(self, new: set[str]) -> None:
+        stem_of = {w: stem for w in new if PLAIN.fullmatch(stem := w.rstrip(TAILS))}
+        stems = list(set(stem_of.values()) - self.words.keys())
+        if stems:
+            pieces = [[w.translate(self.letters) for w in stems[i:i + 1000]] for i in range(0, len(stems), 1000)]
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in self.merges.encode_batch_fast(pieces, is_pretokenized=True, add_special_tokens=False)])
+            data, ends = ids.tobytes(), ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+            self.words.update(zip(stems, (data[a:b] for a, b in zip([0, *ends], ends))))
+        tailed = [w for w, stem in stem_of.items() if w != stem]
+        others = list((new - stem_of.keys() | {w[len(stem_of[w]):] for w in tailed}) - self.words.keys())
+        if others:
+            self.words.update(zip(others, (np.array(e.ids, "<u4").tobytes() for e in self.whole.encode_batch_fast(others, add_special_tokens=False))))
+        for w in tailed:
+            self.words[w] = self.words[stem_of[w]] + self.words[w[len(stem_of[w]):]]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The token ids of each text; a null text has none."""
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        texts = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        self._add(set().union(*texts) - self.words.keys())
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in texts]
 
 
 @lru_cache(maxsize=1)
@@ -110,13 +136,14 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     """Encode every text whole, append ``end_id`` to each, and write the ids in ascending order of ``key``.
 
     Null texts count as empty.  Null keys come first; rows with one key are ordered by their texts' hashes.
-    The tokenizer must drop white space (checked on a sample sentence).  An empty table gives no segments.
+    The tokenizer must encode words by themselves (see WordEncoder; a sample sentence is checked).  An empty
+    table gives no segments.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = json.dumps(json.load(f))
-    sample = "It's 12 o'clock,\nisn't it?  <yes>"
-    whole = Tokenizer.from_str(tokenizer).encode(sample, add_special_tokens=False).ids
-    if whole != np.concatenate(list(WordEncoder(tokenizer).encode([sample]))).tolist():
+    encoder = WordEncoder(tokenizer)
+    sample = "It's 12 o'clock,\nisn't it?  <Çà> et là!"
+    if encoder.whole.encode(sample, add_special_tokens=False).ids != encoder.encode([sample])[0].tolist():
         raise ValueError(f"{tokenizer_file} does not encode words by themselves")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,13 +157,14 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
                 names=["part", "nth", "n_tokens", "keys", "lengths", "levels"])
 
         for batch in batches:
-            for k, found in zip(batch.column(0).to_pylist(), _encoder(tokenizer).encode(t.as_py() for t in batch.column(1))):
-                keys.append(k)
-                ids.append(np.append(found, np.uint32(end_id)))
-                size += len(ids[-1])
-                if size >= SEGMENT_TOKENS:
-                    yield segment()
-                    nth, keys, ids, size = nth + 1, [], [], 0
+            for rows in (batch.slice(i, ENCODED_ROWS) for i in range(0, batch.num_rows, ENCODED_ROWS)):
+                for k, found in zip(rows.column(0).to_pylist(), _encoder(tokenizer).encode(rows.column(1).to_pylist())):
+                    keys.append(k)
+                    ids.append(np.append(found, np.uint32(end_id)))
+                    size += len(ids[-1])
+                    if size >= SEGMENT_TOKENS:
+                        yield segment()
+                        nth, keys, ids, size = nth + 1, [], [], 0
         if keys:
             yield segment()
 
