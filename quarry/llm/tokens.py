@@ -36,7 +36,7 @@ PLAIN = re.compile(f"[{LETTERS}]+")
 TAILS = ".,;:!?"
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
-SEGMENT = """part int, nth int, n_tokens bigint, keys array<bigint>, lengths array<bigint>,
+SEGMENT = """part int, part_start bigint, n_tokens bigint, keys array<bigint>, lengths array<bigint>,
              levels array<struct<chunks: binary, more: binary, ranks: binary>>"""
 
 
@@ -147,14 +147,14 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         raise ValueError(f"{tokenizer_file} does not encode words by themselves")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, nth, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
+        part, start, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def segment() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([nth], pa.int32()), pa.array([size], pa.int64()),
+                [pa.array([part], pa.int32()), pa.array([start], pa.int64()), pa.array([size], pa.int64()),
                  pa.array([keys], pa.list_(pa.int64())), pa.array([[len(x) for x in ids]], pa.list_(pa.int64())),
                  pa.array([encode_levels(np.concatenate(ids))], pa.list_(LEVEL))],
-                names=["part", "nth", "n_tokens", "keys", "lengths", "levels"])
+                names=["part", "part_start", "n_tokens", "keys", "lengths", "levels"])
 
         for batch in batches:
             for rows in (batch.slice(i, ENCODED_ROWS) for i in range(0, batch.num_rows, ENCODED_ROWS)):
@@ -164,7 +164,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
                     size += len(ids[-1])
                     if size >= SEGMENT_TOKENS:
                         yield segment()
-                        nth, keys, ids, size = nth + 1, [], [], 0
+                        start, keys, ids, size = start + size, [], [], 0
         if keys:
             yield segment()
 
@@ -181,9 +181,9 @@ def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
     The checksum covers the ids as little-endian unsigned 32-bit integers.
     """
     segments = spark.read.schema(SEGMENT).parquet(path)
-    # One row per segment, which holds about a million tokens.
-    before = Window.orderBy("part", "nth").rowsBetween(Window.unboundedPreceding, -1)
-    starts = segments.select("part", "nth", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
+    # One row per task that wrote segments.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,7 +195,8 @@ def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"key": pa.array(row["keys"], pa.int64()), "start": pa.array(row["start"] + starts, pa.int64()),
                                                   "n_tokens": pa.array(row["lengths"], pa.int64()), "ids_crc32": pa.array(sums, pa.int64())})
 
-    return segments.join(starts, ["part", "nth"]).mapInArrow(decode, "key bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    placed = segments.join(F.broadcast(parts), "part").withColumn("start", F.col("before") + F.col("part_start"))
+    return placed.mapInArrow(decode, "key bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
