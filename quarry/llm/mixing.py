@@ -8,7 +8,7 @@ source within one block of its target at all times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -47,6 +47,11 @@ def period_turns(shares: DataFrame) -> DataFrame:
     return shares.select(F.posexplode(F.expr(TURNS_SQL)).alias("turn", "due")).select("due.lane", "due.nth", "turn")
 
 
+def lane_name(source: str) -> Column:
+    """A source's name as a value that is never null and differs between null and any text."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", key: str = "doc_id",
                 block_rows: int = BLOCK_ROWS, period: int = PERIOD) -> DataFrame:
     """All rows of ``docs`` in a mix whose blocks follow ``weights`` (columns ``source`` and ``weight``).
@@ -59,7 +64,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", key
     cells = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = [c for c in docs.columns if c not in ("position", "epoch")]
     order = F.xxhash64(key, F.lit("order"))
-    rows = docs.select(F.struct(*kept).alias("row"), F.col(source).alias("src"), order.alias("mark"),
+    rows = docs.select(F.struct(*kept).alias("row"), lane_name(source).alias("src"), order.alias("mark"),
                        F.pmod(F.xxhash64(key), F.lit(cells)).alias("cell"))
 
     # Rows of each source, dealt over cells so that no task has to number a whole source.
@@ -70,8 +75,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", key
     every = Window.partitionBy()
     share = F.greatest(F.lit(1), F.round(F.lit(period) * F.col("weight") / F.sum("weight").over(every))).cast("long")
     lanes = (counts.groupBy("src").agg(F.expr(f"(sum(n) + {block_rows - 1}) div {block_rows}").alias("blocks"))
-             .join(weights.where("weight > 0").select(F.col(source).alias("weighted"), "weight"),
-                   F.col("src").eqNullSafe(F.col("weighted")))
+             .join(weights.where("weight > 0").select(lane_name(source).alias("src"), "weight"), "src")
              .select("src", "blocks", share.alias("share"),
                      (F.row_number().over(Window.orderBy("src")) - 1).alias("lane"))
              .withColumn("period", F.sum("share").over(every)))
@@ -81,17 +85,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", key
     # The mix ends with the turn that places the last block not placed before.
     placed = F.expr("((blocks - 1) div share) * period + turn")
     lanes = (lanes.withColumn("nth", F.expr("(blocks - 1) % share")).join(turns, ["lane", "nth"])
-             .select(F.col("src").alias("lane_src"), "lane", "blocks", "share", "period", F.max(placed).over(every).alias("end")))
-    starts = starts.select(F.col("src").alias("start_src"), F.col("cell").alias("start_cell"), "start")
+             .select("src", "lane", "blocks", "share", "period", F.max(placed).over(every).alias("end")))
+    # Lanes have a row per source and turns about ``period`` rows, so both fit in every task.
     numbered = (rows.withColumn("nth_row", F.row_number().over(Window.partitionBy("src", "cell").orderBy("mark")) - 1)
-                .join(starts, F.col("src").eqNullSafe(F.col("start_src")) & (F.col("cell") == F.col("start_cell")))
-                .join(lanes, F.col("src").eqNullSafe(F.col("lane_src")))
+                .join(starts, ["src", "cell"])
+                .join(F.broadcast(lanes), "src")
                 .withColumn("nth_row", F.col("start") + F.col("nth_row"))
                 .withColumn("block", F.expr(f"nth_row div {block_rows}")))
     copies = (numbered.withColumn("epoch", F.explode(F.expr("sequence(0L, greatest(0L, ((end div period + 1) * share - 1 - block) div blocks))")))
               .withColumn("block", F.col("epoch") * F.col("blocks") + F.col("block"))
               .withColumn("nth", F.expr("block % share")))
-    return (copies.join(turns, ["lane", "nth"])
+    return (copies.join(F.broadcast(turns), ["lane", "nth"])
             .withColumn("turn", F.expr("(block div share) * period + turn"))
             .where("turn <= end")
             .select("row.*", F.expr(f"turn * {block_rows} + nth_row % {block_rows}").alias("position"), "epoch"))
