@@ -29,7 +29,7 @@ from quarry.workspace import new_run_dir, table_path
 
 SEGMENT_TOKENS = 1 << 20
 RANK_BYTES = 64
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 ENCODED_ROWS = 256
 LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "\u00aa\u00b5\u00ba")
 PLAIN = re.compile(f"[{LETTERS}]+")
