@@ -39,17 +39,13 @@ def utc_hour(ts: ColumnOrName) -> Column:
 
 
 def utc_wall_clock(ts: ColumnOrName) -> Column:
-    """The UTC wall-clock time of an instant, as a timestamp without time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+    """The UTC wall-clock time of an instant as text ``yyyy-MM-dd HH:mm:ss``, whatever the session time zone."""
+    seconds = F.floor(F.pmod(F.unix_micros(_c(ts)), F.lit(MICROS_PER_DAY)) / 1_000_000).cast("int")
+    clock = [F.lpad(F.floor(part).cast("string"), 2, "0") for part in (seconds / 3600, seconds % 3600 / 60, seconds % 60)]
+    return F.concat(utc_date(ts).cast("string"), F.lit(" "), F.concat_ws(":", *clock))
 
 
-def format_time(col: ColumnOrName, fmt: str = "yyyy-MM-dd HH:mm:ss", utc: bool = True) -> Column:
-    """Instant to text; by default in UTC wall-clock time."""
-    c = utc_wall_clock(col) if utc else _c(col)
-    return F.date_format(c, fmt)
-
-
-_TIME_12H = r"^(0[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)$"
+_TIME_12H = r"^(0[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)\z"
 
 
 def seconds_of_12h_time(col: ColumnOrName) -> Column:

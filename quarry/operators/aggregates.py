@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import fits
 from quarry.workspace import checkpoint_root
 
 MONEY = "decimal(38,10)"
@@ -52,14 +51,12 @@ def pivot(df: DataFrame, keys: Sequence[str], column: str, values: Sequence[obje
     return df.groupBy(*keys).pivot(column, list(values)).agg(agg)
 
 
-def attach_group_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-                       max_broadcast_groups: int = 1_000_000) -> DataFrame:
+def attach_group_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
     """Add per-group aggregates to every row; null keys form their own group.
 
     The statistics are computed once with a partially aggregated ``groupBy`` and checkpointed, then joined
-    back null-safely.  The join replicates the statistics when the group count is proven small, so a hot
-    group is never shuffled to one task; otherwise a shuffle join runs (adaptive execution splits skewed
-    partitions).
+    back null-safely.  Spark picks the join by the size of the statistics; where it shuffles, adaptive
+    execution splits a hot group.
     """
     checkpoint_root(df.sparkSession)
     stats = df.groupBy(*keys).agg(*aggs).checkpoint(eager=True)
@@ -69,8 +66,7 @@ def attach_group_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column
     for k in keys:
         e = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
         cond = e if cond is None else cond & e
-    side = F.broadcast(renamed) if fits(stats, max_broadcast_groups) else renamed
-    return df.join(side, cond, "left").drop(*[f"_g_{k}" for k in keys])
+    return df.join(renamed, cond, "left").drop(*[f"_g_{k}" for k in keys])
 
 
 def label_extremes(df: DataFrame, keys: Sequence[str], column: str, name: str = "category",

@@ -32,47 +32,30 @@ def _and(conds: list[Column]) -> Column:
     return out
 
 
-def new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str],
-             max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows whose key is absent from the target (a null key matches nothing, so it is kept).
 
-    When the source is proven small, its keys are broadcast and the target is only scanned for them
-    (no shuffle of the target); otherwise the target's distinct keys are anti-joined by a shuffle.
+    The target is first searched for the source's keys: where those are few, Spark sends them to every task
+    and does not shuffle the target.
     """
-    from quarry.operators.joins import fits
+    hits = target.select(*keys).join(source.select(*keys).distinct(), list(keys)).distinct()
+    return source.join(hits, list(keys), "left_anti")
 
-    if fits(source, max_broadcast_rows):
-        wanted = F.broadcast(source.select(*keys).distinct())
-        hits = target.select(*keys).join(wanted, list(keys), "inner").distinct()
-        return source.join(hits, list(keys), "left_anti")
-    return source.join(target.select(*keys).distinct(), list(keys), "left_anti")
 
-
-def changed_rows(source: DataFrame, target: DataFrame, columns: Sequence[str],
-                 max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def changed_rows(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Source rows whose values in ``columns`` equal those of no target row (null equals null).
 
     Both sides carry a 64-bit fingerprint of the compared columns as the join key, and the columns are
-    then compared null-safely, so two rows that merely share a fingerprint are still told apart.  When
-    the source is proven small (an incoming feed usually is), its distinct value tuples are broadcast
-    and the target is only scanned for matches; otherwise the target's distinct tuples are anti-joined
-    by a shuffle on the fingerprint.
+    then compared null-safely, so two rows that merely share a fingerprint are still told apart.  The target
+    is first searched for the source's values, as in ``new_keys``.
     """
-    from quarry.operators.joins import fits
-
     s = source.withColumn("_fp", row_hash64(*columns))
-    if fits(source, max_broadcast_rows):
-        wanted = s.select("_fp", *[F.col(c).alias(f"_s_{c}") for c in columns]).distinct()
-        t = target.select(row_hash64(*columns).alias("_fp"), *columns)
-        cond = (t["_fp"] == wanted["_fp"]) & _and([t[c].eqNullSafe(wanted[f"_s_{c}"]) for c in columns])
-        hits = (t.join(F.broadcast(wanted), cond, "inner")
-                .select(wanted["_fp"], *[wanted[f"_s_{c}"] for c in columns]).distinct())
-        back = (s["_fp"] == hits["_fp"]) & _and([s[c].eqNullSafe(hits[f"_s_{c}"]) for c in columns])
-        return s.join(hits, back, "left_anti").drop("_fp")
-    t = (target.select(*columns).distinct()
-         .select(row_hash64(*columns).alias("_fp"), *[F.col(c).alias(f"_t_{c}") for c in columns]))
-    cond = (s["_fp"] == t["_fp"]) & _and([s[c].eqNullSafe(t[f"_t_{c}"]) for c in columns])
-    return s.join(t, cond, "left_anti").drop("_fp")
+    wanted = s.select("_fp", *[F.col(c).alias(f"_s_{c}") for c in columns]).distinct()
+    t = target.select(row_hash64(*columns).alias("_fp"), *columns)
+    cond = (t["_fp"] == wanted["_fp"]) & _and([t[c].eqNullSafe(wanted[f"_s_{c}"]) for c in columns])
+    hits = t.join(wanted, cond).select(wanted["_fp"], *[wanted[f"_s_{c}"] for c in columns]).distinct()
+    back = (s["_fp"] == hits["_fp"]) & _and([s[c].eqNullSafe(hits[f"_s_{c}"]) for c in columns])
+    return s.join(hits, back, "left_anti").drop("_fp")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -81,21 +64,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def scd1_merge(target: DataFrame, source: DataFrame, keys: Sequence[str],
-               max_broadcast_keys: int = 5_000_000) -> DataFrame:
+def scd1_merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert without history: source rows replace target rows of the same key, new keys are inserted,
     target-only keys stay.  ``source`` must hold at most one row per key (see ``latest_per_key``).
     Applying the same source twice gives the same result.
 
-    When the source is proven to hold at most ``max_broadcast_keys`` rows (an incremental delta usually
-    does), its keys are broadcast, so the large target is only scanned and filtered, never shuffled.
+    Spark sends the source's keys to every task where they are few, so the target is not shuffled.
     """
-    from quarry.operators.joins import fits
-
-    source_keys = source.select(*keys)
-    if fits(source_keys, max_broadcast_keys):
-        source_keys = F.broadcast(source_keys)
-    kept = target.join(source_keys, list(keys), "left_anti")
+    kept = target.join(source.select(*keys), list(keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 

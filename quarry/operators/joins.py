@@ -1,7 +1,5 @@
 """Join strategies beyond the plain ``DataFrame.join``.
 
-* ``broadcast_join``: replicate a small side to every task, but only after proving it is small
-  (a row-count bound checked with a bounded ``limit``); otherwise fall back to a shuffle join.
 * ``sort_merge_join``: ask for a sort-merge join of two large sides.
 * ``salted_join``: spread hot keys of a skewed side over several buckets, replicating only the
   matching rows of the other side per bucket; the result equals the plain join as a bag.
@@ -10,78 +8,49 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_join(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column, how: str = "inner",
-                   max_rows: int = 1_000_000) -> DataFrame:
-    """Join without shuffling ``big`` when ``small`` is proven to hold at most ``max_rows`` rows."""
-    if fits(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def sort_merge_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column,
                     how: str = "inner") -> DataFrame:
     """Join two large sides by sorting both on the key (no replication of either side)."""
     return left.hint("merge").join(right, on, how)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int = 64) -> DataFrame:
-    """The (at most ``max_keys``) key values holding at least ``min_rows`` rows; null keys are never hot.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values that hold more rows than a shuffle partition gets on average, with ``salts``: how many times more.
 
-    Counting uses partial aggregation, so a key holding a third of the data costs one small
-    pre-aggregated row per map task, not a hot reducer.
+    There are fewer of them than shuffle partitions, so they fit in every task.  Null keys are never hot.
     """
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    counts = (df.where(not_null)
-              .groupBy(*keys).count().where(F.col("count") >= min_rows))
-    return counts.orderBy(F.col("count").desc()).limit(max_keys).drop("count")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    share = df.count() / parts
+    return counts.where(F.col("n") > share).select(*keys, F.ceil(F.col("n") / F.lit(share)).cast("int").alias("salts"))
 
 
 def salted_join(skewed: DataFrame, other: DataFrame, skewed_keys: Sequence[str], other_keys: Sequence[str],
-                buckets: int = 16, how: str = "inner", hot: DataFrame | None = None,
-                min_hot_rows: int = 100_000, max_hot_keys: int = 64) -> DataFrame:
-    """Equi-join ``skewed`` to ``other`` with hot keys split over ``buckets`` salt values.
+                how: str = "inner") -> DataFrame:
+    """Equi-join ``skewed`` to ``other`` with hot keys split into parts of about a shuffle partition's size.
 
-    Rows of a hot key on the skewed side get a salt ``pmod(xxhash64(row), buckets)``; rows of ``other``
-    with that key are replicated once per salt.  Cold keys keep salt 0 and are not replicated.  The hot
-    key set is bounded by ``max_hot_keys`` and is therefore safe to broadcast.  ``how`` is ``inner`` or
-    ``left`` (skewed side preserved).
+    Rows of a hot key on the skewed side get a salt from their hash; rows of ``other`` with that key are
+    replicated once per salt.  Other keys keep salt 0 and are not replicated.  ``how`` is ``inner`` or ``left``
+    (skewed side preserved).
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    if hot is None:
-        # At most ``max_hot_keys`` key values: computed once, then used as a literal table on both sides.
-        found = hot_keys(skewed, skewed_keys, min_hot_rows, max_hot_keys)
-        hot = skewed.sparkSession.createDataFrame(found.collect(), found.schema)
-    hot_l = hot.toDF(*[f"_hk{i}" for i in range(len(skewed_keys))]).withColumn("_hot", F.lit(True))
-    l_cond = [F.col(k) == F.col(f"_hk{i}") for i, k in enumerate(skewed_keys)]
-    r_cond = [F.col(k) == F.col(f"_hk{i}") for i, k in enumerate(other_keys)]
+    found = hot_keys(skewed, skewed_keys)
+    hot = skewed.sparkSession.createDataFrame(found.collect(), found.schema).toDF(*[f"_hk{i}" for i in range(len(skewed_keys))], "_salts")
 
-    def _and(cs: list[Column]) -> Column:
-        out = cs[0]
-        for c in cs[1:]:
-            out = out & c
-        return out
+    def salts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        same = reduce(and_, [F.col(k) == F.col(f"_hk{i}") for i, k in enumerate(keys)])
+        return df.join(F.broadcast(hot), same, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
 
     row_hash = F.xxhash64(*[F.col(c) for c in skewed.columns])
-    left = (skewed.join(F.broadcast(hot_l), _and(l_cond), "left")
-            .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
-            .drop("_hot", *[f"_hk{i}" for i in range(len(skewed_keys))]))
-    right = (other.join(F.broadcast(hot_l), _and(r_cond), "left")
-             .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                                            .otherwise(F.array(F.lit(0)))))
-             .drop("_hot", *[f"_hk{i}" for i in range(len(skewed_keys))])
-             .withColumnRenamed("_salt", "_rsalt"))
-    cond = _and([F.col(lk) == F.col(rk) for lk, rk in zip(skewed_keys, other_keys)]) & (F.col("_salt") == F.col("_rsalt"))
+    left = salts(skewed, skewed_keys).select(*skewed.columns, F.pmod(row_hash, F.col("_salts")).alias("_salt"))
+    right = salts(other, other_keys).select(*other.columns, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_rsalt"))
+    cond = reduce(and_, [F.col(a) == F.col(b) for a, b in zip(skewed_keys, other_keys)]) & (F.col("_salt") == F.col("_rsalt"))
     return left.join(right, cond, how).drop("_salt", "_rsalt")

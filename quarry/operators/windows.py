@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import fits
 from quarry.workspace import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -47,21 +46,18 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos",
 
 
 def global_ranks(df: DataFrame, value: str, tiebreak: Sequence[str], descending: bool = True,
-                 rank: str = "rnk", dense: str = "drank", number: str = "rownum",
-                 max_broadcast_values: int = 1_000_000) -> DataFrame:
+                 rank: str = "rnk", dense: str = "drank", number: str = "rownum") -> DataFrame:
     """rank, dense_rank and row_number over the whole table, ordered by ``value`` then ``tiebreak``.
 
     row_number comes from ``global_position``; rank is the smallest row number of each value; dense
-    rank is the position among distinct values.  The per-value table is joined back by broadcast when
-    the number of distinct values is proven small, else by a shuffle join.
+    rank is the position among distinct values.
     """
     vcol = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
     numbered = global_position(df, [vcol, *[F.col(c).asc_nulls_first() for c in tiebreak]], number)
     per_value = numbered.groupBy(value).agg(F.min(number).alias(rank))
     vcol2 = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
     per_value = global_position(per_value, [vcol2], dense).withColumnRenamed(value, "_v")
-    side = F.broadcast(per_value) if fits(per_value, max_broadcast_values) else per_value
-    return numbered.join(side, F.col(value).eqNullSafe(F.col("_v")), "inner").drop("_v")
+    return numbered.join(per_value, F.col(value).eqNullSafe(F.col("_v")), "inner").drop("_v")
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rnk",
@@ -105,102 +101,28 @@ def series_window(keys: Sequence[str], day: str) -> Window:
     return Window.partitionBy(*keys).orderBy(F.col(day).asc())
 
 
-MAX_SERIES_ROWS = 5_000_000
-"""Largest series a single task orders in a per-key window; longer series take the skew-safe path."""
-
-
 def shift_in_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str,
-                    step: int = -1, max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
-    """``lag`` (``step=-1``) or ``lead`` (``step=1``) of ``value`` within each series.
-
-    The longest series is measured first (a partially aggregated count; one number reaches the driver).
-    When it is proven to hold at most ``max_series_rows`` rows, a per-key window does the work in one
-    shuffle; otherwise ``neighbour_in_series`` splits the heavy series over many tasks.
-    """
-    longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if longest is not None and longest > max_series_rows:
-        return neighbour_in_series(df, keys, order, value, name, step)
+                    step: int = -1) -> DataFrame:
+    """``lag`` (``step=-1``) or ``lead`` (``step=1``) of ``value`` within each series."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_first() for o in order])
     fn = F.lag if step == -1 else F.lead
     return df.withColumn(name, fn(value, 1).over(w))
 
 
 def step_change(df: DataFrame, keys: Sequence[str], day: str, value: str,
-                prev: str = "previous_price", label: str = "day_change",
-                max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+                prev: str = "previous_price", label: str = "day_change") -> DataFrame:
     """Previous row's value in each series and the movement label against it."""
-    out = shift_in_series(df, keys, [day], value, prev, -1, max_series_rows)
+    out = shift_in_series(df, keys, [day], value, prev, -1)
     return out.select(*df.columns, prev).withColumn(label, movement_label(F.col(value), F.col(prev)))
 
 
 def change_since_start(df: DataFrame, keys: Sequence[str], day: str, value: str,
-                       start: str = "starting_price", label: str = "since_start",
-                       max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
-    """First value of each series (even when null) and the movement label against it.
-
-    Series proven short use a per-key window; otherwise the first value is a partially aggregated
-    per-series ``min_by`` attached back to the rows, so a heavy series never sits on one task.
-    """
-    from quarry.operators.aggregates import attach_group_stats
-
-    longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if longest is not None and longest > max_series_rows:
-        out = attach_group_stats(df, keys, [F.min_by(F.col(value), F.col(day)).alias(start)])
-    else:
-        out = df.withColumn(start, F.first(value, ignorenulls=False).over(series_window(keys, day)))
+                       start: str = "starting_price", label: str = "since_start") -> DataFrame:
+    """First value of each series (even when null) and the movement label against it."""
+    out = df.withColumn(start, F.first(value, ignorenulls=False).over(series_window(keys, day)))
     return out.select(*df.columns, start).withColumn(label, movement_label(F.col(value), F.col(start)))
 
 
-def earlier_value(df: DataFrame, keys: Sequence[str], day: str, value: str, name: str = "earlier_price",
-                  max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+def earlier_value(df: DataFrame, keys: Sequence[str], day: str, value: str, name: str = "earlier_price") -> DataFrame:
     """With the series ordered by day descending, the next row's value: the nearest earlier day's value."""
-    return shift_in_series(df, keys, [day], value, name, -1, max_series_rows).select(*df.columns, name)
-
-
-def neighbour_in_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str,
-                        step: int = -1, partitions: int | None = None) -> DataFrame:
-    """``lag`` (``step=-1``) or ``lead`` (``step=1``) of ``value`` within each series, without a per-key window.
-
-    A per-key window puts a whole series on one task, so one series holding a large share of the rows
-    would stall the job.  Here the rows are range-partitioned on (keys, order), which splits a heavy
-    series over several partitions, numbered inside each partition and checkpointed.  Each row's
-    neighbour is the row numbered next to it, found with an equi-join on that number (uniformly
-    shuffled); the first (or last) row of a partition takes its neighbour from the adjacent non-empty
-    partition, through a table of one row per partition.  A neighbour from another series gives null.
-    Rows must be unique on (keys, order).
-    """
-    if step not in (-1, 1):
-        raise ValueError("step is -1 (previous row) or 1 (next row)")
-    spark = df.sparkSession
-    sort = [F.col(k).asc_nulls_first() for k in keys] + [F.col(o).asc_nulls_first() for o in order]
-    ranged = df.repartitionByRange(*sort) if partitions is None else df.repartitionByRange(partitions, *sort)
-    ranged = ranged.sortWithinPartitions(*sort).withColumn("_mid", F.monotonically_increasing_id())
-    checkpoint_root(spark)
-    ranged = ranged.checkpoint(eager=True)
-    part = F.shiftright("_mid", _LOCAL_BITS)
-    local = F.col("_mid") - F.shiftleft(part, _LOCAL_BITS)
-    carried = [*[F.col(k).alias(f"_nk_{i}") for i, k in enumerate(keys)], F.col(value).alias("_nv")]
-    # neighbours inside a partition: row s is the neighbour of the row numbered s - step
-    inside = ranged.select((F.col("_mid") - F.lit(step)).alias("_mid"), *carried)
-    # neighbours across partitions: one row per partition with its first and last rows
-    ends = (ranged.withColumn("_part", part).withColumn("_local", local)
-            .groupBy("_part")
-            .agg(F.count(F.lit(1)).alias("_n"),
-                 F.min_by(F.struct(*carried), F.col("_local")).alias("_first"),
-                 F.max_by(F.struct(*carried), F.col("_local")).alias("_last")))
-    w = Window.orderBy("_part")
-    if step == -1:
-        edge = ends.select(F.shiftleft("_part", _LOCAL_BITS).alias("_mid"),
-                           F.lag("_last").over(w).alias("_nb"))
-    else:
-        edge = ends.select((F.shiftleft("_part", _LOCAL_BITS) + F.col("_n") - 1).alias("_mid"),
-                           F.lead("_first").over(w).alias("_nb"))
-    edge = edge.where(F.col("_nb").isNotNull()).select("_mid", *[F.col(f"_nb.{c}") for c in
-                                                                 [f"_nk_{i}" for i in range(len(keys))] + ["_nv"]])
-    neighbours = inside.unionByName(edge)
-    same = F.lit(True)
-    for i, k in enumerate(keys):
-        same = same & F.col(k).eqNullSafe(F.col(f"_nk_{i}"))
-    joined = ranged.join(neighbours, "_mid", "left")
-    return (joined.withColumn(name, F.when(same, F.col("_nv")))
-            .drop("_mid", "_nv", *[f"_nk_{i}" for i in range(len(keys))]))
+    return shift_in_series(df, keys, [day], value, name, -1).select(*df.columns, name)

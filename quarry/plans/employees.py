@@ -16,7 +16,7 @@ from quarry.functions.dates import as_timestamp_literal
 from quarry.operators.aggregates import label_extremes, top_with_ties
 from quarry.operators.changes import (changed_rows, delete_where, latest_per_key, new_keys, scd1_merge,
                                       scd2_merge_history, scd2_merge_keep, snapshot_as_of, split_null_keys)
-from quarry.operators.joins import broadcast_join, sort_merge_join
+from quarry.operators.joins import sort_merge_join
 from quarry.operators.upkeep import append_evolving, enforce_schema
 from quarry.operators.windows import global_ranks, top_n_per_key
 from quarry.plans.common import new_run, read_table
@@ -78,14 +78,13 @@ ACTIVE_CTE = "WITH a AS (SELECT employee_id, name, dept_id FROM employee_history
 
 def largest_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments with the most active employees holding a designation, ties kept."""
-    counts = (active(spark, data_dir).where(F.col("designation").isNotNull())
-              .groupBy("dept_id").agg(F.count(F.lit(1)).alias("employee_count")))
+    counts = active(spark, data_dir).groupBy("dept_id").agg(F.count("designation").alias("employee_count"))
     return top_with_ties(counts, "employee_count", 1).select("dept_id", "employee_count")
 
 
 LARGEST_DEPARTMENTS_SQL = """
-WITH c AS (SELECT dept_id, COUNT(*) AS employee_count FROM employee_history
-           WHERE active_status = 'Y' AND designation IS NOT NULL GROUP BY dept_id)
+WITH c AS (SELECT dept_id, COUNT(designation) AS employee_count FROM employee_history
+           WHERE active_status = 'Y' GROUP BY dept_id)
 SELECT dept_id, employee_count FROM c WHERE employee_count = (SELECT MAX(employee_count) FROM c)
 """
 
@@ -140,8 +139,18 @@ def join_employee_department_full(spark: SparkSession, data_dir: str) -> DataFra
     """Full outer join keeping both key columns, to see orphans on either side."""
     e = _emp(spark, data_dir).withColumnRenamed("dept_id", "emp_dept_id")
     d = departments(spark, data_dir)
-    return (e.join(d, e["emp_dept_id"] == d["dept_id"], "full")
-            .select("employee_id", "name", "emp_dept_id", "dept_id", "dept_name"))
+    return _full_join(e, d, "emp_dept_id").select("employee_id", "name", "emp_dept_id", "dept_id", "dept_name")
+
+
+def _full_join(employees: DataFrame, depts: DataFrame, key: str) -> DataFrame:
+    """A full outer join as a left join and the departments without employees.
+
+    Spark can send the small table to every task for a left join but not for a full one, which would bring all
+    employees of a department to one task.
+    """
+    used = employees.select(F.col(key).alias("_used")).distinct()
+    unused = depts.join(used, depts["dept_id"] == F.col("_used"), "left_anti")
+    return employees.join(depts, employees[key] == depts["dept_id"], "left").unionByName(unused, allowMissingColumns=True)
 
 
 JOIN_FULL_SQL = ACTIVE_CTE + ("SELECT a.employee_id, a.name, a.dept_id AS emp_dept_id, d.dept_id, d.dept_name "
@@ -150,8 +159,9 @@ JOIN_FULL_SQL = ACTIVE_CTE + ("SELECT a.employee_id, a.name, a.dept_id AS emp_de
 
 def join_employee_department_full_using(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer join with a single merged department key."""
-    e, d = _emp(spark, data_dir), departments(spark, data_dir)
-    return e.join(d, "dept_id", "full").select("dept_id", "employee_id", "name", "dept_name")
+    e = _emp(spark, data_dir).withColumnRenamed("dept_id", "emp_dept_id")
+    return (_full_join(e, departments(spark, data_dir), "emp_dept_id")
+            .select(F.coalesce("emp_dept_id", "dept_id").alias("dept_id"), "employee_id", "name", "dept_name"))
 
 
 JOIN_FULL_USING_SQL = ACTIVE_CTE + ("SELECT COALESCE(a.dept_id, d.dept_id) AS dept_id, a.employee_id, a.name, d.dept_name "
@@ -177,10 +187,10 @@ ANTI_SQL = ACTIVE_CTE + ("SELECT employee_id, name, dept_id FROM a WHERE NOT EXI
                          "(SELECT 1 FROM departments d WHERE d.dept_id = a.dept_id)")
 
 
-def feed_department_broadcast(spark: SparkSession, data_dir: str, max_rows: int = 100_000) -> DataFrame:
-    """Every feed row with its department name; the department table (size-checked) is broadcast."""
+def feed_department_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row with its department name; Spark sends the department table to every task, as it is small."""
     f = feed(spark, data_dir).select("employee_id", "feed_time", "dept_id")
-    return broadcast_join(f, departments(spark, data_dir), "dept_id", "left", max_rows) \
+    return f.join(departments(spark, data_dir), "dept_id", "left") \
         .select("employee_id", "feed_time", "dept_id", "dept_name")
 
 

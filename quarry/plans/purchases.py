@@ -131,12 +131,11 @@ def latest_events_per_user(spark: SparkSession, data_dir: str, n: int = 3) -> Da
     return top_n_per_key(purchases(spark, data_dir), ["user_id"], order, n)
 
 
-def purchases_with_person_salted(spark: SparkSession, data_dir: str, buckets: int = 16,
-                                 min_hot_rows: int = 1_000) -> DataFrame:
-    """Events joined to person records with the heaviest users' events spread over ``buckets`` salts."""
+def purchases_with_person_salted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events joined to person records, with the heaviest users' events spread over many tasks."""
     ev = purchases(spark, data_dir).select("user_id", "event_time", "event_type", "price")
     people = read_table(spark, data_dir, "identity_records").select("record_id", "full_name", "age")
-    joined = salted_join(ev, people, ["user_id"], ["record_id"], buckets=buckets, min_hot_rows=min_hot_rows)
+    joined = salted_join(ev, people, ["user_id"], ["record_id"])
     return joined.select("user_id", "event_time", "event_type", "price", "full_name", "age")
 
 

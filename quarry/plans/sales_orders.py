@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import add_days, days_between, epoch_seconds, format_time, utc_date
+from quarry.functions.dates import add_days, days_between, epoch_seconds, utc_date, utc_wall_clock
 from quarry.operators.aggregates import high_water_mark as _hwm
 from quarry.operators.loads import extract_since, parse_mark, replicate_tables as _replicate, run_batch
 from quarry.plans.common import Run, new_run, read_table
@@ -73,7 +73,7 @@ HIGH_WATER_MARK_SQL = "SELECT MAX(modified_date) AS hwm FROM sales_order_feed"
 def order_time_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text, epoch and calendar fields of each order, all in UTC."""
     o = orders(spark, data_dir)
-    text = format_time("modified_date", "yyyy-MM-dd HH:mm:ss")
+    text = utc_wall_clock("modified_date")
     return o.select(
         "sales_order_id",
         text.alias("modified_text"),

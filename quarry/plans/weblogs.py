@@ -10,7 +10,7 @@ from quarry.functions.parsing import parse_access_log
 from quarry.operators.aggregates import top_with_ties
 from quarry.plans.common import new_run, read_table
 from quarry.sources.messages import MESSAGE_KEY, file_message_stream
-from quarry.streaming.sinks import MessageSink, run_to_completion
+from quarry.streaming.sinks import MessageSink, read_output, run_to_completion
 from quarry.workspace import table_path
 
 LOG_COLUMNS = ("ip", "client_identd", "user_id", "datetime_str", "method", "endpoint", "protocol", "referrer",
@@ -38,7 +38,7 @@ def ingest_weblogs(spark: SparkSession, source: str, root: str, max_files_per_tr
     """Stream a log topic (kept as Parquet message files) into the parsed table under ``root``."""
     sink, target = weblog_sink(root, after_outputs)
     run_to_completion(file_message_stream(spark, source, max_files_per_trigger), sink, f"{root}/checkpoint")
-    return spark.read.parquet(target).select(*LOG_COLUMNS)
+    return read_output(target, parse_messages(spark.read.parquet(source), ()).select(*LOG_COLUMNS))
 
 
 def weblog_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import clamp_min, concat_text, older_than, row_hash32, row_hash64
-from quarry.functions.dates import format_time, parse_timestamp
+from quarry.functions.dates import parse_timestamp, utc_wall_clock
 from quarry.functions.parsing import decode_messages
 from quarry.plans.common import new_run
 from quarry.sources.files import read_json_multiline, scan_parquet, write_parquet
@@ -49,7 +49,7 @@ def test_small_helpers(spark):
     h = a.select(row_hash32("p", "q").alias("h32"), row_hash64("p", "q").alias("h64")).collect()
     assert h[0].h32 == h[1].h32 and h[0].h64 == h[1].h64  # nulls are skipped: compare columns too
     ts = spark.createDataFrame([("2025-03-01 12:30:00",), ("nonsense",)], "t string")
-    parsed = ts.select(parse_timestamp("t").alias("p")).select(format_time("p").alias("s")).collect()
+    parsed = ts.select(parse_timestamp("t").alias("p")).select(utc_wall_clock("p").alias("s")).collect()
     assert [v.s for v in parsed] == ["2025-03-01 12:30:00", None]
 
 

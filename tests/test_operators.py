@@ -69,11 +69,6 @@ def test_change_detection(spark):
     a = spark.createDataFrame([("a", None)], "x string, y string")
     b = spark.createDataFrame([(None, "a")], "x string, y string")
     assert changed_rows(a, b, ["x", "y"]).count() == 1
-    assert changed_rows(a, b, ["x", "y"], max_broadcast_rows=0).count() == 1
-    for limit in (0, 100):
-        assert spark_bag(new_keys(s, t, ["employee_id"], limit)) == spark_bag(new_keys(s, t, ["employee_id"]))
-        assert (spark_bag(changed_rows(s, t, ["employee_id", *BUS], limit))
-                == spark_bag(changed_rows(s, t, ["employee_id", *BUS])))
 
 
 def test_scd1_idempotent(spark):
@@ -88,10 +83,8 @@ def test_salted_equals_plain(spark, sf01):
     ev = spark.read.parquet(f"{sf01}/purchase_events.parquet").select("user_id", "price")
     people = spark.read.parquet(f"{sf01}/identity_records.parquet").select("record_id", "age")
     plain = ev.join(people, ev.user_id == people.record_id)
-    for buckets in (1, 3, 16):
-        salted = salted_join(ev, people, ["user_id"], ["record_id"], buckets=buckets, min_hot_rows=10)
-        assert spark_bag(salted) == spark_bag(plain)
-    left = salted_join(ev, people, ["user_id"], ["record_id"], buckets=4, how="left", min_hot_rows=10)
+    assert spark_bag(salted_join(ev, people, ["user_id"], ["record_id"])) == spark_bag(plain)
+    left = salted_join(ev, people, ["user_id"], ["record_id"], how="left")
     assert spark_bag(left) == spark_bag(ev.join(people, ev.user_id == people.record_id, "left"))
 
 
@@ -128,48 +121,20 @@ def test_salting_spreads_the_hot_key_over_tasks(spark, sf01):
     people = spark.read.parquet(f"{sf01}/identity_records.parquet").select("record_id", "age")
     hot = ev.groupBy("user_id").count().orderBy(F.col("count").desc()).first().user_id
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
-                                            "spark.sql.adaptive.coalescePartitions.enabled")}
+                                            "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")}
     # small test data: keep the join a shuffle join with all its partitions, as it is at scale
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
     try:
         def tasks(df):
             return (df.where(F.col("user_id") == hot).select(F.spark_partition_id().alias("p"))
                     .distinct().count())
 
         plain = ev.join(people, ev.user_id == people.record_id)
-        salted = salted_join(ev, people, ["user_id"], ["record_id"], buckets=8, min_hot_rows=100)
+        salted = salted_join(ev, people, ["user_id"], ["record_id"])
         assert tasks(plain) == 1
         assert tasks(salted) > 1
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
-
-
-def test_neighbour_in_series_across_partitions(spark, sf01):
-    from quarry.operators.windows import neighbour_in_series, reduce_daily
-
-    p = reduce_daily(spark.read.parquet(f"{sf01}/daily_prices.parquet"), ["veg_name", "market"], "price_date", "price")
-    w = Window.partitionBy("veg_name", "market").orderBy("price_date")
-    for step, fn in ((-1, F.lag), (1, F.lead)):
-        got = neighbour_in_series(p, ["veg_name", "market"], ["price_date"], "price", "nb", step, partitions=7)
-        want = p.withColumn("nb", fn("price", 1).over(w))
-        assert spark_bag(got.select(*want.columns)) == spark_bag(want)
-
-
-def test_shift_in_series_paths_agree(spark, sf01):
-    from quarry.operators.windows import shift_in_series
-
-    h = spark.read.parquet(f"{sf01}/employee_history.parquet").select("employee_id", "start_date", "end_date", "salary")
-    args = (["employee_id"], ["start_date", "end_date"], "salary", "nb")
-    for step in (-1, 1):
-        assert (spark_bag(shift_in_series(h, *args, step=step, max_series_rows=0))
-                == spark_bag(shift_in_series(h, *args, step=step)))
-
-
-def test_change_since_start_paths_agree(spark, odd):
-    from quarry.operators.windows import change_since_start, reduce_daily
-
-    p = reduce_daily(spark.read.parquet(f"{odd}/daily_prices.parquet"), ["veg_name", "market"], "price_date", "price")
-    args = (["veg_name", "market"], "price_date", "price")
-    assert spark_bag(change_since_start(p, *args, max_series_rows=0)) == spark_bag(change_since_start(p, *args))

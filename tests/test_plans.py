@@ -72,12 +72,3 @@ def test_shared_projection_is_read_from_cache(spark, sf01):
     reuse_cached(df, {"q": capture})
     assert "InMemoryTableScan" in plans["p"]
     assert not df.is_cached
-
-
-def test_heavy_series_path_has_no_per_key_window(spark, sf01):
-    from quarry.operators.windows import neighbour_in_series, reduce_daily
-
-    p = reduce_daily(spark.read.parquet(f"{sf01}/daily_prices.parquet"), ["veg_name", "market"], "price_date", "price")
-    plan = formatted(neighbour_in_series(p, ["veg_name", "market"], ["price_date"], "price", "nb", partitions=4))
-    windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
-    assert windows and all("veg_name" not in line.split("windowspecdefinition(")[1] for line in windows)
