@@ -75,7 +75,7 @@ def learn_quality(labelled: DataFrame, text: str = "text", quality: str = "quali
     rows = {r.y: r.n for r in known.groupBy("y").agg(F.count("*").alias("n")).collect()}
     if len(rows) < 2:
         return CompressionScore(b"", b"", (0.0, 0.0))
-    cut = {y: (1 << 30) * rows_per_class // n for y, n in rows.items()}
+    cut = {y: min(1 << 30, (1 << 30) * rows_per_class // n) for y, n in rows.items()}
     limit = F.when(F.col("y") == 1, cut[1]).otherwise(cut[0])
     picked = known.where(F.col("pick") < limit)
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - STRETCH, F.lit(1))) + 1
