@@ -22,6 +22,7 @@ from quarry.workspace import table_path
 PIECE = 1024
 STRETCH = 4096
 DICTIONARY_BYTES = 112_640
+CLEAR = 0.03
 
 
 class CompressionScore:
@@ -42,11 +43,12 @@ class CompressionScore:
     def difference(self, text: str | None) -> float:
         """Bytes that the good dictionary saves against the bad one, per byte of the whole text; 0 if empty.
 
-        Texts are compressed in pieces, so that the dictionaries and not the text's own start decide.
+        Texts are compressed in pieces, so that the dictionaries and not the text's own start decide.  Beyond
+        CLEAR either way a text is as clear a case as can be, which keeps extreme texts from bending the curve.
         """
         data = (text or "").encode()
         good, bad = (sum(len(c.compress(data[i:i + PIECE])) for i in range(0, len(data), PIECE)) for c in self._compressors())
-        return (bad - good) / max(1, len(data))
+        return min(CLEAR, max(-CLEAR, (bad - good) / max(1, len(data))))
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.polyval(self.curve[::-1], self.difference(text)))))
@@ -79,7 +81,7 @@ def learn_quality(labelled: DataFrame, text: str = "text", quality: str = "quali
     limit = F.when(F.col("y") == 1, cut[1]).otherwise(cut[0])
     picked = known.where(F.col("pick") < limit)
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - STRETCH, F.lit(1))) + 1
-    stretches = picked.where(F.col("pick") * 3 < limit * 2).select("y", F.col("text").substr(start.cast("int"), F.lit(STRETCH)).alias("t")).collect()
+    stretches = picked.where(F.col("pick") < limit * (2 / 3)).select("y", F.col("text").substr(start.cast("int"), F.lit(STRETCH)).alias("t")).collect()
     samples = [[r.t.encode() for r in stretches if r.y == y] for y in (1, 0)]
     size = min(DICTIONARY_BYTES, min(sum(map(len, s)) for s in samples) // 8)
     try:
@@ -92,7 +94,7 @@ def learn_quality(labelled: DataFrame, text: str = "text", quality: str = "quali
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"y": batch.column("y"), "x": pa.array([model.difference(t.as_py()) for t in batch.column("text")], pa.float64())})
 
-    points = picked.where(F.col("pick") * 3 >= limit * 2).select("y", "text").mapInArrow(differences, "y int, x double").collect()
+    points = picked.where(F.col("pick") >= limit * (2 / 3)).select("y", "text").mapInArrow(differences, "y int, x double").collect()
     x, y = np.array([p.x for p in points]), np.array([p.y for p in points], float)
     # Both classes were picked in about equal numbers: weigh them as they occur.
     share = rows[1] / (rows[0] + rows[1])
