@@ -41,14 +41,15 @@ class CompressionScore:
         return {"good": self.good, "bad": self.bad, "curve": self.curve}
 
     def difference(self, text: str | None) -> float:
-        """Bytes that the good dictionary saves against the bad one, per byte of the whole text; 0 if empty.
+        """Bytes that the good dictionary saves against the bad one, for the whole text; 0 if empty.
 
-        Texts are compressed in pieces, so that the dictionaries and not the text's own start decide.  Beyond
-        CLEAR either way a text is as clear a case as can be, which keeps extreme texts from bending the curve.
+        Texts are compressed in pieces, so that the dictionaries and not the text's own start decide.  The
+        unit is CLEAR bytes saved per byte of text.  More than that either way counts as 1 or -1, which keeps
+        extreme texts from bending the curve.
         """
         data = (text or "").encode()
         good, bad = (sum(len(c.compress(data[i:i + PIECE])) for i in range(0, len(data), PIECE)) for c in self._compressors())
-        return min(CLEAR, max(-CLEAR, (bad - good) / max(1, len(data))))
+        return min(1.0, max(-1.0, (bad - good) / max(1, len(data)) / CLEAR))
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.polyval(self.curve[::-1], self.difference(text)))))
