@@ -65,22 +65,25 @@ def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int = 50
     return tuple(map(float, w))
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", quality: str = "quality", key: str = "doc_id",
+def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", quality: str = "quality", key: str = "doc_id",
                   rows_per_class: int = 3000) -> CompressionScore:
-    """Learn from rows whose ``quality`` is 1 (good) or 0 (bad): about ``rows_per_class`` of each, by a hash of the key.
+    """Learn from documents that ``labels`` (key and ``quality``) calls good (1) or bad (0).
+
+    About ``rows_per_class`` of each are picked by a hash of the key, so few that every task gets their list.
 
     Two thirds of them give the dictionaries, the rest the curve.  The driver gets one stretch of at most
     STRETCH characters from each dictionary row and one number from each other row.  With a class missing,
     or too little text for a dictionary, all scores are one half.
     """
-    known = labelled.where(F.col(quality).isin(0, 1) & F.col(text).isNotNull()).select(
-        F.col(text).alias("text"), F.col(quality).cast("int").alias("y"), F.pmod(F.xxhash64(key, F.lit("pick")), F.lit(1 << 30)).alias("pick"))
+    known = labels.where(F.col(quality).isin(0, 1)).select(
+        F.col(key).alias("id"), F.col(quality).cast("int").alias("y"), F.pmod(F.xxhash64(key, F.lit("pick")), F.lit(1 << 30)).alias("pick"))
     rows = {r.y: r.n for r in known.groupBy("y").agg(F.count("*").alias("n")).collect()}
     if len(rows) < 2:
         return CompressionScore(b"", b"", (0.0, 0.0))
     cut = {y: min(1 << 30, (1 << 30) * rows_per_class // n) for y, n in rows.items()}
     limit = F.when(F.col("y") == 1, cut[1]).otherwise(cut[0])
-    picked = known.where(F.col("pick") < limit)
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
+    picked = texts.join(F.broadcast(known.where(F.col("pick") < limit)), "id")
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - STRETCH, F.lit(1))) + 1
     stretches = picked.where(F.col("pick") < limit * (2 / 3)).select("y", F.col("text").substr(start.cast("int"), F.lit(STRETCH)).alias("t")).collect()
     samples = [[r.t.encode() for r in stretches if r.y == y] for y in (1, 0)]
@@ -125,6 +128,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", held_out(5, 0).alias("held_out"))
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
-    model = learn_quality(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = learn_quality(docs, labels.where(~held_out(5, 0)))
     return (score_quality(docs.select("doc_id", "held_out", "text"), model)
             .select("doc_id", "held_out", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted")))

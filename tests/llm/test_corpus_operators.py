@@ -80,11 +80,11 @@ def test_language_of_held_out_text(spark):
 def test_quality_of_held_out_text(spark):
     rows = spark.createDataFrame([(i, prose(80, i) if i % 3 else prose(80, i).upper().replace(" ", "!! "), int(i % 3 > 0)) for i in range(600)],
                                  "doc_id bigint, text string, quality int")
-    model = quality.learn_quality(rows.where("doc_id < 450"))
+    model = quality.learn_quality(rows.select("doc_id", "text"), rows.where("doc_id < 450").select("doc_id", "quality"))
     got = quality.score_quality(rows.where("doc_id >= 450").union(spark.sql("SELECT 0L, CAST(null AS string), null")), model)
     assert got.where("(quality_score > 0.5) = (quality = 1)").count() >= 145
     assert got.where("quality_score BETWEEN 0 AND 1").count() == 151
-    assert quality.learn_quality(rows.where("quality = 1")).score("any text") == 0.5
+    assert quality.learn_quality(rows, rows.where("quality = 1")).score("any text") == 0.5
 
 
 def test_dart_signatures_estimate_weighted_similarity():
