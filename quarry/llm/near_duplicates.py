@@ -8,7 +8,9 @@ not with its product with the size of the document.
 
 Signatures are joined by bands.  In every bucket of a band, documents are compared with the bucket's hub: the
 document that meets the most others over all bands, which lies in the middle of its group.  So a group of n
-copies costs in the order of n comparisons, not n squared.
+copies costs in the order of n comparisons, not n squared.  Documents at a group's edge can be unlike its hub
+and yet like each other.  Where a bucket still holds several classes, its documents meet a second time, in the
+smaller buckets that two bands form together, each with a hub of its own.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from quarry.workspace import checkpoint_root, table_path
 
 BANDS, BAND_ROWS = 24, 5
 SIMILARITY = 0.8
+#: In the second meeting each band is paired with this many of the bands after it.
+PAIRED_BANDS = 6
 
 
 @cache
@@ -119,6 +123,35 @@ def _similar(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int,
             .mapInArrow(verify, "a bigint, b bigint"))
 
 
+def _hub_pairs(distinct: DataFrame) -> DataFrame:
+    """Pairs a < b of each document (columns id and bands) with the hubs of its buckets."""
+    placed = distinct.select("id", F.explode("bands").alias("bucket"))
+    met = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = placed.join(met, "bucket").checkpoint()
+    reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
+    ranked = members.join(reach, "id").select("bucket", "id", "reach")
+    hubs = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "id")).alias("hub"))
+    return (ranked.join(hubs, "bucket").where("id != hub.id")
+            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct().checkpoint())
+
+
+def _second_pairs(distinct: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs a < b of different classes that share two bands, for documents whose buckets hold several classes."""
+    def mixed(placed: DataFrame) -> DataFrame:
+        several = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        return placed.join(several.select("bucket"), "bucket").select("id", "class", "bucket")
+
+    known = distinct.join(classes, "id", "left").select("id", "bands", F.coalesce("component", "id").alias("class")).checkpoint()
+    open_ids = mixed(known.select("id", "class", F.explode("bands").alias("bucket"))).select("id").distinct()
+    two_bands = F.expr(f"""flatten(transform(bands, (band, i) -> transform(
+        sequence(1, {PAIRED_BANDS}), step -> xxhash64(band, bands[(i + step) % {BANDS}]))))""")
+    placed = mixed(known.join(open_ids, "id", "left_semi").select("id", "class", F.explode(two_bands).alias("bucket"))).checkpoint()
+    # Any member may be the hub here, so that a document meets many different ones.
+    hubs = placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "bucket").alias("mark"), "id", "class")).alias("hub"))
+    return (placed.join(hubs, "bucket").where("class != hub.class")
+            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct().checkpoint())
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                            similarity: float = SIMILARITY) -> DataFrame:
     """Rows of the key and ``class_id`` (the smallest key of the class), one for every key that is not null.
@@ -131,17 +164,12 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     signed = document_signatures(docs, key, text, width).checkpoint()
     # Copies share all bands: one of them stands for the rest.
     distinct = signed.groupBy("content").agg(F.min("id").alias("id"), F.min("bands").alias("bands"))
-    placed = distinct.select("id", F.explode("bands").alias("bucket"))
-    met = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = placed.join(met, "bucket").checkpoint()
-    reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
-    ranked = members.join(reach, "id").select("bucket", "id", "reach")
-    hubs = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "id")).alias("hub"))
-    pairs = (ranked.join(hubs, "bucket").where("id != hub.id")
-             .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct().checkpoint())
-    near = _similar(pairs, docs, key, text, width, similarity)
+    near = _similar(_hub_pairs(distinct), docs, key, text, width, similarity)
     copies = signed.join(distinct.select("content", F.col("id").alias("first")), "content").where("id != first")
     classes = connected_components(near.union(copies.select("first", "id")))
+    more = _similar(_second_pairs(distinct, classes), docs, key, text, width, similarity)
+    # Links between classes; what is connected already is given by one link each.
+    classes = connected_components(classes.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     ids = docs.where(F.col(key).isNotNull()).select(key).distinct()
     return (ids.join(classes, F.col(key) == F.col("id"), "left")
             .select(key, F.coalesce("component", F.col(key).cast("long")).alias("class_id")))

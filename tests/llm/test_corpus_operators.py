@@ -124,6 +124,28 @@ def test_near_duplicate_classes_equal_brute_force(spark, docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(range(60)) | {100, 101, 102, 103})
 
 
+def test_edges_of_a_group_of_near_copies_are_linked(spark):
+    """Copies of one text with 1 to 4 words changed: many are unlike the middle of the group but like each other."""
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for i in range(240):
+        words = list(base)
+        for at in rng.sample(range(120), rng.randint(1, 4)):
+            words[at] = f"x{rng.randrange(3)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(116)} for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if both >= 0.8 * (len(sets[a]) + len(sets[b]) - both) and want[a] != want[b]:
+                low, high = sorted((want[a], want[b]))
+                want = [low if w == high else w for w in want]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (500, 500)]
     got = {r.id: r.component for r in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
