@@ -114,8 +114,8 @@ def first_non_null(*cols: ColumnOrName) -> Column:
 
 
 def net_price(price: ColumnOrName, discount: ColumnOrName) -> Column:
-    """Price minus discount, rounded half away from zero to a whole number, as int."""
-    return F.round(_c(price) - _c(discount), 0).cast("int")
+    """Price minus discount, rounded half away from zero to a whole number, as bigint."""
+    return F.round(_c(price) - _c(discount), 0).cast("bigint")
 
 
 def cast_lenient(col: ColumnOrName, to_type: str, null_token: str | None = None) -> Column:

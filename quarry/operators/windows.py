@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import utc_hour
 from quarry.workspace import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -126,3 +127,23 @@ def change_since_start(df: DataFrame, keys: Sequence[str], day: str, value: str,
 def earlier_value(df: DataFrame, keys: Sequence[str], day: str, value: str, name: str = "earlier_price") -> DataFrame:
     """With the series ordered by day descending, the next row's value: the nearest earlier day's value."""
     return shift_in_series(df, keys, [day], value, name, -1).select(*df.columns, name)
+
+
+def visits(df: DataFrame, key: str, time: str, pause_seconds: int, totals: Sequence[str]) -> DataFrame:
+    """Runs of a key's rows without a pause longer than ``pause_seconds``: key, visit_start, visit_end and the sum
+    of each column of ``totals``.
+
+    Rows are joined into visits within each hour first, and those of neighbouring hours then grow together, so
+    a key with a large share of all rows is spread over many tasks.
+    """
+    def merge(parts: DataFrame, within: list[str]) -> DataFrame:
+        order = Window.partitionBy(*within).orderBy("visit_start", "visit_end")
+        pause = F.unix_micros("visit_start") - F.unix_micros(F.lag("visit_end").over(order))
+        numbered = (parts.withColumn("opens", F.when(pause <= pause_seconds * 1_000_000, 0).otherwise(1))
+                    .withColumn("visit", F.sum("opens").over(order)))
+        return (numbered.groupBy(*within, "visit")
+                .agg(F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), *[F.sum(c).alias(c) for c in totals])
+                .drop("visit"))
+
+    rows = df.select(key, F.col(time).alias("visit_start"), F.col(time).alias("visit_end"), *totals, utc_hour(time).alias("hour"))
+    return merge(merge(rows, [key, "hour"]), [key])

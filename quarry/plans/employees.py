@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from quarry.functions.columns import extract_group, map_codes
-from quarry.functions.dates import as_timestamp_literal
+from quarry.functions.dates import as_timestamp_literal, utc_date
 from quarry.operators.aggregates import label_extremes, top_with_ties
 from quarry.operators.changes import (changed_rows, delete_where, latest_per_key, new_keys, scd1_merge,
                                       scd2_merge_history, scd2_merge_keep, snapshot_as_of, split_null_keys)
@@ -20,7 +20,7 @@ from quarry.operators.joins import sort_merge_join
 from quarry.operators.upkeep import append_evolving, enforce_schema
 from quarry.operators.windows import global_ranks, top_n_per_key
 from quarry.plans.common import new_run, read_table
-from quarry.sources.catalog import copy_table, rewrite_table, sql_function
+from quarry.sources.catalog import copy_table, global_view, rewrite_table, sql_function
 from quarry.sources.messages import encode_records, publish
 
 BUSINESS = ("name", "salary", "designation", "city")
@@ -561,3 +561,42 @@ SELECT CAST(NULL AS BLOB) AS key,
        encode(COALESCE(CAST(employee_id AS VARCHAR), '') || ',' || COALESCE(name, '') || ',' || COALESCE(city, '')) AS value
 FROM employee_feed
 """
+
+
+def global_view_departments(spark: SparkSession, data_dir: str, view: str = "departments") -> DataFrame:
+    """Publish the departments to all sessions of the application and read them back in another session."""
+    name = global_view(departments(spark, data_dir), view)
+    return spark.newSession().table(name)
+
+
+GLOBAL_VIEW_DEPARTMENTS_SQL = "SELECT dept_id, dept_name FROM departments"
+
+
+def monthly_payroll(spark: SparkSession, data_dir: str, last_month: str = "2025-01-01") -> DataFrame:
+    """Headcount and payroll per department at the start of each month up to ``last_month``.
+
+    Of an employee's versions in force the one that started last counts, then the one with the greater salary.
+    """
+    def month_of_last_instant_before(ts: str):
+        return F.trunc(utc_date(F.col(ts) - F.expr("INTERVAL 1 MICROSECOND")), "MM")
+
+    spans = (history(spark, data_dir).where("end_date IS NOT NULL")
+             .withColumn("first", F.add_months(month_of_last_instant_before("start_date"), 1))
+             .withColumn("last", F.least(month_of_last_instant_before("end_date"), F.lit(last_month).cast("date")))
+             .where("first <= last"))
+    in_force = (spans.withColumn("month", F.explode(F.expr("sequence(first, last, INTERVAL 1 MONTH)")))
+                .groupBy("month", "employee_id").agg(F.max(F.struct("start_date", "salary", "dept_id")).alias("v")))
+    totals = (in_force.groupBy("month", "v.dept_id")
+              .agg(F.count("*").alias("headcount"), F.sum("v.salary").alias("payroll")))
+    names = departments(spark, data_dir).groupBy("dept_id").agg(F.min("dept_name").alias("dept_name"))
+    return totals.join(names, "dept_id", "left").select("month", "dept_id", "dept_name", "headcount", "payroll")
+
+
+MONTHLY_PAYROLL_SQL = """
+WITH m AS (SELECT unnest(generate_series(TIMESTAMP '2000-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH)) AS month),
+v AS (SELECT month, h.*, ROW_NUMBER() OVER (PARTITION BY month, employee_id
+             ORDER BY start_date DESC, salary DESC NULLS LAST, dept_id DESC NULLS LAST) AS rn
+      FROM m JOIN employee_history h ON start_date <= month AT TIME ZONE 'UTC' AND month AT TIME ZONE 'UTC' < end_date)
+SELECT CAST(month AS DATE) AS month, v.dept_id, MIN(d.dept_name) AS dept_name, COUNT(*) AS headcount, CAST(SUM(salary) AS BIGINT) AS payroll
+FROM v LEFT JOIN departments d ON v.dept_id = d.dept_id WHERE rn = 1 GROUP BY 1, 2
+"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import parse_date
 from quarry.functions.nested import array_item, flatten, flatten_once
 from quarry.plans.common import read_table
-from quarry.sources.files import read_json_lines
+from quarry.sources.files import read_json_lines, read_json_multiline
 
 SCALARS = ("id", "project_name", "countryname", "countrycode", "boardapprovaldate", "closingdate", "impagency",
            "lendinginstr", "lendprojectcost", "idacommamt", "totalamt", "projectstatusdisplay")
@@ -112,3 +113,37 @@ THEME_COUNTS_SQL = """
 WITH t AS (SELECT id, unnest(mjtheme) AS theme FROM project_docs)
 SELECT theme, COUNT(DISTINCT id) AS projects, COUNT(*) AS mentions FROM t WHERE theme IS NOT NULL GROUP BY theme
 """
+
+
+def lending_by_country_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projects and lent amount per country and major sector; each project's amount is split by its percentages,
+    and goes to no sector (null) where it has none."""
+    shares = (projects(spark, data_dir).dropDuplicates(["id"])
+              .select("id", "countryname", "totalamt", F.explode_outer(
+                  F.when(F.size("majorsector_percent") > 0, F.col("majorsector_percent"))
+                  .otherwise(F.array(F.struct(F.lit(None).cast("string").alias("name"), F.lit(100).cast("bigint").alias("percent"))))).alias("share")))
+    percents = F.sum(F.col("totalamt").cast("decimal(20,0)") * F.col("share.percent"))
+    per_project = shares.groupBy("countryname", F.col("share.name").alias("sector"), "id").agg(percents.alias("hundredths"))
+    return (per_project.groupBy("countryname", "sector")
+            .agg(F.count("*").alias("projects"), (F.sum("hundredths").cast("double") / 100).alias("amount")))
+
+
+LENDING_BY_COUNTRY_SECTOR_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) * FROM project_docs),
+s AS (SELECT id, countryname, totalamt, unnest(CASE WHEN len(majorsector_percent) > 0 THEN majorsector_percent
+             ELSE [{'name': NULL, 'percent': 100}] END) AS s FROM p)
+SELECT countryname, s.name AS sector, COUNT(DISTINCT id) AS projects, CAST(SUM(totalamt * s.percent) AS DOUBLE) / 100 AS amount
+FROM s GROUP BY 1, 2
+"""
+
+
+def project_document_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """Per project of whole-file JSON exports: its documents and the days of the first and last one.
+
+    Malformed files give no rows; documents without a readable date count but set no day.
+    """
+    found = read_json_multiline(spark, path, schema="id string, countryname string, projectdocs array<struct<docdate: string>>")
+    documents = F.filter(F.coalesce("projectdocs", F.array()), lambda d: d.isNotNull())
+    days = F.transform(documents, lambda d: parse_date(d["docdate"], "dd-MMM-yyyy"))
+    return found.select("id", "countryname", F.size(documents).cast("bigint").alias("documents"),
+                        F.array_min(days).alias("first_date"), F.array_max(days).alias("last_date"))

@@ -9,7 +9,7 @@ from quarry.functions.columns import band, conditional_discount
 from quarry.functions.dates import utc_date
 from quarry.operators.aggregates import MONEY, count_by_value, exact_sum, group_revenue, spend_per_user as _spend
 from quarry.operators.joins import salted_join
-from quarry.operators.upkeep import compact, file_stats, reuse_cached, zorder_write
+from quarry.operators.upkeep import compact, file_stats, rebalance, reuse_cached, rows_per_partition, zorder_write
 from quarry.operators.windows import first_rows, top_n_per_key
 from quarry.plans.common import new_run, read_table
 
@@ -213,3 +213,35 @@ SELECT * FROM (
 """
 
 SAME_EVENTS_SQL = "SELECT * FROM purchase_events"
+
+
+def daily_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: sessions whose first view fell on it, those of them that then filled a cart, and those that
+    then bought.  Each step must not come before the one it follows; products don't matter."""
+    events = (purchases(spark, data_dir).where(F.col("user_session").isNotNull())
+              .select("user_session", "event_type", "event_time"))
+    sessions = events.where("event_type = 'view'").groupBy("user_session").agg(F.min("event_time").alias("view"))
+    for step, after in (("cart", "view"), ("purchase", "cart")):
+        times = (events.where(F.col("event_type") == step).join(sessions.select("user_session", after), "user_session")
+                 .where(F.col("event_time") >= F.col(after)).groupBy("user_session").agg(F.min("event_time").alias(step)))
+        sessions = sessions.join(times, "user_session", "left")
+    return (sessions.where(F.col("view").isNotNull()).groupBy(utc_date("view").alias("day"))
+            .agg(F.count("view").alias("viewed"), F.count("cart").alias("carted"), F.count("purchase").alias("purchased")))
+
+
+DAILY_PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT user_session AS s, event_type, event_time AS t FROM purchase_events WHERE user_session IS NOT NULL),
+v AS (SELECT s, MIN(t) AS t FROM e WHERE event_type = 'view' GROUP BY s HAVING MIN(t) IS NOT NULL),
+c AS (SELECT e.s, MIN(e.t) AS t FROM e JOIN v ON e.s = v.s AND e.t >= v.t WHERE event_type = 'cart' GROUP BY e.s),
+p AS (SELECT DISTINCT e.s FROM e JOIN c ON e.s = c.s AND e.t >= c.t WHERE event_type = 'purchase')
+SELECT CAST(v.t AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS viewed, COUNT(c.s) AS carted, COUNT(p.s) AS purchased
+FROM v LEFT JOIN c ON v.s = c.s LEFT JOIN p ON v.s = p.s GROUP BY 1
+"""
+
+
+def rebalance_purchase_events(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
+    """Spread the events evenly over ``parts`` partitions, whoever they belong to, and count the rows in each."""
+    spread = rows_per_partition(rebalance(purchases(spark, data_dir), parts))
+    numbers = spark.range(parts).select(F.col("id").cast("int").alias("part"))
+    return (numbers.join(spread, F.col("part") == F.col("partition"), "left")
+            .select("part", F.coalesce("count", F.lit(0)).alias("row_count")))

@@ -6,12 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from quarry.functions.columns import clamp_min, net_price, row_hash32
 from quarry.functions.dates import add_days, days_between, epoch_seconds, utc_date, utc_wall_clock
 from quarry.operators.aggregates import high_water_mark as _hwm
-from quarry.operators.loads import extract_since, parse_mark, replicate_tables as _replicate, run_batch
+from quarry.operators.changes import open_end
+from quarry.operators.loads import extract_since, parse_mark, replicate_tables as _replicate, run_all_batches, run_batch
 from quarry.plans.common import Run, new_run, read_table
-from quarry.sources.catalog import save_table
+from quarry.sources.catalog import create_table, insert_values, save_table
 from quarry.workspace import table_path
 
 ORDER_COLUMNS = ("sales_order_id", "order_date", "customer_id", "order_value", "tax_amt", "freight", "modified_date")
@@ -185,3 +188,102 @@ WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY sales_order_id ORDER BY mod
 SELECT customer_id, COUNT(*) AS orders, CAST(ROUND(SUM(CAST(order_value AS DECIMAL(38,10))), 2) AS DOUBLE) AS total_value
 FROM r WHERE rn = 1 GROUP BY customer_id
 """
+
+
+def load_all_batches(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """Run every batch of the control table, whatever happens to the others, and report what each one did:
+    its status, the rows it took and its mark afterwards."""
+    run, control = load_run(spark, data_dir, "all_batches")
+    done = run_all_batches(spark, control, dt.datetime.fromisoformat(run_time), run.name, run.root)
+    return done.join(spark.table(control).select("batch_id", F.col("watermark_column").alias("new_mark")), "batch_id")
+
+
+LOAD_ALL_BATCHES_SQL = r"""
+WITH src AS (SELECT DISTINCT 'sales_order_feed' AS t, modified_date AS m, hash(sales_order_feed) AS h FROM sales_order_feed
+             UNION ALL SELECT DISTINCT 'employee_feed', NULL, hash(employee_feed) FROM employee_feed),
+b AS (SELECT *, source_tbl_name IN ('sales_order_feed', 'employee_feed') AND (data_load_strategy = 'FullLoad'
+             OR data_load_strategy = 'DeltaLoad_SCD1'
+                AND regexp_full_match(watermark_column, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?')) AS ok FROM load_control),
+taken AS (SELECT batch_id, COUNT(h) AS n, MAX(m) AS m FROM b LEFT JOIN src ON t = source_tbl_name
+            AND (data_load_strategy = 'FullLoad' OR m > TRY_CAST(watermark_column || '+00' AS TIMESTAMPTZ)) WHERE ok GROUP BY batch_id)
+SELECT batch_id, CASE WHEN ok THEN 'loaded' ELSE 'failed' END AS status, n AS rows_loaded,
+       CASE WHEN m IS NULL THEN watermark_column
+            WHEN microsecond(m) % 1000000 = 0 THEN strftime(m AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
+            ELSE strftime(m AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') END AS new_mark
+FROM b LEFT JOIN taken USING (batch_id)
+"""
+
+CONTROL_SCHEMA = """batch_id bigint, source_tbl_name string, bronze_tbl_name string, silver_tbl_name string,
+                    data_load_strategy string, watermark_column string"""
+NEW_BATCH = (11, "daily_prices", "bronze.daily_prices", "silver.daily_prices", "FullLoad", None)
+
+
+def register_load_batch(spark: SparkSession, data_dir: str, batch: tuple = NEW_BATCH) -> DataFrame:
+    """Set up the typed control table with the known batches and add one; its id must be new."""
+    run = new_run(spark, "register")
+    control = run.name("load_control")
+    create_table(spark, control, CONTROL_SCHEMA, f"{run.root}/load_control")
+    read_table(spark, data_dir, "load_control").write.insertInto(control)
+    if batch[0] is None or not spark.table(control).where(F.col("batch_id") == batch[0]).isEmpty():
+        raise ValueError(f"batch id {batch[0]} is null or taken")
+    insert_values(spark, control, [batch])
+    return spark.table(control)
+
+
+REGISTER_LOAD_BATCH_SQL = """
+SELECT * FROM load_control
+UNION ALL SELECT 11, 'daily_prices', 'bronze.daily_prices', 'silver.daily_prices', 'FullLoad', NULL
+"""
+
+
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order with the time it held, in a typed history table.
+
+    A version is an order's state at one change time; an unknown change time comes first.  Of rows that share
+    a version, the one with the greatest values counts.
+    """
+    run = new_run(spark, "order_history")
+    table = run.name("order_history")
+    create_table(spark, table, """sales_order_id bigint, order_date timestamp, customer_id bigint, order_value double,
+        tax_amt double, freight double, active_status string, start_date timestamp, end_date timestamp""", f"{run.root}/order_history")
+    state = F.struct("order_value", "customer_id", "tax_amt", "freight", "order_date")
+    versions = orders(spark, data_dir).groupBy("sales_order_id", "modified_date").agg(F.max(state).alias("state"))
+    following = F.lead("modified_date").over(Window.partitionBy("sales_order_id").orderBy(F.asc_nulls_first("modified_date")))
+    (versions.withColumn("following", following).select(
+        "sales_order_id", "state.order_date", "state.customer_id", "state.order_value", "state.tax_amt", "state.freight",
+        F.when(F.col("following").isNull(), "Y").otherwise("N").alias("active_status"), F.col("modified_date").alias("start_date"),
+        F.coalesce("following", open_end()).alias("end_date")).write.insertInto(table))
+    return spark.table(table)
+
+
+ORDER_VERSION_HISTORY_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY sales_order_id, modified_date ORDER BY order_value DESC NULLS LAST,
+             customer_id DESC NULLS LAST, tax_amt DESC NULLS LAST, freight DESC NULLS LAST, order_date DESC NULLS LAST) AS rn
+           FROM sales_order_feed),
+v AS (SELECT *, LEAD(modified_date) OVER (PARTITION BY sales_order_id ORDER BY modified_date NULLS FIRST) AS following FROM r WHERE rn = 1)
+SELECT sales_order_id, order_date, customer_id, order_value, tax_amt, freight,
+       CASE WHEN following IS NULL THEN 'Y' ELSE 'N' END AS active_status, modified_date AS start_date,
+       COALESCE(following, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS end_date
+FROM v
+"""
+
+
+def order_amounts_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: its lines, the discounted amount due in whole currency units, and a fingerprint of these values
+    by which the next run can tell changed orders."""
+    price, discount = (F.col(c).cast("decimal(18,6)") for c in ("l_extendedprice", "l_discount"))
+    net = net_price(price, price * discount)
+    due = (read_table(spark, data_dir, "lineitem").select("l_orderkey", net.alias("net")).groupBy("l_orderkey")
+           .agg(F.count("*").alias("lines"), F.sum(F.when(F.col("net").isNotNull(), clamp_min("net", 0))).alias("amount_due")))
+    # The hash skips nulls, so their places are hashed too.
+    nulls = [F.col(c).isNull() for c in ("l_orderkey", "amount_due")]
+    return due.withColumn("fingerprint", row_hash32("l_orderkey", "lines", "amount_due", *nulls))
+
+
+#: Without the fingerprint.
+ORDER_AMOUNTS_DUE_SQL = """
+WITH n AS (SELECT l_orderkey, CAST(l_extendedprice AS DECIMAL(18,4)) AS p, CAST(l_discount AS DECIMAL(18,4)) AS d FROM lineitem)
+SELECT l_orderkey, COUNT(*) AS lines,
+       CAST(SUM(CASE WHEN p - p * d < 0 THEN 0 ELSE ROUND(p - p * d, 0) END) AS BIGINT) AS amount_due
+FROM n GROUP BY l_orderkey
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import utc_hour
 from quarry.functions.parsing import parse_access_log
 from quarry.operators.aggregates import top_with_ties
+from quarry.operators.windows import visits
 from quarry.plans.common import new_run, read_table
 from quarry.sources.messages import MESSAGE_KEY, file_message_stream
 from quarry.streaming.sinks import MessageSink, read_output, run_to_completion
@@ -116,3 +117,20 @@ SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS lines,
        CAST(floor(MAX(epoch_us("timestamp") - epoch_us(event_time)) / 1000000) AS BIGINT) AS max_delay_sec
 FROM parsed WHERE event_time IS NOT NULL GROUP BY 1
 """
+
+
+def weblog_visits(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Visits of each client address: requests without a pause of more than ``pause_minutes`` between them."""
+    lines = parsed_logs(spark, data_dir).where((F.col("ip") != "") & F.col("event_time").isNotNull())
+    return (visits(lines.withColumn("requests", F.lit(1)), "ip", "event_time", pause_minutes * 60, ["requests", "content_size"])
+            .select("ip", "visit_start", "visit_end", "requests", F.col("content_size").alias("bytes")))
+
+
+WEBLOG_VISITS_SQL = PARSED_LOGS_CTE + """
+, r AS (SELECT ip, event_time AS t, content_size, LAG(event_time) OVER (PARTITION BY ip ORDER BY event_time) AS before
+        FROM parsed WHERE ip <> '' AND event_time IS NOT NULL),
+visits AS (SELECT *, SUM(CASE WHEN before IS NULL OR t - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+             OVER (PARTITION BY ip ORDER BY t RANGE UNBOUNDED PRECEDING) AS visit FROM r)
+SELECT ip, MIN(t) AS visit_start, MAX(t) AS visit_end, COUNT(*) AS requests, CAST(SUM(content_size) AS BIGINT) AS bytes
+FROM visits GROUP BY ip, visit
+"""

@@ -90,6 +90,14 @@ CASES = [
     (U.latest_events_per_user, U.LATEST_EVENTS_SQL),
     (U.cluster_by_two_columns, U.SAME_EVENTS_SQL),
     (S.run_load_batch, S.RUN_LOAD_BATCH_SQL),
+    (U.daily_purchase_funnel, U.DAILY_PURCHASE_FUNNEL_SQL),
+    (E.global_view_departments, E.GLOBAL_VIEW_DEPARTMENTS_SQL),
+    (E.monthly_payroll, E.MONTHLY_PAYROLL_SQL),
+    (S.load_all_batches, S.LOAD_ALL_BATCHES_SQL),
+    (S.register_load_batch, S.REGISTER_LOAD_BATCH_SQL),
+    (S.order_version_history, S.ORDER_VERSION_HISTORY_SQL),
+    (PR.lending_by_country_sector, PR.LENDING_BY_COUNTRY_SECTOR_SQL),
+    (W.weblog_visits, W.WEBLOG_VISITS_SQL),
 ]
 
 
