@@ -114,7 +114,9 @@ def test_job_matches_sql(spark, request, which, job, sql):
 ZONE_SENSITIVE = [(E.scd2_merge_employees, E.SCD2_MERGE_SQL), (E.snapshot_as_of_employees, E.SNAPSHOT_SQL),
                   (S.order_time_fields, S.ORDER_TIME_FIELDS_SQL), (S.run_load_batch, S.RUN_LOAD_BATCH_SQL),
                   (I.birth_timestamp, I.BIRTH_TIMESTAMP_SQL), (W.weblog_status_by_hour, W.WEBLOG_STATUS_BY_HOUR_SQL),
-                  (U.brand_summary_shared_scan, U.BRAND_SUMMARY_SQL), (S.extract_since_mark, S.EXTRACT_SINCE_SQL)]
+                  (U.brand_summary_shared_scan, U.BRAND_SUMMARY_SQL), (S.extract_since_mark, S.EXTRACT_SINCE_SQL),
+                  (E.monthly_payroll, E.MONTHLY_PAYROLL_SQL), (U.daily_purchase_funnel, U.DAILY_PURCHASE_FUNNEL_SQL),
+                  (S.order_version_history, S.ORDER_VERSION_HISTORY_SQL), (W.weblog_visits, W.WEBLOG_VISITS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", ZONE_SENSITIVE, ids=[c[0].__name__ for c in ZONE_SENSITIVE])
