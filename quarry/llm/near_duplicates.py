@@ -9,8 +9,8 @@ not with its product with the size of the document.
 Signatures are joined by bands.  In every bucket of a band, documents are compared with the bucket's hub: the
 document that meets the most others over all bands, which lies in the middle of its group.  So a group of n
 copies costs in the order of n comparisons, not n squared.  Documents at a group's edge can be unlike its hub
-and yet like each other.  Where a bucket still holds several classes, its documents meet a second time, in the
-smaller buckets that two bands form together, each with a hub of its own.
+and yet like each other.  Where a bucket then still holds several classes, all its documents of different classes
+are compared, in blocks of bounded size.  So every two documents that share a bucket are compared or linked by others.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from quarry.workspace import checkpoint_root, table_path
 
 BANDS, BAND_ROWS = 24, 5
 SIMILARITY = 0.8
-#: In the second meeting each band is paired with this many of the bands after it.
-PAIRED_BANDS = 6
+#: Most documents of a block, most shingles they have together, and how many different shingles are counted at a time.
+BLOCK_DOCS, BLOCK_SHINGLES, COUNTED = 256, 1 << 22, 4096
 
 
 @cache
@@ -88,21 +88,28 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 
 def document_signatures(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """Rows id, content (fingerprint of the shingle set) and bands, for documents with an id and a word."""
+    """Rows id, content (fingerprint of the shingle set), size (of the set) and bands, for documents with an id and a word."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, contents, bands = [], [], []
+            ids, contents, sizes, bands = [], [], [], []
             for k, t in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = shingles(t.as_py(), width)
                 if len(found):
                     ids.append(k)
                     contents.append(int(mix(found).sum()) - 2**63)
+                    sizes.append(len(found))
                     bands.append(band_keys(dart_signature(found)).view(np.int64))
             yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "content": pa.array(contents, pa.int64()),
-                                              "bands": pa.array(bands, pa.list_(pa.int64()))})
+                                              "size": pa.array(sizes, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(sign, "id bigint, content bigint, bands array<bigint>")
+    return rows.mapInArrow(sign, "id bigint, content bigint, size bigint, bands array<bigint>")
+
+
+def _texts(docs: DataFrame, ids: DataFrame, key: str, text: str) -> DataFrame:
+    """One text (columns id and text) for each of ``ids``."""
+    return (docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(ids.distinct(), "id", "left_semi")
+            .groupBy("id").agg(F.min("text").alias("text")).checkpoint())
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int, similarity: float) -> DataFrame:
@@ -116,40 +123,89 @@ def _similar(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int,
                 keep.append(both >= similarity * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = (docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(needed, "id", "left_semi")
-             .groupBy("id").agg(F.min("text").alias("text")).checkpoint())
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), key, text)
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .mapInArrow(verify, "a bigint, b bigint"))
 
 
-def _hub_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs a < b of each document (columns id and bands) with the hubs of its buckets."""
-    placed = distinct.select("id", F.explode("bands").alias("bucket"))
+def _bucket_members(distinct: DataFrame) -> DataFrame:
+    """Rows bucket, id, size and hub: the documents of every bucket, each with the bucket's hub but for the hub itself."""
+    placed = distinct.select("id", "size", F.explode("bands").alias("bucket"))
     met = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = placed.join(met, "bucket").checkpoint()
     reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
-    ranked = members.join(reach, "id").select("bucket", "id", "reach")
+    ranked = members.join(reach, "id").select("bucket", "id", "size", "reach")
     hubs = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "id")).alias("hub"))
-    return (ranked.join(hubs, "bucket").where("id != hub.id")
-            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct().checkpoint())
+    return ranked.join(hubs, "bucket").where("id != hub.id").select("bucket", "id", "size", F.col("hub.id").alias("hub")).checkpoint()
 
 
-def _second_pairs(distinct: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs a < b of different classes that share two bands, for documents whose buckets hold several classes."""
-    def mixed(placed: DataFrame) -> DataFrame:
-        several = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        return placed.join(several.select("bucket"), "bucket").select("id", "class", "bucket")
+def _open_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows block, id and class: blocks in which all ``members`` of one bucket and different classes meet.
 
-    known = distinct.join(classes, "id", "left").select("id", "bands", F.coalesce("component", "id").alias("class")).checkpoint()
-    open_ids = mixed(known.select("id", "class", F.explode("bands").alias("bucket"))).select("id").distinct()
-    two_bands = F.expr(f"""flatten(transform(bands, (band, i) -> transform(
-        sequence(1, {PAIRED_BANDS}), step -> xxhash64(band, bands[(i + step) % {BANDS}]))))""")
-    placed = mixed(known.join(open_ids, "id", "left_semi").select("id", "class", F.explode(two_bands).alias("bucket"))).checkpoint()
-    # Any member may be the hub here, so that a document meets many different ones.
-    hubs = placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "bucket").alias("mark"), "id", "class")).alias("hub"))
-    return (placed.join(hubs, "bucket").where("class != hub.class")
-            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct().checkpoint())
+    The members of a bucket's largest class need not meet each other.  They and the rest are dealt over parts of half
+    a block; each part of the rest meets every other part.  Buckets with the same members count once.
+    """
+    known = members.join(classes, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("class"))
+    known = known.checkpoint()
+    mark = F.sum(F.xxhash64("id").cast("decimal(20, 0)"))
+    several = (known.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.max("size").alias("size"), mark.alias("mark"))
+               .groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("main"),
+                                      F.max("size").alias("size"), F.sum("mark").alias("mark"))
+               .where("main.n < n").groupBy("n", "mark").agg(F.min(F.struct("bucket", "main", "size")).alias("one")))
+    half = F.expr(f"greatest(1, least({BLOCK_DOCS}, {BLOCK_SHINGLES} div one.size) div 2)")
+    parts = (several.withColumn("half", half)
+             .select("one.bucket", F.col("one.main.class").alias("main"), F.expr("(n - one.main.n + half - 1) div half").alias("rest_parts"),
+                     F.expr("(one.main.n + half - 1) div half").alias("main_parts")))
+    part = F.expr("if(class = main, rest_parts + pmod(xxhash64(id), main_parts), pmod(xxhash64(id), rest_parts))")
+    others = F.expr("sequence(0L, if(class = main, rest_parts, rest_parts + main_parts) - 1)")
+    return (known.join(parts, "bucket").withColumn("part", part).withColumn("other", F.explode(others)).where("part != other")
+            .select(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "id", "class"))
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets have in common (the diagonal is not filled)."""
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    shared = n > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), COUNTED):
+        low, high = np.searchsorted(column, [start, start + COUNTED])
+        has = np.zeros((len(sets), min(COUNTED, int(shared.sum()) - start)), np.float32)
+        has[row[low:high], column[low:high] - start] = 1
+        both += has @ has.T
+    return both
+
+
+def block_links(classes: np.ndarray, texts: list[str], width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the classes of similar texts: enough to connect what is similar, one for each text at most."""
+    sets = [shingles(t, width) for t in texts]
+    size = np.array([len(x) for x in sets])
+    # Sets whose sizes differ too much cannot be similar.
+    may = (classes[:, None] != classes) & (np.minimum(size[:, None], size) >= similarity * np.maximum(size[:, None], size))
+    rows = np.flatnonzero(may.any(axis=1))
+    if not len(rows):
+        return classes[:0], classes[:0]
+    classes, size, both = classes[rows], size[rows], shared_counts([sets[i] for i in rows])
+    like = may[np.ix_(rows, rows)] & (both >= similarity * (size[:, None] + size - both))
+    np.fill_diagonal(like, True)
+    first, before = np.arange(len(rows)), None
+    while before is None or (first != before).any():
+        first, before = np.where(like, first, len(rows)).min(axis=1), first
+    linked = classes != classes[first]
+    return classes[linked], classes[first][linked]
+
+
+def _open_links(blocks: DataFrame, docs: DataFrame, key: str, text: str, width: int, similarity: float) -> DataFrame:
+    """Links a and b between the classes of similar documents that meet in a block."""
+    def link(block: pa.Table) -> pa.Table:
+        a, b = block_links(block.column("class").to_numpy(), block.column("text").to_pylist(), width, similarity)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return (blocks.join(_texts(docs, blocks.select("id"), key, text), "id").select("block", "class", "text")
+            .groupBy("block").applyInArrow(link, "a bigint, b bigint"))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
@@ -163,11 +219,13 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     checkpoint_root(docs.sparkSession)
     signed = document_signatures(docs, key, text, width).checkpoint()
     # Copies share all bands: one of them stands for the rest.
-    distinct = signed.groupBy("content").agg(F.min("id").alias("id"), F.min("bands").alias("bands"))
-    near = _similar(_hub_pairs(distinct), docs, key, text, width, similarity)
+    distinct = signed.groupBy("content").agg(F.min("id").alias("id"), F.min("size").alias("size"), F.min("bands").alias("bands"))
+    members = _bucket_members(distinct)
+    pairs = members.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().checkpoint()
+    near = _similar(pairs, docs, key, text, width, similarity)
     copies = signed.join(distinct.select("content", F.col("id").alias("first")), "content").where("id != first")
     classes = connected_components(near.union(copies.select("first", "id")))
-    more = _similar(_second_pairs(distinct, classes), docs, key, text, width, similarity)
+    more = _open_links(_open_blocks(members, classes).checkpoint(), docs, key, text, width, similarity)
     # Links between classes; what is connected already is given by one link each.
     classes = connected_components(classes.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     ids = docs.where(F.col(key).isNotNull()).select(key).distinct()

@@ -146,6 +146,16 @@ def test_edges_of_a_group_of_near_copies_are_linked(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_pairs_in_a_large_template_family_are_linked(spark, monkeypatch):
+    """1,200 texts on one template are at 0.7 to each other; each has one partner at 0.83, with which it shares more words."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 64)
+    template = [f"t{i}" for i in range(144)]
+    texts = [" ".join(template + [f"p{i // 2}x{k}" for k in range(14)] + [f"o{i}x{k}" for k in range(16)]) for i in range(1200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    assert got == {i: i - i % 2 for i in range(1200)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (500, 500)]
     got = {r.id: r.component for r in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
