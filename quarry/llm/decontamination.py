@@ -103,9 +103,10 @@ class PassageIndex:
             if (exact := stretch.find(pattern)) >= 0:
                 found = 0, exact + len(pattern)
             else:
-                found = fewest_edits(pattern, stretch.ljust(len(pattern), b"\0"), edits)
+                # At the document's end the stretch keeps the band's width, so that every diagonal stays in it.
+                found = fewest_edits(pattern, stretch.ljust(len(pattern) + 2 * step + 2 * edits, b"\0"), edits)
             if found and (item not in best or found[0] < best[item]["edits"]):
-                end = start + found[1]
+                end = min(len(data), start + found[1])
                 best[item] = {"item_id": item, "start": max(0, end - len(pattern)), "end": end, "edits": found[0]}
         return list(best.values())
 

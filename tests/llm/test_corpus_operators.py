@@ -188,6 +188,14 @@ def test_passages_are_found_with_edits_only_where_they_are(spark, docs):
     assert found.pop(2000) == [(1, 0)] and found.pop(2001)[0][0] == 1 and not any(found.values())
 
 
+@pytest.mark.parametrize("at", [20, 50, 80])
+def test_passage_with_a_deleted_letter_ends_a_document(at):
+    passage = prose(40, 1234)[:100].strip()
+    text = f"{prose(50, 70)} {passage[:at]}{passage[at + 1:]}"
+    found = decontamination.PassageIndex([(1, passage)]).find(text)
+    assert [(f["item_id"], f["edits"]) for f in found] == [(1, 1)] and found[0]["end"] <= len(words.words_of(text))
+
+
 def test_edits_of_a_banded_alignment():
     assert decontamination.fewest_edits(b"abcdef", b"xxabcdefxx", 1) == (0, 8)
     assert decontamination.fewest_edits(b"abcdef", b"xabxdefxxx", 1) == (1, 7)
