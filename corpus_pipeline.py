@@ -14,6 +14,8 @@ from quarry.workspace import new_run_dir, table_path
 
 #: The part of a text's letter sequences that its language must know; clean text has over nine tenths.
 LEAST_LANGUAGE = 0.5
+#: Where a row lies in the Parquet files it is read from.
+FILE_ORDER = ("_metadata.file_name", "_metadata.row_index")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,13 +37,18 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: s
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mix sources by tempered weights: documents of small sources occur again in later epochs."""
-    return mix_sources(docs, tempered_weights(docs)).select(*docs.columns)
+    """Mix sources by tempered weights: documents of small sources occur again in later epochs.
+
+    Rows come in the order of the mix, so that files written from them hold it, one file after another.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mix = mix_sources(docs, tempered_weights(docs))
+    return mix.repartitionByRange(parts, "position").sortWithinPartitions("position").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write all texts as token ids and list where each document lies in the files."""
-    return token_ids_of(spark, docs)
+    """Write all texts as token ids, in the order of the files that ``docs`` is read from, and list where each document lies."""
+    return token_ids_of(spark, docs, order=FILE_ORDER)
 
 
 STAGES = [

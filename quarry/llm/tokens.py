@@ -14,7 +14,7 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -132,10 +132,12 @@ def _encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
-def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
-    """Encode every text whole, append ``end_id`` to each, and write the ids in ascending order of ``key``.
+def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text",
+                    order: Sequence[str] = ()) -> None:
+    """Encode every text whole, append ``end_id`` to each, and write the ids in ascending order of ``order``.
 
-    Null texts count as empty.  Null keys come first; rows with one key are ordered by their texts' hashes.
+    Without ``order`` they follow ``key``: null keys come first, and rows with one key are ordered by their texts'
+    hashes.  Null texts count as empty.
     The tokenizer must encode words by themselves (see WordEncoder; a sample sentence is checked).  An empty
     table gives no segments.
     """
@@ -169,9 +171,10 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
             yield segment()
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    mark = F.xxhash64("text")
-    (rows.repartitionByRange(parts, "key", mark).sortWithinPartitions("key", mark)
+    by = [F.col(c) for c in order] or [F.col(key).cast("long"), F.xxhash64(text)]
+    places = [f"place_{i}" for i in range(len(by))]
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), *(c.alias(p) for c, p in zip(by, places)))
+    (rows.repartitionByRange(parts, *places).sortWithinPartitions(*places).select("key", "text")
      .mapInArrow(encode, SEGMENT).write.parquet(path))
 
 
@@ -208,8 +211,8 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return token_ids_of(spark, spark.read.parquet(table_path(data_dir, "documents")), tokenizer_dir)
 
 
-def token_ids_of(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``tokenized_documents`` for any table with the columns doc_id and text."""
+def token_ids_of(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None, order: Sequence[str] = ()) -> DataFrame:
+    """``tokenized_documents`` for any table with the columns doc_id and text, in ascending order of ``order`` if given."""
     path = new_run_dir(spark, "tokens")
-    write_token_ids(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    write_token_ids(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, order=order)
     return read_token_documents(spark, path).withColumnRenamed("key", "doc_id")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import (components, decontamination, embeddings, languages, licenses, mixing, near_duplicates,
                         quality, sharding, tokens, words)
 
@@ -219,6 +220,14 @@ def test_token_documents_equal_the_tokenizer(spark, docs):
         start += len(ids)
 
 
+def test_token_ids_follow_the_source_mix(spark, tmp_path):
+    rows = spark.createDataFrame([(i, f"text {i}", "a" if i < 700 else "b") for i in range(900)], "doc_id bigint, text string, source string")
+    mix = mixing.mix_sources(rows, mixing.tempered_weights(rows)).orderBy("position").collect()
+    corpus_pipeline.mixed_sources(spark, rows, "").write.parquet(f"{tmp_path}/mix")
+    got = corpus_pipeline.token_ids(spark, spark.read.parquet(f"{tmp_path}/mix"), "").orderBy("start").collect()
+    assert [r.doc_id for r in got] == [r.doc_id for r in mix]
+
+
 def test_license_notices_with_errors(spark):
     # Made-up notices, some with spelling errors.
     texts = ["Under the MIT License.", "the GNU Generel Public Licence", "cc by cc by", "an apache-license", "mitlicense", "", None]
