@@ -19,10 +19,14 @@ FILE_ORDER = ("_metadata.file_name", "_metadata.row_index")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents written in one of the languages that ``lang`` names; null and wordless texts go."""
+    """Keep documents written in one of the languages that ``lang`` names; null and wordless texts go.
+
+    A text with a single letter is too short to tell its language and stays.
+    """
     names = docs.columns
     found = identify_languages(docs, learn_languages(docs))
-    return found.where((F.col("lang_pred") != "und") & (F.col("lang_score") >= LEAST_LANGUAGE)).select(*names)
+    one_letter = F.length(F.regexp_replace("text", r"\P{L}+", "")) == 1
+    return found.where((F.col("lang_pred") != "und") & ((F.col("lang_score") >= LEAST_LANGUAGE) | one_letter)).select(*names)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -78,6 +78,12 @@ def test_language_of_held_out_text(spark):
     assert model.predict("x")[0] in "pqr" and languages.LanguageFilter({}).predict("abc") == ("und", 0.0)
 
 
+def test_texts_with_one_letter_pass_the_language_stage(spark):
+    rows = [(i, prose(60, i), "x") for i in range(40)] + [(100, "A.", "x"), (101, "12 ?!", "x"), (102, None, "x"), (103, "жщ цю", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(40), 100]
+
+
 def test_quality_of_held_out_text(spark):
     rows = spark.createDataFrame([(i, prose(80, i) if i % 3 else prose(80, i).upper().replace(" ", "!! "), int(i % 3 > 0)) for i in range(600)],
                                  "doc_id bigint, text string, quality int")
