@@ -30,7 +30,7 @@ from quarry.workspace import new_run_dir, table_path
 SEGMENT_TOKENS = 1 << 20
 RANK_BYTES = 64
 CACHED_WORDS = 300_000
-ENCODED_ROWS = 256
+ENCODED_ROWS = 1024
 LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "\u00aa\u00b5\u00ba")
 PLAIN = re.compile(f"[{LETTERS}]+")
 TAILS = ".,;:!?"
@@ -105,14 +105,14 @@ class WordEncoder:
 
     def _add(self, new: set[str]) -> None:
         stem_of = {w: stem for w in new if PLAIN.fullmatch(stem := w.rstrip(TAILS))}
-        stems = list(set(stem_of.values()) - self.words.keys())
+        stems = [w for w in set(stem_of.values()) if w not in self.words]
         if stems:
             pieces = [[w.translate(self.letters) for w in stems[i:i + 1000]] for i in range(0, len(stems), 1000)]
             ids = np.concatenate([np.array(e.ids, "<u4") for e in self.merges.encode_batch_fast(pieces, is_pretokenized=True, add_special_tokens=False)])
             data, ends = ids.tobytes(), ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
             self.words.update(zip(stems, (data[a:b] for a, b in zip([0, *ends], ends))))
         tailed = [w for w, stem in stem_of.items() if w != stem]
-        others = list((new - stem_of.keys() | {w[len(stem_of[w]):] for w in tailed}) - self.words.keys())
+        others = [w for w in new - stem_of.keys() | {w[len(stem_of[w]):] for w in tailed} if w not in self.words]
         if others:
             self.words.update(zip(others, (np.array(e.ids, "<u4").tobytes() for e in self.whole.encode_batch_fast(others, add_special_tokens=False))))
         for w in tailed:
@@ -123,7 +123,7 @@ class WordEncoder:
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         texts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self._add(set().union(*texts) - self.words.keys())
+        self._add({w for w in set().union(*texts) if w not in self.words})
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in texts]
 
 
