@@ -36,9 +36,12 @@ def sanitize_names(df: DataFrame, lower: bool = False) -> DataFrame:
 
 
 def fill_nulls(df: DataFrame, value: int = 0) -> DataFrame:
-    """Replace nulls in numeric columns (integer, floating, decimal) with ``value``; others keep their nulls."""
-    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    return df.na.fill(value, subset=numeric) if numeric else df
+    """Replace nulls in numeric columns (integer, floating, decimal) with ``value``; others keep their nulls.
+
+    NaN is a value and stays.
+    """
+    return df.withColumns({f.name: F.coalesce(F.col(f"`{f.name}`"), F.lit(value).cast(f.dataType))
+                           for f in df.schema.fields if isinstance(f.dataType, NumericType)})
 
 
 def conditional_discount(price: ColumnOrName, threshold: float = 25, factor: float = 0.9) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from quarry.functions.columns import extract_group, map_codes
 from quarry.functions.dates import as_timestamp_literal, utc_date
 from quarry.operators.aggregates import label_extremes, top_with_ties
+from quarry.operators.asof import days_of, join_as_of
 from quarry.operators.changes import (changed_rows, delete_where, latest_per_key, new_keys, scd1_merge,
                                       scd2_merge_history, scd2_merge_keep, snapshot_as_of, split_null_keys)
 from quarry.operators.joins import sort_merge_join
@@ -22,6 +23,7 @@ from quarry.operators.windows import global_ranks, top_n_per_key
 from quarry.plans.common import new_run, read_table
 from quarry.sources.catalog import copy_table, global_view, rewrite_table, sql_function
 from quarry.sources.messages import encode_records, publish
+from quarry.sources.parts import KEY_RANGE, merge_by_range
 
 BUSINESS = ("name", "salary", "designation", "city")
 """Tracked business columns of an employee besides the key."""
@@ -39,6 +41,9 @@ LOCATION_CODE_PATTERN = r"DIV-(\w+)_\d+"
 
 DEFAULT_RUN_TIME = "2025-05-01 00:00:00"
 
+EMPLOYEES_PER_RANGE = 1_000_000
+"""Employee ids in each range that a merge rewrites as a whole."""
+
 FEED_SCHEMA = StructType([
     StructField("employee_id", LongType()), StructField("name", StringType()), StructField("salary", LongType()),
     StructField("designation", StringType()), StructField("city", StringType()), StructField("dept_id", LongType()),
@@ -367,8 +372,9 @@ def scd1_merge_employees(spark: SparkSession, data_dir: str) -> DataFrame:
                              [F.col("start_date").desc(), F.col("end_date").desc()])
     rewrite_table(spark, target, current.select("employee_id", *BUSINESS), run.root)
     source = _merge_source(spark, run, data_dir).select("employee_id", *BUSINESS)
-    rewrite_table(spark, target, scd1_merge(spark.table(target), source, ["employee_id"]), run.root)
-    return spark.table(target)
+    merge_by_range(spark, target, source, "employee_id", EMPLOYEES_PER_RANGE,
+                   lambda stored, rows: scd1_merge(stored, rows, ["employee_id"]), run.root)
+    return spark.table(target).drop(KEY_RANGE)
 
 
 def scd2_merge_employees(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME,
@@ -377,10 +383,9 @@ def scd2_merge_employees(spark: SparkSession, data_dir: str, run_time: str = DEF
     run = new_run(spark, "scd2")
     name = run.attach(data_dir, "employee_history")
     source = _merge_source(spark, run, data_dir)
-    merged = scd2_merge_keep(spark.table(name), source, "employee_id", list(BUSINESS),
-                             as_timestamp_literal(run_time), keep=keep)
-    rewrite_table(spark, name, merged.select(*VERSION_COLUMNS), run.root)
-    return spark.table(name)
+    merge_by_range(spark, name, source, "employee_id", EMPLOYEES_PER_RANGE, lambda stored, rows: scd2_merge_keep(
+        stored, rows, "employee_id", list(BUSINESS), as_timestamp_literal(run_time), keep=keep).select(*VERSION_COLUMNS), run.root)
+    return spark.table(name).drop(KEY_RANGE)
 
 
 def scd2_full_history_employees(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
@@ -388,10 +393,9 @@ def scd2_full_history_employees(spark: SparkSession, data_dir: str, run_time: st
     run = new_run(spark, "scd2h")
     name = run.attach(data_dir, "employee_history")
     source = _merge_source(spark, run, data_dir)
-    merged = scd2_merge_history(spark.table(name), source, "employee_id", list(BUSINESS),
-                                as_timestamp_literal(run_time))
-    rewrite_table(spark, name, merged.select(*VERSION_COLUMNS), run.root)
-    return spark.table(name)
+    merge_by_range(spark, name, source, "employee_id", EMPLOYEES_PER_RANGE, lambda stored, rows: scd2_merge_history(
+        stored, rows, "employee_id", list(BUSINESS), as_timestamp_literal(run_time)).select(*VERSION_COLUMNS), run.root)
+    return spark.table(name).drop(KEY_RANGE)
 
 
 def delete_where_employees(spark: SparkSession, data_dir: str, city: str = "Kelmarsh") -> DataFrame:
@@ -419,6 +423,30 @@ WHERE start_date <= TIMESTAMPTZ '2024-07-01 00:00:00+00' AND TIMESTAMPTZ '2024-0
 """
 
 
+def feed_with_valid_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee feed row with the stored version that was valid at its ``feed_time``.
+
+    Columns: those of the feed, and valid_salary, valid_designation, valid_city and valid_from, which are null where
+    no version was valid.  Of versions that overlap, the one that started last counts, then the greater end, salary,
+    designation and city (null least).
+    """
+    versions = history(spark, data_dir).select("employee_id", *[F.col(c).alias(f"valid_{c}") for c in ("salary", "designation", "city")],
+                                               F.col("start_date").alias("valid_from"), "end_date")
+    found = join_as_of(feed(spark, data_dir), versions, ["employee_id"], "feed_time", "valid_from", days_of,
+                       prefer=["end_date", "valid_salary", "valid_designation", "valid_city"])
+    valid = F.col("feed_time") < F.col("end_date")
+    return found.withColumns({c: F.when(valid, F.col(c)) for c in found.columns if c.startswith("valid_")}).drop("end_date")
+
+
+FEED_WITH_VALID_VERSIONS_SQL = """
+SELECT f.*, CASE WHEN ok THEN v.salary END AS valid_salary, CASE WHEN ok THEN v.designation END AS valid_designation,
+       CASE WHEN ok THEN v.city END AS valid_city, CASE WHEN ok THEN v.start_date END AS valid_from
+FROM employee_feed f LEFT JOIN LATERAL (
+  SELECT *, f.feed_time < end_date AS ok FROM employee_history h WHERE h.employee_id = f.employee_id AND start_date <= f.feed_time
+  ORDER BY start_date DESC, end_date DESC, salary DESC NULLS LAST, designation DESC NULLS LAST, city DESC NULLS LAST LIMIT 1) v ON true
+"""
+
+
 def table_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back the dimension up into a copy table, then restore the dimension from the copy.
 

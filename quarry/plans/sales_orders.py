@@ -11,8 +11,10 @@ from pyspark.sql.window import Window
 from quarry.functions.columns import clamp_min, net_price, row_hash32
 from quarry.functions.dates import add_days, days_between, epoch_seconds, utc_date, utc_wall_clock
 from quarry.operators.aggregates import high_water_mark as _hwm
-from quarry.operators.changes import open_end
-from quarry.operators.loads import extract_since, parse_mark, replicate_tables as _replicate, run_all_batches, run_batch
+from quarry.operators.asof import days_of, join_as_of
+from quarry.operators.changes import latest_per_key, open_end
+from quarry.operators.loads import (extract_since, newest_first, parse_mark, replicate_tables as _replicate, run_all_batches,
+                                    run_batch)
 from quarry.plans.common import Run, new_run, read_table
 from quarry.sources.catalog import create_table, insert_values, save_table
 from quarry.workspace import table_path
@@ -287,3 +289,38 @@ SELECT l_orderkey, COUNT(*) AS lines,
        CAST(SUM(CASE WHEN p - p * d < 0 THEN 0 ELSE ROUND(p - p * d, 0) END) AS BIGINT) AS amount_due
 FROM n GROUP BY l_orderkey
 """
+
+
+CURRENT_TIES = ("order_value", "customer_id", "tax_amt", "freight", "order_date")
+"""Which version of an order counts when several have the latest ``modified_date``: the greater values."""
+
+
+def current_orders(feed: DataFrame) -> DataFrame:
+    """The newest version of every order in a change feed."""
+    return latest_per_key(feed, ["sales_order_id"], newest_first("modified_date", CURRENT_TIES))
+
+
+def last_event_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the last thing its customer viewed, carted or bought in the shop before placing it.
+
+    Columns: sales_order_id, customer_id, order_date, order_value, event_time, event_type, product_id, brand.
+    """
+    ordered = current_orders(orders(spark, data_dir)).select("sales_order_id", "customer_id", "order_date", "order_value")
+    events = read_table(spark, data_dir, "purchase_events").select(
+        F.col("user_id").alias("customer_id"), "event_time", "event_type", "product_id", "brand")
+    return join_as_of(ordered, events, ["customer_id"], "order_date", "event_time", days_of, prefer=["product_id", "event_type", "brand"])
+
+
+CURRENT_ORDERS_SQL = """
+SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY sales_order_id ORDER BY modified_date DESC NULLS LAST,
+  order_value DESC NULLS LAST, customer_id DESC NULLS LAST, tax_amt DESC NULLS LAST, freight DESC NULLS LAST, order_date DESC) AS rn
+  FROM {feed}) WHERE rn = 1
+"""
+
+LAST_EVENT_BEFORE_ORDER_SQL = f"""
+SELECT sales_order_id, customer_id, order_date, order_value, event_time, event_type, product_id, brand FROM (
+  SELECT o.*, e.event_time, e.event_type, e.product_id, e.brand, ROW_NUMBER() OVER (PARTITION BY o.sales_order_id
+    ORDER BY e.event_time DESC NULLS LAST, e.product_id DESC, e.event_type DESC, e.brand DESC NULLS LAST) AS n
+  FROM ({CURRENT_ORDERS_SQL.format(feed="sales_order_feed")}) o
+  LEFT JOIN purchase_events e ON e.user_id = o.customer_id AND e.event_time <= o.order_date) WHERE n = 1
+"""

@@ -52,6 +52,8 @@ CASES = [
     (S.order_time_fields, S.ORDER_TIME_FIELDS_SQL),
     (S.full_load_sales_orders, S.FULL_LOAD_SQL),
     (S.replicate_tables, S.REPLICATE_SQL),
+    (S.last_event_before_order, S.LAST_EVENT_BEFORE_ORDER_SQL),
+    (E.feed_with_valid_versions, E.FEED_WITH_VALID_VERSIONS_SQL),
     (I.mask_identity_records, I.MASK_IDENTITY_SQL),
     (I.age_band_identity, I.AGE_BAND_SQL),
     (I.redact_email_by_domain, I.REDACT_SQL),
