@@ -51,11 +51,17 @@ def _as_stream_path(path: str) -> str:
     return path
 
 
-def file_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay a topic kept as Parquet files (a folder, a glob or one file) as a stream of messages."""
+def file_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int = 4 << 30) -> DataFrame:
+    """Replay a topic kept as Parquet files (a folder, a glob or one file) as a stream of messages.
+
+    A micro-batch takes files of up to ``max_bytes_per_trigger`` together, or the given number of files.
+    """
     r = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        r = r.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return r.parquet(_as_stream_path(path))
 
 
