@@ -21,7 +21,7 @@ from quarry.operators.joins import sort_merge_join
 from quarry.operators.upkeep import append_evolving, enforce_schema
 from quarry.operators.windows import global_ranks, top_n_per_key
 from quarry.plans.common import new_run, read_table
-from quarry.sources.catalog import copy_table, global_view, rewrite_table, sql_function
+from quarry.sources.catalog import copy_table, global_view, rewrite_table, save_in_buckets, sql_function
 from quarry.sources.messages import encode_records, publish
 from quarry.sources.parts import KEY_RANGE, merge_by_range
 
@@ -218,6 +218,16 @@ FROM employee_feed f JOIN employee_history h ON f.employee_id = h.employee_id WH
 """
 
 
+def salary_changes_in_buckets(spark: SparkSession, data_dir: str, buckets: int = 32) -> DataFrame:
+    """``feed_salary_changes`` on tables kept in sorted buckets of employee_id, as a join that recurs is best served."""
+    run = new_run(spark, "buckets")
+    for name, rows in (("feed", feed(spark, data_dir).select("employee_id", "feed_time", F.col("salary").alias("new_salary"))),
+                       ("active", active(spark, data_dir).select("employee_id", F.col("salary").alias("old_salary")))):
+        save_in_buckets(rows, run.name(name), ["employee_id"], buckets, f"{run.root}/{name}")
+    return (sort_merge_join(spark.table(run.name("feed")), spark.table(run.name("active")), "employee_id")
+            .select("employee_id", "feed_time", "old_salary", "new_salary", (F.col("new_salary") - F.col("old_salary")).alias("delta")))
+
+
 # ---- strings, dates, masking -----------------------------------------------------------------------
 
 def location_code_city(spark: SparkSession, data_dir: str, codes: dict[str, str] | None = None) -> DataFrame:

@@ -47,6 +47,15 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", path: str | No
     w.saveAsTable(name)
 
 
+def save_in_buckets(df: DataFrame, name: str, keys: Sequence[str], buckets: int, path: str) -> None:
+    """Store a table in sorted buckets of its keys.
+
+    Tables with as many buckets of the same keys are joined and grouped on them without moving their rows.
+    """
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).mode("overwrite").format("parquet")
+     .option("path", path).saveAsTable(name))
+
+
 def write_version(name: str, df: DataFrame, root: str) -> str:
     """Write a new state of a table to its own folder ``{root}/{name}/v-<id>``; returns the folder."""
     path = f"{root.rstrip('/')}/{name.replace('.', '/')}/v-{uuid.uuid4().hex[:12]}"
