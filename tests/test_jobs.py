@@ -4,7 +4,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.loads import LoadConfigError, run_batch
+from quarry.operators.loads import LoadConfigError, run_all_batches, run_batch
 from quarry.plans import employees as E
 from quarry.plans import identity as I
 from quarry.plans import messages as M
@@ -13,6 +13,7 @@ from quarry.plans import purchases as U
 from quarry.plans import sales_orders as S
 from quarry.plans import weblogs as W
 from quarry.plans.common import new_run
+from quarry.sources.catalog import rewrite_table
 from quarry.sources.messages import MESSAGE_KEY
 from tests.bags import spark_bag
 
@@ -215,3 +216,12 @@ def test_full_load_of_source_without_change_column(spark, sf01):
     feed = spark.read.parquet(f"{sf01}/employee_feed.parquet")
     assert spark.table(silver).count() == feed.dropDuplicates().count()
     assert spark_bag(spark.table(control)) == before
+
+
+def test_batch_without_its_columns_fails_and_others_run(spark, sf01):
+    run, control = S.load_run(spark, sf01, "no_column")
+    rows = [(1, "employee_feed", "b1", "s1", "DeltaLoad_SCD1", "2025-01-01 00:00:00"), (2, "employee_feed", "b2", "s2", "FullLoad", None)]
+    rewrite_table(spark, control, spark.createDataFrame(rows, spark.table(control).schema), run.root)
+    report = run_all_batches(spark, control, "2025-05-02 00:00:00", run.name, run.root)
+    assert [r.status for r in report.orderBy("batch_id").collect()] == ["failed", "loaded"]
+    assert not spark.catalog.tableExists(run.name("b1"))

@@ -53,3 +53,9 @@ def test_profile_of_odd_columns(spark, tmp_path):
     got = {r[0]: tuple(r)[1:] for r in profile_csv(spark, f"{tmp_path}/csv").collect()}
     assert got == {"whole": ("bigint", 0, 2), "big": ("bigint", 1, 2), "part": ("double", 0, 2), "day": ("date", 1, 2),
                    "flag": ("string", 0, 2), "text": ("string", 0, 3), "none": ("string", 3, 0)}
+
+
+def test_profile_of_quoted_line_breaks_and_parts_of_times(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('note,clock,month,at\n"one\ntwo",12:30,2025-01,2025-01-01T10:00:00Z\n"x, y\n",07:15,2025-02,2025-01-02 11:00:00\n')
+    got = {r[0]: tuple(r)[1:] for r in profile_csv(spark, str(tmp_path)).collect()}
+    assert got == {"note": ("string", 0, 2), "clock": ("string", 0, 2), "month": ("string", 0, 2), "at": ("timestamp", 0, 2)}
