@@ -44,15 +44,19 @@ def letter_grams(text: str | None) -> Iterator[np.ndarray]:
 
 
 class LanguageFilter:
-    """A Bloom filter with two hashes whose slots are bit masks over at most 64 languages."""
+    """A Bloom filter with two hashes whose slots are bit masks over the languages, 64 to a mask."""
 
     def __init__(self, grams: dict[str, np.ndarray]):
         self.languages = sorted(grams)
-        self.slots = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.slots = [np.zeros(1 << SLOT_BITS, np.uint64) for _ in range(0, len(grams), 64)]
         for i, name in enumerate(self.languages):
             for at in self._slots(grams[name]):
-                self.slots[at] |= np.uint64(1 << i)
-        self.chance = np.array([np.mean((self.slots >> np.uint64(i)) & np.uint64(1)) ** 2 for i in range(len(grams))])
+                self.slots[i // 64][at] |= np.uint64(1 << i % 64)
+        self.chance = self._counts(self.slots) ** 2 / (1 << SLOT_BITS) ** 2
+
+    def _counts(self, masks: list[np.ndarray]) -> np.ndarray:
+        """How many masks hold each language."""
+        return np.array([np.count_nonzero(masks[i // 64] & np.uint64(1 << i % 64)) for i in range(len(self.languages))], float)
 
     @staticmethod
     def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +67,7 @@ class LanguageFilter:
         hits, total = np.zeros(len(self.languages)), 0
         for grams in letter_grams(text):
             first, second = self._slots(grams)
-            masks = self.slots[first] & self.slots[second]
-            hits += [np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(self.languages))]
+            hits += self._counts([s[first] & s[second] for s in self.slots])
             total += len(grams)
         if not total or not self.languages:
             return "und", 0.0
@@ -77,15 +80,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     rows_per_language: int = 1000, grams_per_language: int = 20_000) -> LanguageFilter:
     """A filter of each language's most frequent n-grams, from about ``rows_per_language`` of its rows.
 
-    Rows are picked by a hash of their key; null texts and languages are left out.  At most 64 languages are
-    learned, those with the most rows.
+    Rows are picked by a hash of their key; null texts and languages are left out.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"), F.pmod(F.xxhash64(key), F.lit(1 << 30)).alias("pick"))
-    rows = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(64).collect()}
-    picked = F.lit(False)
-    for name, n in rows.items():
-        picked |= (F.col("lang") == name) & (F.col("pick") < (1 << 30) * rows_per_language // n)
+    rows = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    limits = F.create_map(*[F.lit(x) for name, n in rows.items() for x in (name, (1 << 30) * rows_per_language // n)])
+    picked = F.col("pick") < limits[F.col("lang")] if rows else F.lit(False)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

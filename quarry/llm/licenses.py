@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +60,20 @@ class NoticeSearch:
     def find(self, words: bytes) -> Iterator[tuple[str, str, int, int, int]]:
         """(label, notice, start, end, errors) of each match, as byte offsets in ``words``."""
         for notice, label, errors, seeds, pattern in self.notices:
-            done = 0
+            done, known = 0, {}
             for at in sorted({m.start() - offset for seed, offset in seeds for m in re.finditer(re.escape(seed), words)}):
-                start, end = max(done, at - errors - 1), at + len(notice) + errors + 1
-                if match := pattern.search(words, max(0, start), min(end, len(words))):
-                    yield label, notice, match.start(), match.end(), sum(match.fuzzy_counts)
-                    done = match.end()
+                start, end = max(done, at - errors - 1, 0), min(at + len(notice) + errors + 1, len(words))
+                if end <= start:
+                    continue
+                # Long texts repeat themselves: equal stretches are verified once.  The letter before and after counts.
+                first = max(0, start - 1)
+                stretch = words[first:end + 1]
+                if (start - first, stretch) not in known:
+                    match = pattern.search(stretch, start - first, end - first)
+                    known[start - first, stretch] = match and (match.start(), match.end(), sum(match.fuzzy_counts))
+                if found := known[start - first, stretch]:
+                    done = first + found[1]
+                    yield label, notice, first + found[0], done, found[2]
 
 
 MATCHES = "array<struct<label: string, notice: string, first_word: bigint, end_word: bigint, errors: int>>"
@@ -86,22 +95,33 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
         spans = pa.list_(pa.struct([("label", pa.string()), ("notice", pa.string()), ("first_word", pa.int64()),
                                     ("end_word", pa.int64()), ("errors", pa.int32())]))
 
-        def span(words, label, notice, start, end, errors):
-            first = words.count(b" ", 0, start + 1) - 1
-            return {"label": label, "notice": notice, "first_word": first, "errors": errors,
-                    "end_word": first + words.count(b" ", start + 1, end) + 1}
+        def spans_of(words, found):
+            """Matches as a list column's value; ``found`` has their byte offsets, starting at the blank before a word."""
+            if not found:
+                return []
+            label, notice, start, end, errors = zip(*found)
+            blanks = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+            first = np.searchsorted(blanks, start)
+            order = np.argsort(first, kind="stable")
+            value = pa.StructArray.from_arrays([pa.array(label), pa.array(notice), pa.array(first, pa.int64()),
+                                                pa.array(np.searchsorted(blanks, end), pa.int64()), pa.array(errors, pa.int32())], fields=list(spans.value_type))
+            return value.take(pa.array(order))
+
+        def column(values):
+            offsets = np.append(0, np.cumsum([len(v) for v in values])).astype(np.int32)
+            full = [v for v in values if len(v)]
+            return pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays(full) if full else pa.array([], spans.value_type))
 
         for batch in batches:
             counts, places, found = [], [], []
             for value in batch.column(text):
                 words = words_of(value.as_py())
                 counts.append(words.count(b" ") - 1)
-                places.append(sorted((span(words, label, phrase, at, at + 1 + len(phrase), 0) for phrase, label in phrases.items()
-                                      for at in phrase_places(words, phrase)), key=lambda x: x["first_word"]))
-                found.append(sorted((span(words, label, notice, start - 1, end, errors)
-                                     for label, notice, start, end, errors in search.find(words)), key=lambda x: x["first_word"]))
+                places.append(spans_of(words, [(label, phrase, at, at + 1 + len(phrase), 0) for phrase, label in phrases.items()
+                                               for at in phrase_places(words, phrase)]))
+                found.append(spans_of(words, [(label, notice, start - 1, end, errors) for label, notice, start, end, errors in search.find(words)]))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(counts, pa.int64()), pa.array(places, spans), pa.array(found, spans)],
+                [*(batch.column(c) for c in kept), pa.array(counts, pa.int64()), column(places), column(found)],
                 names=[*kept, "n_words", "places", "notices"])
 
     return docs.mapInArrow(scan, schema)

@@ -20,9 +20,9 @@ from quarry.llm.languages import held_out
 from quarry.workspace import table_path
 
 PIECE = 1024
-STRETCH = 4096
 DICTIONARY_BYTES = 112_640
 CLEAR = 0.03
+UNFITTED_SLOPE = 3.0
 
 
 class CompressionScore:
@@ -66,14 +66,15 @@ def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int = 50
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", quality: str = "quality", key: str = "doc_id",
-                  rows_per_class: int = 3000) -> CompressionScore:
+                  rows_per_class: int = 3000, stretch: int = 4096) -> CompressionScore:
     """Learn from documents that ``labels`` (key and ``quality``) calls good (1) or bad (0).
 
     About ``rows_per_class`` of each are picked by a hash of the key, so few that every task gets their list.
 
     Two thirds of them give the dictionaries, the rest the curve.  The driver gets one stretch of at most
-    STRETCH characters from each dictionary row and one number from each other row.  With a class missing,
-    or too little text for a dictionary, all scores are one half.
+    ``stretch`` characters from each dictionary row and one number from each other row.  Where there is too little
+    text to train a dictionary, the text itself serves as one, and without rows for the curve a fixed one is used.
+    With a class missing, all scores are one half.
     """
     known = labels.where(F.col(quality).isin(0, 1)).select(
         F.col(key).alias("id"), F.col(quality).cast("int").alias("y"), F.pmod(F.xxhash64(key, F.lit("pick")), F.lit(1 << 30)).alias("pick"))
@@ -84,14 +85,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", qualit
     limit = F.when(F.col("y") == 1, cut[1]).otherwise(cut[0])
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
     picked = texts.join(F.broadcast(known.where(F.col("pick") < limit)), "id")
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - STRETCH, F.lit(1))) + 1
-    stretches = picked.where(F.col("pick") < limit * (2 / 3)).select("y", F.col("text").substr(start.cast("int"), F.lit(STRETCH)).alias("t")).collect()
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - stretch, F.lit(1))) + 1
+    stretches = picked.where(F.col("pick") < limit * (2 / 3)).select("y", F.col("text").substr(start.cast("int"), F.lit(stretch)).alias("t")).collect()
     samples = [[r.t.encode() for r in stretches if r.y == y] for y in (1, 0)]
     size = min(DICTIONARY_BYTES, min(sum(map(len, s)) for s in samples) // 8)
+    if not all(map(any, samples)):
+        return CompressionScore(b"", b"", (0.0, 0.0))
     try:
         good, bad = (zstandard.train_dictionary(size, s).as_bytes() for s in samples)
     except zstandard.ZstdError:
-        return CompressionScore(b"", b"", (0.0, 0.0))
+        good, bad = (b"\n".join(s)[:DICTIONARY_BYTES] for s in samples)
     model = CompressionScore(good, bad)
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +105,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", qualit
     x, y = np.array([p.x for p in points]), np.array([p.y for p in points], float)
     # Both classes were picked in about equal numbers: weigh them as they occur.
     share = rows[1] / (rows[0] + rows[1])
-    return CompressionScore(good, bad, fit_curve(x, y, np.where(y == 1, share, 1 - share))) if len(x) else CompressionScore(b"", b"", (0.0, 0.0))
+    curve = fit_curve(x, y, np.where(y == 1, share, 1 - share)) if len(set(y)) == 2 else (float(np.log(share / (1 - share))), UNFITTED_SLOPE)
+    return CompressionScore(good, bad, curve)
 
 
 def score_quality(docs: DataFrame, model: CompressionScore, text: str = "text") -> DataFrame:
