@@ -15,25 +15,32 @@ from pyspark.sql.window import Window
 from quarry.workspace import table_path
 
 BLOCK_ROWS = 64
-PERIOD = 1000
+
+#: Turns of one period: enough to give the smallest source this many, within bounds for one task.
+LEAST_SHARE, SHORTEST, LONGEST = 20, 1000, 100_000
 
 #: Turns of one period, each as (lane, nth): the lane whose nth block of the period (from 0) takes the turn.
-#: ``due`` is the released block with the earliest deadline.
+#: ``due`` is the released block with the earliest deadline.  Turns are listed in groups of a thousand.
 TURNS_SQL = """
 aggregate(
-  sequence(1L, period),
-  struct(transform(shares, share -> 0L) AS placed, cast(array() AS array<struct<lane: int, nth: bigint>>) AS turns),
-  (done, turn) -> transform(
-    array(array_min(filter(
-      transform(shares, (share, lane) -> struct(
-        ((done.placed[lane] + 1) * period + share - 1) div share AS deadline,
-        lane AS lane,
-        (done.placed[lane] * period) div share AS release)),
-      block -> block.release < turn))),
-    due -> struct(
-      transform(done.placed, (n, lane) -> if(lane = due.lane, n + 1, n)) AS placed,
-      concat(done.turns, array(struct(due.lane AS lane, done.placed[due.lane] AS nth))) AS turns))[0],
-  done -> done.turns)
+  sequence(0L, (period - 1) div 1000),
+  struct(transform(shares, share -> 0L) AS placed, cast(array() AS array<array<struct<lane: int, nth: bigint>>>) AS groups),
+  (all, part) -> transform(
+    array(aggregate(
+      sequence(part * 1000 + 1, least(period, part * 1000 + 1000)),
+      struct(all.placed AS placed, cast(array() AS array<struct<lane: int, nth: bigint>>) AS turns),
+      (done, turn) -> transform(
+        array(array_min(filter(
+          transform(shares, (share, lane) -> struct(
+            ((done.placed[lane] + 1) * period + share - 1) div share AS deadline,
+            lane AS lane,
+            (done.placed[lane] * period) div share AS release)),
+          block -> block.release < turn))),
+        due -> struct(
+          transform(done.placed, (n, lane) -> if(lane = due.lane, n + 1, n)) AS placed,
+          concat(done.turns, array(struct(due.lane AS lane, done.placed[due.lane] AS nth))) AS turns))[0])),
+    ended -> struct(ended.placed AS placed, concat(all.groups, array(ended.turns)) AS groups))[0],
+  all -> flatten(all.groups))
 """
 
 
@@ -53,13 +60,14 @@ def lane_name(source: str) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", key: str = "doc_id",
-                block_rows: int = BLOCK_ROWS, period: int = PERIOD) -> DataFrame:
+                block_rows: int = BLOCK_ROWS, period: int | None = None) -> DataFrame:
     """All rows of ``docs`` in a mix whose blocks follow ``weights`` (columns ``source`` and ``weight``).
 
-    Adds ``position`` (ascending in the mix; gaps follow a source's last, shorter block) and ``epoch``.  The mix
-    is as long as it takes to place every row once; sources that run out earlier start again with the next
-    epoch.  Weights are rounded to shares of about ``period`` turns, one at least.  Null is a source like any
-    other; a source without a positive weight is left out.  Rows may repeat and have null keys.
+    Adds ``position`` (from 0, without gaps) and ``epoch``.  The mix is as long as it takes to place every row once;
+    sources that run out earlier start again with the next epoch, in the middle of a block if need be.  Weights are
+    rounded to shares of ``period`` turns, one at least.  By default the period gives the smallest source about 20
+    turns, if that takes 100,000 at most.  Null is a source like any other; a source without a positive weight is
+    left out.  Rows may repeat, each counting, and have null keys.
     """
     cells = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = [c for c in docs.columns if c not in ("position", "epoch")]
@@ -73,27 +81,31 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", key
     starts = counts.select("src", "cell", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
 
     every = Window.partitionBy()
-    share = F.greatest(F.lit(1), F.round(F.lit(period) * F.col("weight") / F.sum("weight").over(every))).cast("long")
-    lanes = (counts.groupBy("src").agg(F.expr(f"(sum(n) + {block_rows - 1}) div {block_rows}").alias("blocks"))
+    part = F.col("weight") / F.sum("weight").over(every)
+    turns_wanted = F.lit(period) if period else F.greatest(F.lit(SHORTEST), F.least(F.lit(LONGEST), F.ceil(LEAST_SHARE / F.min("part").over(every))))
+    lanes = (counts.groupBy("src").agg(F.sum("n").alias("rows"))
              .join(weights.where("weight > 0").select(lane_name(source).alias("src"), "weight"), "src")
-             .select("src", "blocks", share.alias("share"),
+             .withColumn("part", part)
+             .select("src", "rows", F.greatest(F.lit(1), F.round(turns_wanted * F.col("part"))).cast("long").alias("share"),
                      (F.row_number().over(Window.orderBy("src")) - 1).alias("lane"))
              .withColumn("period", F.sum("share").over(every)))
     turns = period_turns(lanes.groupBy("period").agg(
         F.expr("transform(array_sort(collect_list(struct(lane, share))), x -> x.share)").alias("shares")))
 
-    # The mix ends with the turn that places the last block not placed before.
-    placed = F.expr("((blocks - 1) div share) * period + turn")
-    lanes = (lanes.withColumn("nth", F.expr("(blocks - 1) % share")).join(turns, ["lane", "nth"])
-             .select("src", "lane", "blocks", "share", "period", F.max(placed).over(every).alias("end")))
-    # Lanes have a row per source and turns about ``period`` rows, so both fit in every task.
+    # The mix ends with the turn that places the last row not placed before.
+    last = F.expr(f"(rows - 1) div {block_rows}")
+    placed = F.expr("(last div share) * period + turn")
+    lanes = (lanes.withColumn("last", last).withColumn("nth", F.expr("last % share")).join(turns, ["lane", "nth"])
+             .select("src", "lane", "rows", "share", "period", F.max(placed).over(every).alias("end")))
+    # Lanes have a row per source and turns a row per turn of the period, so both fit in every task.
     numbered = (rows.withColumn("nth_row", F.row_number().over(Window.partitionBy("src", "cell").orderBy("mark")) - 1)
                 .join(starts, ["src", "cell"])
                 .join(F.broadcast(lanes), "src")
-                .withColumn("nth_row", F.col("start") + F.col("nth_row"))
-                .withColumn("block", F.expr(f"nth_row div {block_rows}")))
-    copies = (numbered.withColumn("epoch", F.explode(F.expr("sequence(0L, greatest(0L, ((end div period + 1) * share - 1 - block) div blocks))")))
-              .withColumn("block", F.col("epoch") * F.col("blocks") + F.col("block"))
+                .withColumn("nth_row", F.col("start") + F.col("nth_row")))
+    copies = (numbered.withColumn("epoch", F.explode(F.expr(
+                  f"sequence(0L, greatest(0L, ((end div period + 1) * share * {block_rows} - 1 - nth_row) div rows))")))
+              .withColumn("nth_row", F.expr("epoch * rows + nth_row"))
+              .withColumn("block", F.expr(f"nth_row div {block_rows}"))
               .withColumn("nth", F.expr("block % share")))
     return (copies.join(F.broadcast(turns), ["lane", "nth"])
             .withColumn("turn", F.expr("(block div share) * period + turn"))

@@ -64,6 +64,37 @@ def test_mix_holds_every_row_and_null_sources(spark, docs):
     assert mixing.mix_sources(docs.limit(0), weights).count() == 0
 
 
+def earliest_deadline_first(shares, turns):
+    """A plain loop over turns: the released block with the earliest deadline, the first lane of equal ones."""
+    period, placed, out = sum(shares), [0] * len(shares), []
+    for turn in range(turns):
+        due = min((-(-(n + 1) * period // s), i) for i, (n, s) in enumerate(zip(placed, shares)) if n * period // s <= turn)[1]
+        placed[due] += 1
+        out.append(due)
+    return out
+
+
+@pytest.mark.parametrize("sizes, weights", [((6400, 70, 10), (1, 1, 1)), ((900, 300, 5), (0.9, 0.0995, 0.0005))])
+def test_sources_keep_to_their_weights_at_every_position(spark, sizes, weights):
+    names = "abc"
+    rows = [(i, names[k]) for k, n in enumerate(sizes) for i in range(n)]
+    docs = spark.createDataFrame([*rows], "doc_id bigint, source string").withColumn("position", F.lit("clash"))
+    target = spark.createDataFrame(list(zip(names, map(float, weights))), "source string, weight double")
+    out = mixing.mix_sources(docs, target).toPandas().sort_values("position")
+    assert list(out.position) == list(range(len(out))) and len(out[["doc_id", "source"]].drop_duplicates()) == len(rows)
+    blocks = out.source.to_numpy().reshape(-1, mixing.BLOCK_ROWS)
+    assert (blocks == blocks[:, :1]).all()
+    taken = np.array([blocks[:, 0] == n for n in names]).cumsum(axis=1)
+    ideal = np.outer(np.array(weights) / sum(weights), np.arange(1, len(blocks) + 1))
+    assert np.abs(taken - ideal).max() < 1 + 0.001 * len(blocks) * (min(weights) < 0.01)
+    period = 1000 if min(weights) > 0.01 else 40_000
+    shares = [max(1, round(period * w / sum(weights))) for w in weights]
+    assert [names[i] for i in earliest_deadline_first(shares, len(blocks))] == list(blocks[:, 0])
+    # Every source repeats all its rows before any of them comes a further time.
+    for _, part in out.groupby("source"):
+        assert part.epoch.is_monotonic_increasing and part.groupby("epoch").doc_id.nunique().iloc[:-1].eq(part.doc_id.nunique()).all()
+
+
 def test_language_of_held_out_text(spark):
     # Made-up languages: words over different letters.
     def text(i):
@@ -78,6 +109,22 @@ def test_language_of_held_out_text(spark):
     assert model.predict("x")[0] in "pqr" and languages.LanguageFilter({}).predict("abc") == ("und", 0.0)
 
 
+def test_more_than_64_languages_are_learned(spark):
+    # Made-up languages, each with its own letters.
+    def text(i, seed):
+        return " ".join("".join(random.Random(seed * 1000 + k).choices([chr(0x4E00 + 9 * i + j) for j in range(9)], k=5)) for k in range(60))
+
+    rows = spark.createDataFrame([(i * 100 + k, text(i, k), f"l{i:03}") for i in range(70) for k in range(4)], "doc_id bigint, text string, lang string")
+    got = languages.identify_languages(rows.where("doc_id % 100 = 3"), languages.learn_languages(rows.where("doc_id % 100 < 3")))
+    assert got.where("lang = lang_pred").count() == 70
+
+
+def test_little_labelled_text_still_gives_scores(spark):
+    rows = spark.createDataFrame([(1, "the quick brown fox jumps over the lazy dog", 1), (2, "zq!! xk## vv@@ jj%% ww^^", 0)], "doc_id bigint, text string, quality int")
+    model = quality.learn_quality(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    assert model.score("a quick brown fox and the lazy dog") > model.score("vv@@ xk## jj%% zq!!")
+
+
 def test_texts_with_one_letter_pass_the_language_stage(spark):
     rows = [(i, prose(60, i), "x") for i in range(40)] + [(100, "A.", "x"), (101, "12 ?!", "x"), (102, None, "x"), (103, "жщ цю", None)]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "")
