@@ -24,8 +24,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=3)
+def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""
     return tuple(np.append(np.uint64(1), np.full((1 << bits) - 1, b, np.uint64)).cumprod()
                  for b in (_BASE, pow(_BASE, -1, 1 << 64)))
@@ -40,7 +40,7 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     edges = np.flatnonzero(data == 32)
     if len(edges) < 2:
         return np.empty(0, np.uint64)
-    up, down = _powers(max(16, len(data).bit_length()))
+    up, down = powers(max(16, len(data).bit_length()))
     sums = np.append(np.uint64(0), (data * up[:len(data)]).cumsum())
     width = min(width, len(edges) - 1)
     first, last = edges[:-width], edges[width:]

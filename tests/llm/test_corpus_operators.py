@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -288,3 +289,55 @@ def test_license_notices_with_errors(spark):
     assert [[p.label for p in r.places] for r in got] == [["mit"], [], ["cc-by"] * 2, ["apache"], [], [], []]
     assert [(n.label, n.first_word, n.end_word, n.errors) for n in got[1].notices] == [("gpl", 1, 5, 2)]
     assert [r.n_words for r in got] == [4, 5, 4, 3, 1, 0, 0]
+
+
+@pytest.mark.parametrize("length", [150, 230])
+def test_excerpts_are_found_wherever_they_start(length):
+    item = prose(120, 77)
+    index = decontamination.PassageIndex([(5, item), (6, "one two"), (7, "?!")])
+    for at in range(0, len(item) - length, 7):
+        # Cut at words, so that the excerpt holds at least ``length`` characters of whole words.
+        start, end = item.rfind(" ", 0, at) + 1, item.find(" ", at + length)
+        if end > 0:
+            found = index.find(f"{prose(30, at)} {item[start:end]} {prose(30, at + 1)}")
+            assert [(f["item_id"], f["edits"]) for f in found] == [(5, 0)]
+    assert [f["item_id"] for f in index.find("zero ONE, two!")] == [6] and index.find("one twofold") == []
+
+
+def test_search_equals_an_alignment_of_every_stretch():
+    def plain(item, text):
+        """Fewest edits between the item and any stretch of the text, by one long alignment."""
+        row = [0] * (len(text) + 1)
+        for i, c in enumerate(item):
+            above, row = row, [i + 1]
+            for j, d in enumerate(text):
+                row.append(min(above[j] + (c != d), row[j] + 1, above[j + 1] + 1))
+        return min(row)
+
+    pick = random.Random(3)
+    found = 0
+    for seed in range(40):
+        item = prose(14, seed)
+        changed = list(item)
+        for _ in range(pick.randint(0, 9)):
+            changed[pick.randrange(len(changed))] = pick.choice(["", "x", "yz"])
+        text = f"{prose(20, seed + 500)} {''.join(changed)} {prose(20, seed + 900)}"
+        item_words, text_words = words.words_of(item).decode(), words.words_of(text).decode()
+        edits, limit = plain(item_words, text_words), int(len(item_words) * decontamination.EDIT_SHARE)
+        got = decontamination.PassageIndex([(1, item)]).find(text) if len(item_words) <= decontamination.WINDOW else None
+        if got is not None:
+            assert [g["edits"] for g in got] == ([edits] if edits <= limit else []), (seed, edits, limit)
+            found += bool(got)
+    assert found > 5
+
+
+def test_long_repetitive_texts_take_seconds(spark):
+    phrase = "the cat sat on the mat and "
+    rows = [(1, phrase * 370_000), (2, "cc by " * 1_700_000), (3, phrase * 200 + "the end " + prose(40, 8))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    items = spark.createDataFrame([(1, phrase * 20), (2, (phrase * 9).replace("mat", "hat")), (3, prose(40, 8))], "item_id bigint, text string")
+    start = time.monotonic()
+    leaks = {r.doc_id: sorted(p.item_id for p in r.passages) for r in decontamination.find_passages(docs, items).collect()}
+    assert leaks == {1: [1, 2], 2: [], 3: [1, 2, 3]}
+    counts = {r.doc_id: tuple(r)[1:] for r in licenses.scan_licenses(docs).selectExpr("doc_id", "n_words", "size(places)", "array_max(places.first_word)").collect()}
+    assert counts[2] == (3_400_000, 1_700_000, 3_399_998) and time.monotonic() - start < 120
