@@ -85,7 +85,8 @@ class PassageIndex:
         found = [grams(w) for _, w, _ in self.windows]
         gram = np.concatenate([*found, np.empty(0, np.uint64)])
         order = np.argsort(gram, kind="stable")
-        self.gram = gram[order]
+        self.gram, first = np.unique(gram[order], return_index=True)
+        self.first = np.append(first, len(gram))
         self.window = np.repeat(np.arange(len(found)), [len(g) for g in found])[order]
         self.place = np.concatenate([*(np.arange(len(g)) for g in found), np.empty(0, np.int64)])[order].astype(np.int64)
         self.bound = np.array([max(1, len(w) - Q + 1 - e * Q) for _, w, e in self.windows], np.int64)
@@ -107,12 +108,16 @@ class PassageIndex:
             return
         all_grams = grams(data)
         at = np.flatnonzero(self.seen[mix(all_grams) >> np.uint64(64 - FILTER_BITS)])
-        low, high = (np.searchsorted(self.gram, all_grams[at], side) for side in ("left", "right"))
-        at, low, counts = (x[high > low] for x in (at, low, high - low))
+        gram = np.minimum(np.searchsorted(self.gram, all_grams[at]), len(self.gram) - 1)
+        same = self.gram[gram] == all_grams[at]
+        at, gram = at[same], gram[same]
         if not len(at):
             return
-        first = first_of_their_kind(data, at, WINDOW + 2 * int(self.edits.max()))
-        at, low, counts = at[first], low[first], counts[first]
+        if (self.first[gram + 1] - self.first[gram]).sum() > PAIRS:
+            first = first_of_their_kind(data, at, WINDOW + 2 * int(self.edits.max()))
+            at, gram = at[first], gram[first]
+        low = self.first[gram]
+        counts = self.first[gram + 1] - low
         pairs, begin, known = np.cumsum(counts), 0, {}
         while begin < len(at):
             end = max(np.searchsorted(pairs, pairs[begin] - counts[begin] + PAIRS, "right"), np.searchsorted(at, at[begin] + 3 * WINDOW))
@@ -125,10 +130,10 @@ class PassageIndex:
         at = np.repeat(at, counts)
         hit = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
         window = self.window[hit]
-        # Bands are twice as wide as the edits allowed and overlap by half.
+        # Bands are twice as wide as the edits allowed and overlap by half: a band's count includes the next half.
         band = (at - self.place[hit] + WINDOW) // self.edits[window]
-        keys = np.concatenate([window * (len(data) + 2 * WINDOW) + band, window * (len(data) + 2 * WINDOW) + band - 1])
-        keys, shared = np.unique(keys, return_counts=True)
+        keys, shared = np.unique(window * (len(data) + 2 * WINDOW) + band, return_counts=True)
+        shared[:-1] += np.where(np.diff(keys) == 1, shared[1:], 0)
         window, band = np.divmod(keys, len(data) + 2 * WINDOW)
         for k in np.flatnonzero(shared >= self.bound[window]):
             item, pattern, edits = self.windows[window[k]]

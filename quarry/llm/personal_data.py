@@ -249,15 +249,17 @@ def train_field(texts: list[str], steps: int = 400, rate: float = 1.0, decay: fl
     return LabelField(unary, *pairs)
 
 
-def learn_field(docs: DataFrame, text: str = "text", sample: int = 4000, longest: int = 20_000) -> LabelField:
-    """Train on the texts of up to ``sample`` documents that hold a well-formed value, chosen by hash.
+def learn_field(docs: DataFrame, text: str = "text", key: str = "doc_id", sample: int = 40_000, longest: int = 20_000) -> LabelField:
+    """Train on those of about ``sample`` documents, picked by a hash of their key, that hold a well-formed value.
 
-    Texts of more than ``longest`` characters take no part, so that the sample has a bounded size.
+    Texts of more than ``longest`` characters take no part, so that what reaches the driver has a bounded size.
     """
-    rows = (docs.select(F.col(text).alias("text")).where(F.length("text") <= longest)
-            .where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|[0-9]{4}[ -]?[0-9]{4}"))
-            .orderBy(F.xxhash64("text")).limit(sample))
-    return train_field([r.text for r in rows.collect()])
+    share = min(1.0, sample / max(1, docs.count()))
+    rows = (docs.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
+            .select(F.col(text).alias("text")).where(F.length("text") <= longest)
+            .where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|[0-9]{4}[ -]?[0-9]{4}")).limit(sample))
+    # Rows come in any order; training does not.
+    return train_field(sorted(r.text for r in rows.collect()))
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("known", pa.bool_())]))

@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,11 @@ from quarry.workspace import new_run_dir, table_path
 
 SEGMENT_TOKENS = 1 << 20
 RANK_BYTES = 64
-CACHED_WORDS = 300_000
-ENCODED_ROWS = 1024
+#: Texts encoded together: the more there are, the fewer words are encoded again, at about 15 times this much memory.
+ENCODED_BYTES = 20 << 20
 LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "\u00aa\u00b5\u00ba")
-PLAIN = re.compile(f"[{LETTERS}]+")
-TAILS = ".,;:!?"
+#: A line with one word: Latin letters and a tail of punctuation, or anything else.
+WORD = re.compile(f"^(?:([{LETTERS}]+)([.,;:!?]*)|(.*))$", re.MULTILINE)
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 SEGMENT = """part int, part_start bigint, n_tokens bigint, keys array<bigint>, lengths array<bigint>,
@@ -85,12 +86,26 @@ class TokenIds:
         return higher
 
 
+class Pieces:
+    """Sequences of ids kept one after another, each as long as its size."""
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray):
+        self.ids, self.sizes = ids, sizes
+        self.starts = np.cumsum(sizes) - sizes
+
+    def join(self, order: np.ndarray) -> np.ndarray:
+        """The sequences with the given numbers, one after another."""
+        sizes = self.sizes[order]
+        ends = np.cumsum(sizes)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[order] - ends + sizes, sizes)]
+
+
 class WordEncoder:
     """Encodes texts with a BPE tokenizer that drops white space and marks word ends, and so takes words one by one.
 
-    Every word goes through the tokenizer once and is then looked up.  Texts are cut only at blanks and line
-    feeds, where such a tokenizer cuts them too.  Words of Latin letters skip its normaliser and splitter, which
-    map each of these letters by itself, and a tail of punctuation is encoded apart from its word.
+    Every different word of a batch goes through the tokenizer once.  Texts are cut only at blanks and line feeds,
+    where such a tokenizer cuts them too.  Words of Latin letters skip its normaliser and splitter, which map each of
+    these letters by itself, and a tail of punctuation is encoded apart from its word.
     """
 
     def __init__(self, tokenizer: str):
@@ -101,30 +116,35 @@ class WordEncoder:
         self.ends = np.array([self.whole.id_to_token(i).endswith(suffix) for i in range(self.whole.get_vocab_size())])
         self.letters = str.maketrans({c: self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(c))[0][0]
                                       for c in LETTERS})
-        self.words: dict[str, bytes] = {}
-
-    def _add(self, new: set[str]) -> None:
-        stem_of = {w: stem for w in new if PLAIN.fullmatch(stem := w.rstrip(TAILS))}
-        stems = [w for w in set(stem_of.values()) if w not in self.words]
-        if stems:
-            pieces = [[w.translate(self.letters) for w in stems[i:i + 1000]] for i in range(0, len(stems), 1000)]
-            ids = np.concatenate([np.array(e.ids, "<u4") for e in self.merges.encode_batch_fast(pieces, is_pretokenized=True, add_special_tokens=False)])
-            data, ends = ids.tobytes(), ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
-            self.words.update(zip(stems, (data[a:b] for a, b in zip([0, *ends], ends))))
-        tailed = [w for w, stem in stem_of.items() if w != stem]
-        others = [w for w in new - stem_of.keys() | {w[len(stem_of[w]):] for w in tailed} if w not in self.words]
-        if others:
-            self.words.update(zip(others, (np.array(e.ids, "<u4").tobytes() for e in self.whole.encode_batch_fast(others, add_special_tokens=False))))
-        for w in tailed:
-            self.words[w] = self.words[stem_of[w]] + self.words[w[len(stem_of[w]):]]
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+
+    def _words(self, words: list[str]) -> Pieces:
+        """The ids of each word."""
+        # Words hold no line feeds, so all of them go through each step as one text.
+        parts = WORD.findall("\n".join(words))
+        stems = {s: i for i, s in enumerate(dict.fromkeys(s for s, _, _ in parts if s))}
+        spelled = "\n".join(stems).translate(self.letters).split("\n") if stems else []
+        groups = [spelled[i:i + 1000] for i in range(0, len(spelled), 1000)]
+        ids = [np.array(e.ids, "<u4") for e in self.merges.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)]
+        ids = np.concatenate([*ids, np.empty(0, "<u4")])
+        sizes = np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)
+
+        others = {w: i for i, w in enumerate(dict.fromkeys(t or o for _, t, o in parts), len(stems))}
+        more = [np.array(e.ids, "<u4") for e in self.whole.encode_batch_fast(list(others), add_special_tokens=False)]
+        pieces = Pieces(np.concatenate([ids, *more]), np.append(sizes, [len(x) for x in more]).astype(np.int64))
+        empty = len(pieces.sizes)
+        pieces.sizes, pieces.starts = np.append(pieces.sizes, 0), np.append(pieces.starts, 0)
+        order = np.array([(stems[s], others[t] if t else empty) if s else (others[o], empty) for s, t, o in parts], np.int64)
+        return Pieces(pieces.join(order.ravel()), pieces.sizes[order].sum(axis=1))
+
+    def encode(self, texts: list[str | None] | pa.Array) -> list[np.ndarray]:
         """The token ids of each text; a null text has none."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        texts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self._add({w for w in set().union(*texts) if w not in self.words})
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in texts]
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(pa.array(texts, pa.string()), ""), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        if not len(coded):
+            return []
+        words, codes = self._words(coded.dictionary.to_pylist()), coded.indices.to_numpy()
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        return [words.join(codes[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
@@ -150,6 +170,8 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
+        # Tasks already run side by side.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
         def segment() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -159,8 +181,10 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
                 names=["part", "part_start", "n_tokens", "keys", "lengths", "levels"])
 
         for batch in batches:
-            for rows in (batch.slice(i, ENCODED_ROWS) for i in range(0, batch.num_rows, ENCODED_ROWS)):
-                for k, found in zip(rows.column(0).to_pylist(), _encoder(tokenizer).encode(rows.column(1).to_pylist())):
+            group = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // ENCODED_BYTES
+            edges = [0, *np.flatnonzero(np.diff(group)) + 1, batch.num_rows]
+            for rows in (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a):
+                for k, found in zip(rows.column(0).to_pylist(), _encoder(tokenizer).encode(rows.column(1))):
                     keys.append(k)
                     ids.append(np.append(found, np.uint32(end_id)))
                     size += len(ids[-1])

@@ -14,7 +14,8 @@ _BASE = 0x9E3779B97F4A7C15
 
 def words_of(text: str | None) -> bytes:
     """The words of a text in UTF-8, A-Z in lower case, each with one space before it, and a space at the end."""
-    return b"".join(b" " + w for w in (text or "").encode().translate(_FOLD).split()) + b" "
+    words = b" ".join((text or "").encode().translate(_FOLD).split())
+    return b" %b " % words if words else b" "
 
 
 def mix(x: np.ndarray) -> np.ndarray:

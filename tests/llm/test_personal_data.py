@@ -84,7 +84,7 @@ def test_long_odd_texts_take_linear_time(spark, field):
 
 
 def test_without_examples_only_patterns_count(spark):
-    docs = spark.createDataFrame([("x@y.zz or x (at) y.zz",), (None,)], "text string")
+    docs = spark.createDataFrame([(1, "x@y.zz or x (at) y.zz"), (None, None)], "doc_id bigint, text string")
     field = pd.learn_field(docs.limit(0))
     assert found(spark, field, "x@y.zz or x (at) y.zz") == [[("email", "x@y.zz", True)]]
     assert pd.find_personal_data(docs.limit(0), field).count() == 0
