@@ -1,6 +1,7 @@
 """Near-duplicate documents by MinHash signatures made with darts (DartMinHash).
 
-A document is a set of weighted shingles (runs of five words).  Hashed darts fall on the plane of every shingle
+A document is a set of shingles (runs of five words), weighted by how often they occur: 1 for once, and 1 more for
+each doubling, so that a text repeating itself does not drown in its refrain.  Hashed darts fall on the plane of every shingle
 by weight and rank; a dart counts where its weight lies below the shingle's.  Each dart also names one of the
 signature's coordinates, and the dart of lowest rank takes the coordinate.  Two documents agree on a coordinate
 with the probability of their weighted Jaccard similarity, and the work grows with the size of the signature,
@@ -25,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.llm.components import connected_components
-from quarry.llm.words import mix, shingles
+from quarry.llm.components import connected_components, join_counted, partition_share
+from quarry.llm.words import mix, parts_of, shingles
 from quarry.workspace import checkpoint_root, table_path
 
 BANDS, BAND_ROWS = 24, 5
@@ -57,13 +58,15 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None, size
     for p in count():
         darts, ranks = [], []
         for v in range(tallest):
-            region = mix(elements + np.uint64((p << 8 | v) * 0x9E3779B97F4A7C15 % 2**64))
+            # Only shingles that reach into the region get darts there.
+            high = slice(None) if v == 0 else np.flatnonzero(weights > 2**v - 1)
+            region = mix(elements[high] + np.uint64((p << 8 | v) * 0x9E3779B97F4A7C15 % 2**64))
             falls = np.searchsorted(_poisson(1 << (p + v)), _unit(region))
-            of = np.repeat(np.arange(len(elements)), falls)
+            of = np.repeat(np.arange(len(region)), falls)
             nth = np.arange(len(of)) - np.repeat(falls.cumsum() - falls, falls)
             dart = mix(region[of] + (nth.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD1B54A32D192ED03))
             if weights is not None:
-                low = (_unit(mix(dart + np.uint64(1))) + 1) * 2.0**v - 1 < weights[of]
+                low = (_unit(mix(dart + np.uint64(1))) + 1) * 2.0**v - 1 < weights[high][of]
                 dart = dart[low]
             darts.append(dart)
             ranks.append(_unit(mix(dart + np.uint64(2))))
@@ -88,17 +91,18 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 
 def document_signatures(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """Rows id, content (fingerprint of the shingle set), size (of the set) and bands, for documents with an id and a word."""
+    """Rows id, content (fingerprint of the weighted shingles), size (their weight) and bands, for documents with an id and a word."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, contents, sizes, bands = [], [], [], []
             for k, t in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = shingles(t.as_py(), width)
-                if len(found):
+                runs, weights = shingles(t.as_py(), width)
+                if len(runs):
+                    parts = parts_of(runs, weights)
                     ids.append(k)
-                    contents.append(int(mix(found).sum()) - 2**63)
-                    sizes.append(len(found))
-                    bands.append(band_keys(dart_signature(found)).view(np.int64))
+                    contents.append(int(mix(parts).sum()) - 2**63)
+                    sizes.append(len(parts))
+                    bands.append(band_keys(dart_signature(runs, weights if len(parts) > len(runs) else None)).view(np.int64))
             yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "content": pa.array(contents, pa.int64()),
                                               "size": pa.array(sizes, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
@@ -113,12 +117,12 @@ def _texts(docs: DataFrame, ids: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (columns a and b) whose shingle sets have the Jaccard similarity asked for."""
+    """Those of ``pairs`` (columns a and b) whose weighted shingles have the Jaccard similarity asked for."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("text_a"), batch.column("text_b")):
-                x, y = shingles(a.as_py(), width), shingles(b.as_py(), width)
+                x, y = (parts_of(*shingles(t.as_py(), width)) for t in (a, b))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(both >= similarity * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -129,14 +133,19 @@ def _similar(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int,
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:
-    """Rows bucket, id, size and hub: the documents of every bucket, each with the bucket's hub but for the hub itself."""
+    """The documents of every bucket but for its hub.
+
+    Rows bucket, id, size, hub, hub_size and n: how many there are of the bucket, at least.
+    """
     placed = distinct.select("id", "size", F.explode("bands").alias("bucket"))
-    met = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = placed.join(met, "bucket").checkpoint()
+    share = partition_share(placed)
+    met = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    members = join_counted(placed, met, "bucket", share).checkpoint()
     reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
-    ranked = members.join(reach, "id").select("bucket", "id", "size", "reach")
-    hubs = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "id")).alias("hub"))
-    return ranked.join(hubs, "bucket").where("id != hub.id").select("bucket", "id", "size", F.col("hub.id").alias("hub")).checkpoint()
+    ranked = members.join(reach, "id").select("bucket", "id", "size", "reach").checkpoint()
+    hubs = (ranked.groupBy("bucket").agg(F.max(F.struct("reach", "id", "size")).alias("hub"), F.count("*").alias("n"))
+            .select("bucket", F.col("hub.id").alias("hub"), F.col("hub.size").alias("hub_size"), "n").checkpoint())
+    return join_counted(ranked.drop("reach"), hubs, "bucket", share).where("id != hub").checkpoint()
 
 
 def _open_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -147,6 +156,7 @@ def _open_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
     """
     known = members.join(classes, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("class"))
     known = known.checkpoint()
+    share = partition_share(known)
     mark = F.sum(F.xxhash64("id").cast("decimal(20, 0)"))
     several = (known.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.max("size").alias("size"), mark.alias("mark"))
                .groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("main"),
@@ -154,11 +164,11 @@ def _open_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
                .where("main.n < n").groupBy("n", "mark").agg(F.min(F.struct("bucket", "main", "size")).alias("one")))
     half = F.expr(f"greatest(1, least({BLOCK_DOCS}, {BLOCK_SHINGLES} div one.size) div 2)")
     parts = (several.withColumn("half", half)
-             .select("one.bucket", F.col("one.main.class").alias("main"), F.expr("(n - one.main.n + half - 1) div half").alias("rest_parts"),
-                     F.expr("(one.main.n + half - 1) div half").alias("main_parts")))
+             .select("one.bucket", "n", F.col("one.main.class").alias("main"), F.expr("(n - one.main.n + half - 1) div half").alias("rest_parts"),
+                     F.expr("(one.main.n + half - 1) div half").alias("main_parts")).checkpoint())
     part = F.expr("if(class = main, rest_parts + pmod(xxhash64(id), main_parts), pmod(xxhash64(id), rest_parts))")
     others = F.expr("sequence(0L, if(class = main, rest_parts, rest_parts + main_parts) - 1)")
-    return (known.join(parts, "bucket").withColumn("part", part).withColumn("other", F.explode(others)).where("part != other")
+    return (join_counted(known, parts, "bucket", share).withColumn("part", part).withColumn("other", F.explode(others)).where("part != other")
             .select(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "id", "class"))
 
 
@@ -181,7 +191,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 def block_links(classes: np.ndarray, texts: list[str], width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Links between the classes of similar texts: enough to connect what is similar, one for each text at most."""
-    sets = [shingles(t, width) for t in texts]
+    sets = [parts_of(*shingles(t, width)) for t in texts]
     size = np.array([len(x) for x in sets])
     # Sets whose sizes differ too much cannot be similar.
     may = (classes[:, None] != classes) & (np.minimum(size[:, None], size) >= similarity * np.maximum(size[:, None], size))
@@ -212,18 +222,23 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                            similarity: float = SIMILARITY) -> DataFrame:
     """Rows of the key and ``class_id`` (the smallest key of the class), one for every key that is not null.
 
-    Documents are linked when their sets of word runs have a Jaccard similarity of ``similarity`` or more;
-    classes are what links connect.  Case and punctuation do not count.  Documents without words and null texts
-    are classes of their own.  Keys must be whole numbers; rows that share a key share a class.
+    Documents are linked when their weighted word runs have a Jaccard similarity of ``similarity`` or more: the sum
+    of the smaller weights over that of the larger ones.  Classes are what links connect.  Case and punctuation do
+    not count.  Documents without words and null texts are classes of their own, and an empty table has no classes.
+    Keys must be whole numbers; rows that share a key share a class.
     """
     checkpoint_root(docs.sparkSession)
     signed = document_signatures(docs, key, text, width).checkpoint()
     # Copies share all bands: one of them stands for the rest.
-    distinct = signed.groupBy("content").agg(F.min("id").alias("id"), F.min("size").alias("size"), F.min("bands").alias("bands"))
+    distinct = (signed.groupBy("content").agg(F.min("id").alias("id"), F.min("size").alias("size"), F.min("bands").alias("bands"),
+                                             F.count("*").alias("n")).checkpoint())
     members = _bucket_members(distinct)
-    pairs = members.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().checkpoint()
+    # Texts whose sizes differ too much cannot be similar; they are not fetched.
+    alike = F.least("size", "hub_size") >= similarity * F.greatest("size", "hub_size")
+    pairs = members.where(alike).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().checkpoint()
     near = _similar(pairs, docs, key, text, width, similarity)
-    copies = signed.join(distinct.select("content", F.col("id").alias("first")), "content").where("id != first")
+    firsts = distinct.select("content", F.col("id").alias("first"), "n")
+    copies = join_counted(signed.select("content", "id"), firsts, "content", partition_share(signed)).where("id != first")
     classes = connected_components(near.union(copies.select("first", "id")))
     more = _open_links(_open_blocks(members, classes).checkpoint(), docs, key, text, width, similarity)
     # Links between classes; what is connected already is given by one link each.

@@ -32,17 +32,28 @@ def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
                  for b in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
-def shingles(text: str | None, width: int = 5) -> np.ndarray:
-    """Sorted distinct fingerprints of all runs of ``width`` words; of all words together where there are fewer.
+def shingles(text: str | None, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct fingerprints of all runs of ``width`` words, and their weights.
 
-    A text without words has none.
+    The weight is 1 for a run that occurs once, and 1 more for each doubling.  Where there are fewer words, they
+    make one run together; a text without words has none.
     """
     data = np.frombuffer(words_of((text or "").lower()), np.uint8)
     edges = np.flatnonzero(data == 32)
     if len(edges) < 2:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     up, down = powers(max(16, len(data).bit_length()))
     sums = np.append(np.uint64(0), (data * up[:len(data)]).cumsum())
     width = min(width, len(edges) - 1)
     first, last = edges[:-width], edges[width:]
-    return np.unique(mix((sums[last] - sums[first]) * down[first]))
+    runs, counts = np.unique(mix((sums[last] - sums[first]) * down[first]), return_counts=True)
+    return runs, np.frexp(counts)[1].astype(np.int64)
+
+
+def parts_of(runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sorted fingerprints, as many for each run as its weight: what two texts share of them is the smaller weight."""
+    if not len(runs) or weights.max() == 1:
+        return runs
+    nth = np.arange(weights.sum()) - np.repeat(weights.cumsum() - weights, weights)
+    of = np.repeat(runs, weights)
+    return np.sort(np.where(nth == 0, of, mix(of + nth.astype(np.uint64) * np.uint64(_BASE))))
