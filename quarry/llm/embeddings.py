@@ -1,8 +1,10 @@
 """Near-duplicate embeddings: small-world graphs per shard, searched by every vector.
 
 Vectors are dealt over shards that fit in memory, and each shard gets a navigable small-world graph.  Every
-vector is a query to every shard.  Each batch of queries is audited: some are answered exactly as well, and the
-search beam widens until it finds nearly all that they have.  Links are verified by their cosine in double
+vector is a query to every shard, in slices as large as a shard, so that a graph moves no more often than needed.
+Two audits set the width of the search beam.  Each graph is asked for known nodes by vectors that lie just within
+the cosine of a link, the hardest to find.  And of each batch of queries some are answered exactly as well.  The
+beam widens until nearly all is found.  Links are verified by their cosine in double
 precision, and what they connect forms a component.
 """
 
@@ -21,25 +23,44 @@ from quarry.workspace import checkpoint_root, table_path
 
 SHARD_ROWS = 100_000
 SHARDS = 8
-SLICE_ROWS = 10_000
 BATCH = 512
 AUDITED = 16
+PROBES = 256
 RECALL = 0.99
 
 
 def _units(column: pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length, scaled to length 1 in double precision."""
-    vectors = np.stack([np.asarray(v, np.float64) for v in column.to_pylist()])
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    vectors = np.concatenate([chunk.flatten().to_numpy() for chunk in column.chunks]).reshape(len(column), -1)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def linked(graph: SmallWorld, nodes: np.ndarray, queries: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def audited_beam(graph: SmallWorld, nodes: np.ndarray, cosine: float) -> int:
+    """The beam that finds nodes of the shard from vectors at the given cosine to them."""
+    beam, rng = 16, np.random.default_rng(0)
+    sought = rng.choice(len(nodes), min(PROBES, len(nodes)), replace=False)
+    aside = rng.normal(size=(len(sought), nodes.shape[1]))
+    aside -= np.einsum("ij,ij->i", aside, nodes[sought])[:, None] * nodes[sought]
+    # In one dimension nothing lies aside, and the nodes themselves are sought.
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    probes = cosine * nodes[sought] + (1 - min(cosine, 1) ** 2) ** 0.5 * aside
+    while beam < len(nodes):
+        query, node, full = graph.within(probes, cosine - 1e-5, beam)
+        # A full beam is no miss: the search goes on with a wider one.
+        found = np.union1d(query[node == sought[query]], full)
+        if len(found) >= RECALL * len(sought):
+            break
+        beam *= 2
+    return beam
+
+
+def linked(graph: SmallWorld, nodes: np.ndarray, queries: np.ndarray, cosine: float, beam: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) whose cosine is ``cosine`` or more, for one batch of queries against one shard."""
     near = cosine - 1e-5
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
     true = np.count_nonzero(queries[audited] @ nodes.T >= cosine)
-    beam, todo, pairs = 16, np.arange(len(queries)), [np.empty((2, 0), np.int64)]
+    todo, pairs = np.arange(len(queries)), [np.empty((2, 0), np.int64)]
     while len(todo):
         query, node, narrow = graph.within(queries[todo], near, min(beam, len(nodes)))
         query = todo[query]
@@ -61,13 +82,13 @@ def linked(graph: SmallWorld, nodes: np.ndarray, queries: np.ndarray, cosine: fl
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_id", vector: str = "embedding",
-                           shard_rows: int = SHARD_ROWS, slice_rows: int = SLICE_ROWS) -> DataFrame:
+                           shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Rows of the key, n_links, component_id and kept, one for each row of ``vectors``.
 
     Two vectors are linked when they have one length and a cosine of ``cosine`` or more.  Vectors that are null,
     empty or zero, or hold null or non-finite numbers, link with nothing.  ``n_links`` counts the other vectors
     linked directly, ``component_id`` is the smallest key reachable by links, and ``kept`` marks the row that
-    has it.  Keys must be distinct whole numbers; rows with a null key are left out.
+    has it.  Keys must be distinct whole numbers; rows with a null key are left out.  An empty table gives no rows.
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
@@ -76,21 +97,23 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, key: str =
     # Copies are searched once and counted by their number.
     distinct = good.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("length", F.size("v")).checkpoint()
     total = distinct.count()
-    shards, slices = max(SHARDS, -(-total // shard_rows)), max(1, -(-total // slice_rows))
+    shards, slices = max(SHARDS, -(-total // shard_rows)), max(1, -(-total // shard_rows))
 
     def build(table: pa.Table) -> pa.Table:
         units = _units(table["v"])
-        shard = SmallWorld(units), units, table["id"].to_numpy(), table["copies"].to_numpy()
+        shard = SmallWorld(units).layers, units, table["id"].to_numpy(), table["copies"].to_numpy()
         return pa.table({"length": table["length"][:1], "shard": table["shard"][:1], "graph": pa.array([pickle.dumps(shard)], pa.binary())})
 
     def search(graphs: pa.Table, queries: pa.Table) -> pa.Table:
         sources, targets, counts = [], [], []
         if graphs.num_rows and queries.num_rows:
-            graph, nodes, ids, copies = pickle.loads(graphs["graph"][0].as_py())
+            layers, nodes, ids, copies = pickle.loads(graphs["graph"][0].as_py())
+            graph = SmallWorld(nodes, layers)
+            beam = audited_beam(graph, nodes, cosine)
             asked, units = queries["id"].to_numpy(), _units(queries["v"])
             for at in range(0, len(units), BATCH):
                 own = asked[at:at + BATCH]
-                query, node = linked(graph, nodes, units[at:at + BATCH], cosine)
+                query, node = linked(graph, nodes, units[at:at + BATCH], cosine, beam)
                 other = own[query] != ids[node]
                 query, node = query[other], node[other]
                 # Links of a query are passed on as links to the smallest of its nodes: they connect the same.

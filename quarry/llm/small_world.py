@@ -20,13 +20,17 @@ class SmallWorld:
     ``layers`` has, from the top down, the node numbers of a layer and, for each, its neighbours (-1: none).
     """
 
-    def __init__(self, vectors: np.ndarray, seed: int = 0, beam: int = 48):
+    def __init__(self, vectors: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]] | None = None, beam: int = 48):
+        """Build the graph of ``vectors``, or take up one whose ``layers`` were built before."""
         self.vectors = vectors.astype(np.float32)
-        order = np.random.default_rng(seed).permutation(len(vectors))
+        if layers:
+            self.layers = layers
+            return
+        order = np.random.default_rng(0).permutation(len(vectors))
         sizes = [len(order)]
         while sizes[-1] > 4 * NEIGHBOURS:
             sizes.append(sizes[-1] // NEIGHBOURS)
-        self.layers: list[tuple[np.ndarray, np.ndarray]] = []
+        self.layers = []
         for size in reversed(sizes):
             self.layers.append((order[:size], np.full((size, 2 * NEIGHBOURS), -1, np.int32)))
             self._link(beam)

@@ -2,7 +2,9 @@
 
 import os
 import random
+import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -160,8 +162,16 @@ def test_near_duplicate_classes_equal_brute_force(spark, docs):
     for i in range(12):
         word = prose(100, i).split()
         edited += [(1000 + i * 10 + k, " ".join(w if j not in range(7, 7 + k) else "zz" for j, w in enumerate(word))) for k in range(0, 14, 4)]
+    # One refrain 40, 36 and 5 times: only the first two are alike.
+    edited += [(2000 + n, f"{prose(60, 900)} {' '.join([prose(30, 901)] * n)}") for n in (40, 36, 5)]
     rows = docs.select("doc_id", "text").union(spark.createDataFrame(edited, "doc_id bigint, text string"))
-    sets = {r.doc_id: set(words.shingles(r.text).tolist()) for r in rows.collect()}
+
+    def weighted(text):
+        word = re.findall("[a-z0-9]+", (text or "").lower())
+        runs = Counter(tuple(word[i:i + 5]) for i in range(max(1, len(word) - 4))) if word else {}
+        return {(run, k) for run, n in runs.items() for k in range(n.bit_length())}
+
+    sets = {r.doc_id: weighted(r.text) for r in rows.collect()}
     parent = {i: i for i in sets}
 
     def top(i):
@@ -174,6 +184,8 @@ def test_near_duplicate_classes_equal_brute_force(spark, docs):
                 parent[high] = low
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()}
     assert got == {i: top(i) for i in sets}
+    assert (got[2040], got[2005]) == (2036, 2005)
+    assert near_duplicates.near_duplicate_classes(rows.limit(0)).count() == 0
     kept = near_duplicates.drop_near_duplicates(docs.union(docs.where("doc_id = 3")).union(docs.where("doc_id = 4").withColumn("doc_id", F.lit(None))))
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(range(60)) | {100, 101, 102, 103})
@@ -211,6 +223,18 @@ def test_pairs_in_a_large_template_family_are_linked(spark, monkeypatch):
     assert got == {i: i - i % 2 for i in range(1200)}
 
 
+def test_components_of_random_links_and_of_none(spark):
+    rng = random.Random(8)
+    links = [(rng.randrange(600), rng.randrange(600)) for _ in range(330)] + [(1, i) for i in range(600, 900)] * 2
+    label = {i: i for link in links for i in link}
+    for a, b in links:
+        low, high = sorted((label[a], label[b]))
+        label = {i: low if c == high else c for i, c in label.items()}
+    table = spark.createDataFrame(links, "a bigint, b bigint")
+    assert {r.id: r.component for r in components.connected_components(table).collect()} == label
+    assert components.connected_components(table.limit(0)).count() == 0
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (500, 500)]
     got = {r.id: r.component for r in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
@@ -224,12 +248,13 @@ def test_vector_links_equal_brute_force(spark):
     vectors[5] = vectors[6]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(900, None), (901, [0.0] * 16), (902, [1.0, None]), (903, [float("nan")] * 16), (904, []), (905, [1.0, 2.0]), (906, [2.0, 4.0])]
-    got = {r.vec_id: r for r in embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), slice_rows=100).collect()}
+    got = {r.vec_id: r for r in embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), shard_rows=100).collect()}
     unit = vectors.astype(np.float32).astype(float)
     unit /= np.linalg.norm(unit, axis=1)[:, None]
     links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
     found = np.array([got[i].n_links for i in range(360)])
     assert (found <= links).all() and found.sum() >= 0.97 * links.sum()
+    assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
     assert [(got[i].n_links, got[i].component_id) for i in range(900, 907)] == [(0, i) for i in range(900, 905)] + [(1, 905), (1, 905)]
 
 
