@@ -2,9 +2,8 @@
 
 Vectors are dealt over shards that fit in memory, and each shard gets a navigable small-world graph.  Every
 vector is a query to every shard, in slices as large as a shard, so that a graph moves no more often than needed.
-Two audits set the width of the search beam.  Each graph is asked for known nodes by vectors that lie just within
-the cosine of a link, the hardest to find.  And of each batch of queries some are answered exactly as well.  The
-beam widens until nearly all is found.  Links are verified by their cosine in double
+Each batch of queries is audited: some are answered exactly as well, and the search beam widens until it finds
+nearly all that they have.  Links are verified by their cosine in double
 precision, and what they connect forms a component.
 """
 
@@ -25,7 +24,6 @@ SHARD_ROWS = 100_000
 SHARDS = 8
 BATCH = 512
 AUDITED = 16
-PROBES = 256
 RECALL = 0.99
 
 
@@ -36,31 +34,12 @@ def _units(column: pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def audited_beam(graph: SmallWorld, nodes: np.ndarray, cosine: float) -> int:
-    """The beam that finds nodes of the shard from vectors at the given cosine to them."""
-    beam, rng = 16, np.random.default_rng(0)
-    sought = rng.choice(len(nodes), min(PROBES, len(nodes)), replace=False)
-    aside = rng.normal(size=(len(sought), nodes.shape[1]))
-    aside -= np.einsum("ij,ij->i", aside, nodes[sought])[:, None] * nodes[sought]
-    # In one dimension nothing lies aside, and the nodes themselves are sought.
-    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
-    probes = cosine * nodes[sought] + (1 - min(cosine, 1) ** 2) ** 0.5 * aside
-    while beam < len(nodes):
-        query, node, full = graph.within(probes, cosine - 1e-5, beam)
-        # A full beam is no miss: the search goes on with a wider one.
-        found = np.union1d(query[node == sought[query]], full)
-        if len(found) >= RECALL * len(sought):
-            break
-        beam *= 2
-    return beam
-
-
-def linked(graph: SmallWorld, nodes: np.ndarray, queries: np.ndarray, cosine: float, beam: int = 16) -> tuple[np.ndarray, np.ndarray]:
+def linked(graph: SmallWorld, nodes: np.ndarray, queries: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) whose cosine is ``cosine`` or more, for one batch of queries against one shard."""
     near = cosine - 1e-5
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
     true = np.count_nonzero(queries[audited] @ nodes.T >= cosine)
-    todo, pairs = np.arange(len(queries)), [np.empty((2, 0), np.int64)]
+    beam, todo, pairs = 16, np.arange(len(queries)), [np.empty((2, 0), np.int64)]
     while len(todo):
         query, node, narrow = graph.within(queries[todo], near, min(beam, len(nodes)))
         query = todo[query]
@@ -109,11 +88,10 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, key: str =
         if graphs.num_rows and queries.num_rows:
             layers, nodes, ids, copies = pickle.loads(graphs["graph"][0].as_py())
             graph = SmallWorld(nodes, layers)
-            beam = audited_beam(graph, nodes, cosine)
             asked, units = queries["id"].to_numpy(), _units(queries["v"])
             for at in range(0, len(units), BATCH):
                 own = asked[at:at + BATCH]
-                query, node = linked(graph, nodes, units[at:at + BATCH], cosine, beam)
+                query, node = linked(graph, nodes, units[at:at + BATCH], cosine)
                 other = own[query] != ids[node]
                 query, node = query[other], node[other]
                 # Links of a query are passed on as links to the smallest of its nodes: they connect the same.
