@@ -36,27 +36,29 @@ def _units(column: pa.ChunkedArray) -> np.ndarray:
 
 def linked(graph: SmallWorld, nodes: np.ndarray, queries: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) whose cosine is ``cosine`` or more, for one batch of queries against one shard."""
-    near = cosine - 1e-5
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    true = np.count_nonzero(queries[audited] @ nodes.T >= cosine)
     beam, todo, pairs = 16, np.arange(len(queries)), [np.empty((2, 0), np.int64)]
     while len(todo):
-        query, node, narrow = graph.within(queries[todo], near, min(beam, len(nodes)))
-        query = todo[query]
+        if beam < len(nodes):
+            query, node, narrow = graph.within(queries[todo], cosine - 1e-5, beam)
+            query = todo[query]
+        else:
+            # A beam as wide as the shard meets every node.
+            met = [np.nonzero(queries[todo[i:i + 64]] @ nodes.T >= cosine - 1e-5) for i in range(0, len(todo), 64)]
+            query, node = np.concatenate([todo[64 * i + q] for i, (q, _) in enumerate(met)]), np.concatenate([n for _, n in met])
+            narrow = todo[:0]
         exact = np.concatenate([np.einsum("ij,ij->i", queries[query[i:i + 65536]], nodes[node[i:i + 65536]])
                                 for i in range(0, len(query), 65536)] or [np.empty(0)]) >= cosine
         query, node = query[exact], node[exact]
-        beam *= 4
-        # Queries with a full beam go on with a wider one; so do all, while the audited ones miss too much.
+        # Queries with a full beam go on with a wider one; so do all, if the audited ones of the rest miss too much.
         again = todo[narrow]
-        settled = ~np.isin(audited, again)
-        if np.isin(audited, todo).all() and beam < 4 * len(nodes):
-            found = np.count_nonzero(np.isin(query, audited[settled]))
-            wanted = np.count_nonzero(queries[audited[settled]] @ nodes.T >= cosine) if true else 0
-            again = todo if found < RECALL * wanted else again
+        if beam < len(nodes):
+            settled = np.setdiff1d(todo, again)
+            audited = settled[np.linspace(0, len(settled) - 1, min(AUDITED, len(settled))).astype(int)]
+            if np.isin(query, audited).sum() < RECALL * np.count_nonzero(queries[audited] @ nodes.T >= cosine):
+                again = todo
         keep = ~np.isin(query, again)
         pairs.append(np.stack([query[keep], node[keep]]))
-        todo = again
+        todo, beam = again, 4 * beam
     return tuple(np.concatenate(pairs, axis=1))
 
 
