@@ -38,11 +38,12 @@ def linked(graph: SmallWorld, nodes: np.ndarray, queries: np.ndarray, cosine: fl
     """Pairs (query, node) whose cosine is ``cosine`` or more, for one batch of queries against one shard."""
     beam, todo, pairs = 16, np.arange(len(queries)), [np.empty((2, 0), np.int64)]
     while len(todo):
-        if beam < len(nodes):
+        # A search that reaches a large part of the shard costs more than meeting every node.
+        searched = beam < len(nodes) and (beam == 16 or 16 * beam < len(nodes))
+        if searched:
             query, node, narrow = graph.within(queries[todo], cosine - 1e-5, beam)
             query = todo[query]
         else:
-            # A beam as wide as the shard meets every node.
             met = [np.nonzero(queries[todo[i:i + 64]] @ nodes.T >= cosine - 1e-5) for i in range(0, len(todo), 64)]
             query, node = np.concatenate([todo[64 * i + q] for i, (q, _) in enumerate(met)]), np.concatenate([n for _, n in met])
             narrow = todo[:0]
@@ -51,7 +52,7 @@ def linked(graph: SmallWorld, nodes: np.ndarray, queries: np.ndarray, cosine: fl
         query, node = query[exact], node[exact]
         # Queries with a full beam go on with a wider one; so do all, if the audited ones of the rest miss too much.
         again = todo[narrow]
-        if beam < len(nodes):
+        if searched:
             settled = np.setdiff1d(todo, again)
             audited = settled[np.linspace(0, len(settled) - 1, min(AUDITED, len(settled))).astype(int)]
             if np.isin(query, audited).sum() < RECALL * np.count_nonzero(queries[audited] @ nodes.T >= cosine):
