@@ -1,15 +1,16 @@
 """Phrases whose words stand together more often than chance, from exact counts over all documents.
 
-Counts come from a sorted order of all runs of words, as in a suffix array.  Every place in a text gives the run
-of words that starts there.  Runs are routed by their leading words into ranges of about equal size; each range
-is then partitioned by one word after another (multikey three-way quicksort).  The weight of an equal partition is
-the count of the phrase that its runs share, and partitions below the least count are abandoned.
+A phrase is at most as frequent as any phrase within it, so the texts are read three times, and each time less is left
+to count: all words; the pairs of frequent words; and the runs of words in which every pair is frequent.  Runs that
+begin with the same three words meet in one task, which partitions them by one word after another (multikey three-way
+quicksort).  The weight of an equal partition is the count of the phrase that its runs share, and partitions below the
+least count are abandoned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import quote
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,32 +24,116 @@ from quarry.workspace import table_path
 #: A-Z in lower case, tabs as blanks, and the marks and line ends that part pieces as line feeds.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 
-SLICE_BYTES = 1 << 20
-HELD_RUNS = 1 << 19
-
-
-def runs_of_words(texts: bytes, width: int) -> Iterator[pa.Array]:
-    """The run of up to ``width`` words from every word on, within its piece; each word is followed by a blank.
-
-    ``texts`` are folded and end with a line feed.
+SLICE_BYTES = 16 << 20
+HELD_WORDS = 1 << 22
+
+#: Frequent pairs are marked in a map of so many bits (a prime).  A rare pair that shares its bit with a frequent one
+#: stays in its runs and is dropped when these are counted.
+PAIR_BITS = (1 << 27) - 39
+
+
+def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.DictionaryArray]]:
+    """The words of some texts of one language in their order, with a line feed wherever a piece ends."""
+    def words() -> Iterator[tuple[str, pa.DictionaryArray]]:
+        for lang, texts in held.items():
+            folded = b"\n".join([*texts, b""]).translate(_FOLD).replace(b"\n", b" \n ")
+            split = pc.split_pattern(pa.array([folded], pa.large_binary()), b" ").flatten()
+            yield lang, split.filter(pc.greater(pc.binary_length(split), 0)).dictionary_encode()
+
+    held: dict[str, list[bytes]] = {}
+    size = 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = (text.as_py() or "").encode()
+            held.setdefault(lang, []).append(text)
+            size += len(text)
+            if size > SLICE_BYTES:
+                yield from words()
+                held, size = {}, 0
+    yield from words()
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows lang, word and n from rows of language and text."""
+    for lang, words in _texts_by_language(batches):
+        n = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+        found = pa.table({"lang": pa.repeat(lang, len(n)), "word": words.dictionary.cast(pa.string()), "n": n})
+        yield from found.filter(pc.field("word") != "\n").to_batches(max_chunksize=100_000)
+
+
+class Vocabulary:
+    """Numbers for the frequent words of each language."""
+
+    def __init__(self, words: pa.Table):
+        words = words.select(["lang", "word"]).sort_by("lang").combine_chunks()
+        self.lang, self.word = (pa.concat_arrays(words[c].chunks) if len(words) else pa.array([], pa.string()) for c in ("lang", "word"))
+        runs = pc.run_end_encode(self.lang)
+        ends = runs.run_ends.to_pylist()
+        self.ranges = dict(zip(runs.values.to_pylist(), zip([0, *ends], ends)))
+
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts as 32-bit numbers of their words, with -1 for rare words and the ends of pieces, one or more in a row.
+
+        Rows codes (compressed) and bytes (their size when they are not).
+        """
+        for lang, words in _texts_by_language(batches):
+            first, end = self.ranges.get(lang, (0, 0))
+            known = self.word[first:end].cast(pa.large_binary())
+            numbers = pc.fill_null(pc.index_in(words.dictionary, value_set=known), -1 - first).to_numpy() + first
+            codes = numbers.astype(np.int32)[words.indices.to_numpy()]
+            codes = codes[(codes >= 0) | np.append(True, codes[:-1] >= 0)]
+            packed = pa.compress(codes.tobytes(), "zstd", asbytes=True)
+            yield pa.RecordBatch.from_pydict({"codes": pa.array([packed], pa.binary()), "bytes": pa.array([codes.nbytes], pa.int64())})
+
+    def phrases(self, words: list[np.ndarray], n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Rows lang, phrase, size and n from the numbers of the first words, of the second words, and so on."""
+        joined = pc.binary_join_element_wise(*[self.word.take(pa.array(w)) for w in words], " ")
+        found = pa.table({"lang": self.lang.take(pa.array(words[0])), "phrase": joined, "size": pa.repeat(pa.scalar(len(words), pa.int32()), len(n)), "n": n})
+        yield from found.to_batches(max_chunksize=100_000)
+
+
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Encoded texts, some millions of words at a time."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        for codes, size in zip(batch["codes"], batch["bytes"].to_pylist()):
+            held.append(np.frombuffer(pa.decompress(codes.as_buffer(), size, "zstd"), np.int32))
+            if sum(map(len, held)) > HELD_WORDS:
+                yield np.concatenate(held)
+                held = []
+    if held:
+        yield np.concatenate(held)
+
+
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """Each word with the next one as one number, below 0 where either is rare or a piece ends."""
+    return np.where((codes[:-1] >= 0) & (codes[1:] >= 0), codes[:-1].astype(np.int64) << 31 | codes[1:], -1)
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows pair and n from encoded texts."""
+    for codes in _codes(batches):
+        pairs = _pairs(codes)
+        found = pa.table(dict(zip(("pair", "n"), np.unique(pairs[pairs >= 0], return_counts=True))))
+        yield from found.to_batches(max_chunksize=100_000)
+
+
+def runs_of_words(codes: np.ndarray, frequent: np.ndarray, width: int) -> list[np.ndarray]:
+    """The runs of 3 to ``width`` words from every word on in which all pairs are marked as frequent.
+
+    Returns the first words of all runs, their second words, and so on; -1 where a run has ended.
     """
-    data = np.frombuffer(texts, np.uint8)
-    letter = (data != 32) & (data != 10)
-    after = np.append(False, letter[:-1])
-    words = np.where(letter, data, np.uint8(32))[letter | after]
-    starts = np.flatnonzero(letter & ~after)
-    if not len(starts):
-        return
-    piece = np.cumsum(data == 10)[starts]
-    edges = np.append(0, np.flatnonzero(words == 32) + 1)
-    last = np.minimum(np.arange(len(starts)) + width, np.searchsorted(piece, piece, "right"))
-    begin, end = edges[:-1], edges[last]
-    cuts = np.unique(np.searchsorted(begin, np.arange(0, len(words), SLICE_BYTES)))
-    for a, b in zip(cuts, [*cuts[1:], len(begin)]):
-        sizes = end[a:b] - begin[a:b]
-        offsets = np.append(0, np.cumsum(sizes))
-        chars = words[np.arange(offsets[-1]) + np.repeat(begin[a:b] - offsets[:-1], sizes)]
-        yield pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(chars))
+    pairs = _pairs(codes)
+    at = np.flatnonzero(pairs >= 0)
+    bit = pairs[at] % PAIR_BITS
+    linked = np.zeros(len(codes) + width, bool)
+    linked[at] = frequent[bit >> 3] >> (bit & 7).astype(np.uint8) & 1
+    start = np.flatnonzero(linked[:-1] & linked[1:])
+    words, goes_on = [codes[start]], np.ones(len(start), bool)
+    for i in range(1, width):
+        goes_on &= linked[start + i - 1]
+        words.append(np.where(goes_on, codes[np.minimum(start + i, len(codes) - 1)], np.int32(-1)))
+    return words
 
 
 def equal_partitions(keys: list[np.ndarray], weights: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -72,77 +157,60 @@ def equal_partitions(keys: list[np.ndarray], weights: np.ndarray, least: int) ->
                         stack.append((part, depth + 1))
 
 
-def _emit(held: list[pa.Array]) -> Iterator[pa.RecordBatch]:
-    counts = pa.table({"run": pa.chunked_array(held)}).group_by("run").aggregate([([], "count_all")])
-    for batch in counts.to_batches(max_chunksize=100_000):
-        yield pa.RecordBatch.from_arrays([batch["run"], batch["count_all"]], names=["run", "n"])
-
+def phrase_counts(docs: DataFrame, text: str, lang: str, width: int, least: int, range_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Rows lang, phrase, size and n for every phrase of up to ``width`` words that occurs ``least`` times in a language.
 
-def phrase_counts(docs: DataFrame, text: str, lang: str, width: int, least: int, range_bytes: int) -> DataFrame:
-    """Rows phrase and n for every phrase of up to ``width`` words that occurs ``least`` times in a language.
-
-    The language, quoted as in a URL, comes before the words; alone, it has the count of all its words.
+    Second come the languages with the count of all their words.
     """
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Array] = []
-        texts: dict[str, list[bytes]] = {}
-
-        def hold(name: str) -> None:
-            for found in runs_of_words(b"\n".join([*texts.pop(name), b""]), width):
-                held.append(pc.binary_join_element_wise(quote(name, safe=""), found, " "))
-
+    context = docs.sparkSession.sparkContext
+    rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
+    words = rows.mapInArrow(count_words, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint()
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    often = F.col("n") >= least
+    found = [words.where(often).select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")]
+    known = context.broadcast(Vocabulary(words.where(often).toArrow()))
+    if width < 2:
+        return found[0], totals
+
+    def spell_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, value in zip(batch.column(0), batch.column(1)):
-                name = name.as_py()
-                texts.setdefault(name, []).append((value.as_py() or "").encode().translate(_FOLD))
-                if sum(map(len, texts[name])) > SLICE_BYTES or len(texts[name]) > 200:
-                    hold(name)
-                if sum(map(len, held)) > HELD_RUNS:
-                    yield from _emit(held)
-                    held.clear()
-        for name in list(texts):
-            hold(name)
-        if held:
-            yield from _emit(held)
+            pair = batch["pair"].to_numpy()
+            yield from known.value.phrases([pair >> 31, pair & (1 << 31) - 1], batch["n"].to_numpy())
+
+    schema = "lang string, phrase string, size int, n bigint"
+    codes = rows.mapInArrow(lambda batches: known.value.encode(batches), "codes binary, bytes bigint").checkpoint()
+    pairs = codes.mapInArrow(count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(often).checkpoint()
+    found.append(pairs.mapInArrow(spell_pairs, schema))
+    if width < 3:
+        return reduce(DataFrame.union, found), totals
+
+    bit = F.col("pair") % PAIR_BITS
+    marks = pairs.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pair % {PAIR_BITS} % 64 AS int))")).alias("bits")).toArrow()
+    frequent = np.zeros(PAIR_BITS // 64 + 1, "<i8")
+    frequent[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    marked = context.broadcast(frequent.view(np.uint8))
+    names = [f"w{i}" for i in range(width)]
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in _codes(batches):
+            held = pa.table(runs_of_words(codes, marked.value, width), names=names)
+            yield from held.group_by(names).aggregate([([], "count_all")]).rename_columns([*names, "n"]).to_batches(max_chunksize=100_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, sizes, weights, ends = [], [], [], []
-        for batch in batches:
-            if batch.num_rows:
-                split = pc.split_pattern(batch["run"], " ")
-                sizes.append(pc.list_value_length(split).to_numpy() - 1)
-                words.append(split.flatten().dictionary_encode())
-                weights.append(batch["n"].to_numpy())
-                ends += pc.min_max(batch["run"]).as_py().values()
-        if not ends:
+        held = [b for b in batches if b.num_rows]
+        if not held:
             return
-        coded = pa.chunked_array(words).unify_dictionaries()
-        codes = np.concatenate([c.indices.to_numpy() for c in coded.chunks])
-        names = coded.chunk(0).dictionary
-        sizes, weights = np.concatenate(sizes), np.concatenate(weights)
-        del words, coded
-        first = np.append(0, np.cumsum(sizes + 1))[:-1]
-        keys = [np.where(sizes > i, codes[np.minimum(first + i, len(codes) - 1)], -1) for i in range(width + 1)]
-        del codes, first
-
-        # The first and last run of a range share phrases with the ranges beside it, so these are counted in part.
-        shared = {}
-        for run in (min(ends), max(ends)):
-            same = np.ones(len(weights), bool)
-            parts = run.split(" ")[:-1]
-            for i, word in enumerate(parts):
-                same &= keys[i] == pc.index(names, word).as_py()
-                shared[" ".join(parts[:i + 1])] = int(weights[same].sum())
-        found = dict(shared)
-        for row, depth, weight in equal_partitions(keys, weights, least):
-            found.setdefault(" ".join(names[int(k[row])].as_py() for k in keys[:depth]), weight)
-        yield pa.RecordBatch.from_pydict({"phrase": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
+        *keys, weights = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(width + 1))
+        del held
+        row, depth, weight = np.array([(0, 0, 0), *equal_partitions(keys, weights, least)]).T
+        for size in range(3, width + 1):
+            of = depth == size
+            yield from known.value.phrases([k[row[of]] for k in keys[:size]], weight[of])
 
-    rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = rows.mapInArrow(runs, "run string, n bigint").repartitionByRange(total // range_bytes + 1, "run")
-    return (ranges.mapInArrow(count, "phrase string, n bigint")
-            .groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    found.append(codes.mapInArrow(runs, ", ".join(f"{w} int" for w in names) + ", n bigint")
+                 .repartition(total // range_bytes + 1, *names[:3]).mapInArrow(count, schema))
+    return reduce(DataFrame.union, found), totals
 
 
 def find_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", width: int = 5, least: int = 100,
@@ -154,12 +222,11 @@ def find_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", w
     this is lowest.  Phrases always found within the same longer phrase are left out.
 
     Null languages count as ``und``; null and empty texts have no words; repeated rows count each time; an empty
-    table gives no rows.  ``range_bytes`` is the text behind each range: a task needs about 15 times as much memory.
+    table gives no rows.  ``range_bytes`` is the text behind each task that counts long phrases.  Every task holds the
+    words that occur ``least`` times.
     """
-    words = F.split("phrase", " ")
-    counts = phrase_counts(docs, text, lang, width, least, range_bytes).select(
-        words[0].alias("lang"), F.expr("substring(phrase, length(split(phrase, ' ')[0]) + 2)").alias("phrase"),
-        (F.size(words) - 1).alias("size"), "n").checkpoint()
+    counts, totals = phrase_counts(docs, text, lang, width, least, range_bytes)
+    counts = counts.checkpoint()
     phrases = counts.where("size > 1")
 
     # A phrase within a longer one is also within one that is longer by a word and at least as frequent.
@@ -172,13 +239,13 @@ def find_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", w
         "lang", "phrase", "a", "k", "array_join(slice(words, 1, k), ' ') AS first", "array_join(slice(words, k + 1, 9), ' ') AS rest")
     scored = (cuts.join(counts.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l")), ["lang", "first"])
               .join(counts.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r")), ["lang", "rest"])
-              .join(counts.where("size = 0").select("lang", "n"), "lang")
+              .join(F.broadcast(totals), "lang")
               .withColumn("score", F.expr("(1000BD * cast(a AS decimal(17, 0)) * cast(n AS decimal(17, 0))) "
                                           "div (cast(l AS decimal(19, 0)) * cast(r AS decimal(19, 0)))")))
     lowest = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "n")).alias("cut")).select("lang", "phrase", "cut.*")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (lowest.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= best)
-            .select(F.url_decode("lang").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score"))
+            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

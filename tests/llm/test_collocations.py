@@ -66,3 +66,13 @@ def test_partitions_of_equal_keys():
             if row[d - 1] >= 0:
                 want[tuple(row[:d])] += w
     assert got == {k: v for k, v in want.items() if v >= 7}
+
+
+def test_only_runs_of_frequent_pairs_are_counted_further():
+    codes = np.array([0, 1, 2, -1, 0, 1, 2, 3, 0, -1], np.int32)
+    frequent = np.zeros(collocations.PAIR_BITS // 8 + 1, np.uint8)
+    for first, second in ((0, 1), (1, 2), (2, 3)):
+        bit = (first << 31 | second) % collocations.PAIR_BITS
+        frequent[bit >> 3] |= 1 << (bit & 7)
+    runs = np.transpose(collocations.runs_of_words(codes, frequent, 4))
+    assert runs.tolist() == [[0, 1, 2, -1], [0, 1, 2, 3], [1, 2, 3, -1]]
