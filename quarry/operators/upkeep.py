@@ -47,8 +47,11 @@ def enforce_schema(df: DataFrame, declared: StructType, required: Sequence[str])
 
 
 def compact(df: DataFrame, target: str, files: int) -> None:
-    """Rewrite a table as at most ``files`` files: a balanced repartition keeps the read fully parallel."""
-    df.repartition(files).write.mode("errorifexists").parquet(target)
+    """Rewrite a table as at most ``files`` files.
+
+    Whole input files are joined without a shuffle, so a task reads no more than the compressed columns of its share.
+    """
+    df.coalesce(files).write.mode("errorifexists").parquet(target)
 
 
 def rebalance(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:

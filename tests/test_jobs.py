@@ -169,6 +169,15 @@ def test_cluster_and_compact(spark, sf01):
     assert compacted.select(F.col("_metadata.file_path")).distinct().count() <= 4
 
 
+def test_compaction_joins_whole_files(spark, tmp_path):
+    spark.range(4000).repartition(8, "id").withColumn("source", F.spark_partition_id()) \
+        .write.parquet(f"{tmp_path}/small")
+    compacted = U.compact_files(spark, f"{tmp_path}/small", 2).select("source", F.col("_metadata.file_path").alias("file"))
+    assert compacted.count() == 4000
+    assert compacted.select("file").distinct().count() == 2
+    assert compacted.distinct().count() == 8
+
+
 @pytest.mark.parametrize("batch", [4, 5, 7, 8, 10, 99])
 def test_bad_batches_write_nothing(spark, sf01, batch):
     run, control = S.load_run(spark, sf01, "bad_batch")
