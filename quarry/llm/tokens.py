@@ -144,7 +144,11 @@ class WordEncoder:
             return []
         words, codes = self._words(coded.dictionary.to_pylist()), coded.indices.to_numpy()
         ends = np.cumsum(pc.list_value_length(split).to_numpy())
-        return [words.join(codes[a:b]) for a, b in zip([0, *ends], ends)]
+        found = [words.join(codes[a:b]) for a, b in zip([0, *ends], ends)]
+        # Python workers outlive their tasks, and Arrow would keep this memory for as long.
+        del split, coded, codes
+        pa.default_memory_pool().release_unused()
+        return found
 
 
 @lru_cache(maxsize=1)

@@ -299,6 +299,20 @@ def test_token_documents_equal_the_tokenizer(spark, docs):
         start += len(ids)
 
 
+def test_token_encoder_gives_memory_back():
+    def held():
+        with open("/proc/self/smaps_rollup") as f:
+            return int(re.search(r"Pss_Anon:\s+(\d+)", f.read())[1]) >> 10
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
+        encoder = tokens.WordEncoder(f.read())
+    tokens.pa.default_memory_pool().release_unused()
+    assert len(encoder.encode(["some words of a text " * 1000] * 1000)) == 1000
+    after = held()
+    tokens.pa.default_memory_pool().release_unused()
+    assert after - held() < 20
+
+
 def test_token_ids_follow_the_source_mix(spark, tmp_path):
     rows = spark.createDataFrame([(i, f"text {i}", "a" if i < 700 else "b") for i in range(900)], "doc_id bigint, text string, source string")
     mix = mixing.mix_sources(rows, mixing.tempered_weights(rows)).orderBy("position").collect()
