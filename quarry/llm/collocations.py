@@ -1,8 +1,8 @@
 """Phrases whose words stand together more often than chance, from exact counts over all documents.
 
-A phrase is at most as frequent as any phrase within it, so the texts are read three times, and each time less is left
-to count: all words; the pairs of frequent words; and the runs of words in which every pair is frequent.  Runs that
-begin with the same three words meet in one task, which partitions them by one word after another (multikey three-way
+A phrase is at most as frequent as any phrase within it, so the texts are read four times, and each time less is left
+to count: all words; the pairs of frequent words; the triples of frequent pairs, in counters that several triples share;
+and the runs of words in which every triple has a counter that reaches the least count.  Runs that begin with the same three words meet in one task, which partitions them by one word after another (multikey three-way
 quicksort).  The weight of an equal partition is the count of the phrase that its runs share, and partitions below the
 least count are abandoned.
 """
@@ -31,6 +31,11 @@ HELD_WORDS = 1 << 22
 #: stays in its runs and is dropped when these are counted.
 PAIR_BITS = (1 << 27) - 39
 
+#: Triples share so many counters (a power of two), which tasks send on in blocks.  A counter is never below the count of
+#: any of its triples, so no frequent triple is lost; a rare one that is kept is dropped when the runs are counted.
+TRIPLE_COUNTERS = 1 << 26
+COUNTER_BLOCK = 1 << 18
+
 
 def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.DictionaryArray]]:
     """The words of some texts of one language in their order, with a line feed wherever a piece ends."""
@@ -118,20 +123,60 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from found.to_batches(max_chunksize=100_000)
 
 
-def runs_of_words(codes: np.ndarray, frequent: np.ndarray, width: int) -> list[np.ndarray]:
-    """The runs of 3 to ``width`` words from every word on in which all pairs are marked as frequent.
+def _marked(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    return (marks[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
 
-    Returns the first words of all runs, their second words, and so on; -1 where a run has ended.
-    """
+
+def triples_of_words(codes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where three words stand whose two pairs are marked as frequent, and the counter of each such triple."""
     pairs = _pairs(codes)
     at = np.flatnonzero(pairs >= 0)
-    bit = pairs[at] % PAIR_BITS
-    linked = np.zeros(len(codes) + width, bool)
-    linked[at] = frequent[bit >> 3] >> (bit & 7).astype(np.uint8) & 1
+    linked = np.zeros(len(codes), bool)
+    linked[at] = _marked(pairs[at] % PAIR_BITS, frequent)
     start = np.flatnonzero(linked[:-1] & linked[1:])
-    words, goes_on = [codes[start]], np.ones(len(start), bool)
-    for i in range(1, width):
-        goes_on &= linked[start + i - 1]
+    factors = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+    mixed = sum(codes[start + i].astype(np.uint64) * factors[i] for i in range(3))
+    return start, (mixed >> np.uint64(32)).astype(np.int64) % TRIPLE_COUNTERS
+
+
+def count_triples(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, least: int) -> Iterator[pa.RecordBatch]:
+    """Rows block and counters (compressed, as most are 0) from encoded texts.  Counters stop at ``least``."""
+    counters = np.zeros(TRIPLE_COUNTERS, np.min_scalar_type(least))
+    for codes in _codes(batches):
+        found, n = np.unique(triples_of_words(codes, frequent)[1], return_counts=True)
+        counters[found] = np.minimum(counters[found] + n, least)
+    for block, part in enumerate(counters.reshape(-1, COUNTER_BLOCK)):
+        if part.any():
+            packed = pa.compress(part.tobytes(), "zstd", asbytes=True)
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counters": pa.array([packed], pa.binary())})
+
+
+def mark_triples(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Rows block and marks, one bit for each counter whose sum over all tasks reaches ``least``."""
+    sums: dict[int, np.ndarray] = {}
+    kind = np.min_scalar_type(least)
+    for batch in batches:
+        for block, counters in zip(batch["block"].to_pylist(), batch["counters"]):
+            part = np.frombuffer(pa.decompress(counters.as_buffer(), COUNTER_BLOCK * kind.itemsize, "zstd"), kind)
+            sums[block] = np.minimum(sums[block].astype(np.int64) + part, least).astype(kind) if block in sums else part.copy()
+    for block, total in sums.items():
+        marks = np.packbits(total >= least, bitorder="little").tobytes()
+        yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "marks": pa.array([marks], pa.binary())})
+
+
+def runs_of_words(codes: np.ndarray, frequent: np.ndarray, width: int, triples: np.ndarray | None = None) -> list[np.ndarray]:
+    """The runs of 3 to ``width`` words from every word on in which all pairs, and all ``triples`` if given, are marked as frequent.
+
+    Returns the first words of all runs, their second words, and so on; -1 where a run has ended.
+    """
+    start, counter = triples_of_words(codes, frequent)
+    if triples is not None:
+        start = start[_marked(counter, triples)]
+    linked = np.zeros(len(codes) + width, bool)
+    linked[start] = True
+    words, goes_on = [codes[start + i] for i in range(3)], np.ones(len(start), bool)
+    for i in range(3, width):
+        goes_on &= linked[start + i - 2]
         words.append(np.where(goes_on, codes[np.minimum(start + i, len(codes) - 1)], np.int32(-1)))
     return words
 
@@ -189,11 +234,17 @@ def phrase_counts(docs: DataFrame, text: str, lang: str, width: int, least: int,
     frequent = np.zeros(PAIR_BITS // 64 + 1, "<i8")
     frequent[marks["at"].to_numpy()] = marks["bits"].to_numpy()
     marked = context.broadcast(frequent.view(np.uint8))
+    blocks = (codes.mapInArrow(lambda batches: count_triples(batches, marked.value, least), "block int, counters binary").repartition("block")
+              .mapInArrow(lambda batches: mark_triples(batches, least), "block int, marks binary").toArrow())
+    kept = np.zeros((TRIPLE_COUNTERS // COUNTER_BLOCK, COUNTER_BLOCK // 8), np.uint8)
+    for block, marks in zip(blocks["block"].to_pylist(), blocks["marks"]):
+        kept[block] = np.frombuffer(marks.as_buffer(), np.uint8)
+    triples = context.broadcast(kept.reshape(-1))
     names = [f"w{i}" for i in range(width)]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes in _codes(batches):
-            held = pa.table(runs_of_words(codes, marked.value, width), names=names)
+            held = pa.table(runs_of_words(codes, marked.value, width, triples.value), names=names)
             yield from held.group_by(names).aggregate([([], "count_all")]).rename_columns([*names, "n"]).to_batches(max_chunksize=100_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

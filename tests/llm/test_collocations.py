@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import collocations
@@ -76,3 +77,17 @@ def test_only_runs_of_frequent_pairs_are_counted_further():
         frequent[bit >> 3] |= 1 << (bit & 7)
     runs = np.transpose(collocations.runs_of_words(codes, frequent, 4))
     assert runs.tolist() == [[0, 1, 2, -1], [0, 1, 2, 3], [1, 2, 3, -1]]
+
+
+def test_rare_triples_of_frequent_pairs_are_not_counted_further():
+    # Made-up texts of two tasks: 0 1 2 3 occurs 300 times in all; 0 1 4 and 5 1 2 once, though both of their pairs are frequent.
+    texts = [np.array([0, 1, 2, 3, -1] * 150 + rare, np.int32) for rare in ([0, 1, 4, -1], [5, 1, 2, -1])]
+    frequent = np.full(collocations.PAIR_BITS // 8 + 1, 255, np.uint8)
+    encoded = [pa.RecordBatch.from_pydict({"codes": [pa.compress(t.tobytes(), "zstd", asbytes=True)], "bytes": [t.nbytes]}) for t in texts]
+    counted = [b for e in encoded for b in collocations.count_triples(iter([e]), frequent, 300)]
+    triples = np.zeros(collocations.TRIPLE_COUNTERS // 8, np.uint8)
+    for batch in collocations.mark_triples(iter(counted), 300):
+        at = batch["block"][0].as_py() * collocations.COUNTER_BLOCK // 8
+        triples[at:at + collocations.COUNTER_BLOCK // 8] = np.frombuffer(batch["marks"][0].as_py(), np.uint8)
+    runs = [run for t in texts for run in np.transpose(collocations.runs_of_words(t, frequent, 4, triples)).tolist()]
+    assert Counter(map(tuple, runs)) == {(0, 1, 2, 3): 300, (1, 2, 3, -1): 300}
